@@ -1,0 +1,18 @@
+"""Broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast for a scene or key list; beyond it a shuffle join runs.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    Counting runs the (small) side once; a larger side is returned unhinted so
+    Spark plans an ordinary shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
