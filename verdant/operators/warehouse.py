@@ -80,12 +80,15 @@ def fact_incremental(target: DataFrame | None, silver: DataFrame, lookback_days:
     """
     source = silver.withColumnRenamed("date", "observed_on").drop("year_month")
     if target is None or full_refresh:
-        return source.where(F.col("valid_count") > 0)
+        loaded = source.where(F.col("valid_count") > 0)
+        return loaded.select(*FACT_COLUMNS, *[c for c in loaded.columns if c not in FACT_COLUMNS])
     cutoff = target.agg(F.date_sub(F.max("observed_on"), lookback_days)).first()[0]
     recent = source if cutoff is None else source.where(F.col("observed_on") >= F.lit(cutoff))
     keys = recent.select("scene_id", "cell_idx")
     kept = target.join(keys, ["scene_id", "cell_idx"], "left_anti")
-    return kept.unionByName(recent.where(F.col("valid_count") > 0), allowMissingColumns=True)
+    merged = kept.unionByName(recent.where(F.col("valid_count") > 0), allowMissingColumns=True)
+    extra = [c for c in merged.columns if c not in FACT_COLUMNS]
+    return merged.select(*FACT_COLUMNS, *extra)
 
 
 def usable_observations(fact: DataFrame, dates: DataFrame, region: DataFrame,

@@ -373,3 +373,58 @@ def compact_cluster(spark: SparkSession, folder: str) -> DataFrame:
     table.replace(w.silver)
     table.compact(100000)
     return table.read()
+
+
+# Scheduled runs --------------------------------------------------------------------------
+def _deployment(spark: SparkSession, folder: str):
+    from verdant.plans.daily import WarehouseState
+    from verdant.sources.run_log import RunLog
+
+    state = WarehouseState(fresh_folder(spark, "warehouse"))
+    return Warehouse(spark, folder).materialize("zones"), state, RunLog(spark, f"{state.root}/run_log")
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish every warehouse table in dependency order; rows per table."""
+    from verdant.plans.daily import build_summary, build_warehouse
+
+    w, state, _ = _deployment(spark, folder)
+    w.materialize("silver")
+    return build_summary(build_warehouse(w, state))
+
+
+def daily_refresh(spark: SparkSession, folder: str, start: str = "2026-07-14T12:00:00Z",
+                  end: str = "2026-07-15T12:00:00Z") -> DataFrame:
+    """One scheduled interval end to end from empty tables; one row per stage run."""
+    from verdant.plans.daily import daily_refresh as refresh
+
+    w, state, log = _deployment(spark, folder)
+    return refresh(w, state, log, start, end, runs=Tables(spark, folder).stage_runs)
+
+
+def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one daily interval and return the run log afterwards: the existing lines and the appended ones."""
+    from verdant.plans.daily import daily_refresh as refresh
+
+    w, state, log = _deployment(spark, folder)
+    refresh(w, state, log, "2026-07-14T12:00:00Z", "2026-07-15T12:00:00Z")
+    existing = Tables(spark, folder).stage_runs
+    return existing.unionByName(log.read(), allowMissingColumns=True)
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every manifest scene's four bands into a new bronze store, then rerun: the rerun writes nothing.
+
+    The landed blocks of the input folder serve as the published source. One
+    summary row per run.
+    """
+    t = Tables(spark, folder)
+    manifest = catalog.build_manifest(t.scene_items)
+    root = fresh_folder(spark, "bronze")
+    out = []
+    for run in (1, 2):
+        landed = spark.read.parquet(root) if run == 2 else t.band_chunks.limit(0)
+        plan = bronze.ingest_plan(manifest, landed).persist()
+        bronze.land_bands(plan, t.band_chunks, root)
+        out.append(bronze.ingest_summary(plan).select(F.lit(run).alias("run"), "*"))
+    return out[0].unionByName(out[1])

@@ -110,3 +110,46 @@ def ingest_summary(plan: DataFrame) -> DataFrame:
     return plan.agg(F.count_distinct("scene_id").alias("scenes"),
                     F.count_if(F.col("action") == "write").alias("bands_written"),
                     F.count_if(F.col("action") == "skip").alias("bands_skipped"))
+
+
+def halve_blocks(blocks: DataFrame) -> DataFrame:
+    """10 m blocks with even origin and size to 20 m blocks: mean of the non-zero pixels of each 2x2 cell.
+
+    Means round half to even and an all-zero cell stays 0 (nodata). The work
+    happens inside each block's array.
+    """
+    w = F.col("width")
+    half_w = F.floor(w / 2).cast("int")
+
+    def cell(k):
+        i00 = F.floor(k / half_w).cast("int") * 2 * w + F.pmod(k, half_w) * 2
+        vals = F.array(*[F.element_at(F.col("pixel_values"), i + 1) for i in (i00, i00 + 1, i00 + w, i00 + w + 1)])
+        nz = F.filter(vals, lambda v: v != 0)
+        total = F.aggregate(nz, F.lit(0).cast("long"), lambda acc, v: acc + v)
+        return F.when(F.size(nz) == 0, F.lit(0)).otherwise(F.rint(total / F.size(nz)).cast("int"))
+
+    cells = F.sequence(F.lit(0), F.floor(F.col("height") / 2).cast("int") * half_w - 1)
+    return blocks.select(
+        *[c for c in blocks.columns if c not in ("row0", "col0", "height", "width", "pixel_values")],
+        F.floor(F.col("row0") / 2).cast("int").alias("row0"), F.floor(F.col("col0") / 2).cast("int").alias("col0"),
+        F.floor(F.col("height") / 2).cast("int").alias("height"), half_w.alias("width"),
+        F.transform(cells, cell).alias("pixel_values"))
+
+
+def land_bands(plan: DataFrame, source_blocks: DataFrame, bronze_root: str,
+               ten_metre_bands: tuple = ()) -> DataFrame:
+    """Land the (scene, band) pairs a plan marks 'write' into the bronze store.
+
+    ``source_blocks`` holds the scenes' blocks as published; bands listed in
+    ``ten_metre_bands`` are halved to 20 m first (the class band never is).
+    Rows are appended partitioned by scene and band, so bands already landed
+    are never touched and a rerun of the same plan finds nothing to write.
+    Returns the plan rows it landed.
+    """
+    todo = plan.where(F.col("action") == "write").select("scene_id", "band")
+    blocks = source_blocks.join(todo, ["scene_id", "band"], "left_semi")
+    if ten_metre_bands:
+        fine = blocks.where(F.col("band").isin(*ten_metre_bands))
+        blocks = halve_blocks(fine).unionByName(blocks.where(~F.col("band").isin(*ten_metre_bands)))
+    blocks.write.mode("append").partitionBy("scene_id", "band").parquet(bronze_root)
+    return todo

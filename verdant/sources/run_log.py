@@ -7,6 +7,7 @@ log is append-only; readers infer the union of all counter columns.
 
 from __future__ import annotations
 
+import json
 import time
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -28,14 +29,23 @@ class RunLog:
         self.run_id = run_id
         self.deployment = deployment
 
-    def record(self, stage: str, seconds: float, status: str, **counters) -> None:
-        """Append one line; counters with a None value are left out."""
+    def _line(self, stage: str, seconds: float, status: str, counters: dict) -> str:
         row = {"ts": datetime.now(timezone.utc).isoformat(), "run_id": self.run_id,
                "deployment": self.deployment, "stage": stage, "seconds": round(float(seconds), 1),
                "status": status}
         row.update({k: v for k, v in counters.items() if v is not None})
-        df = self.spark.createDataFrame([row])
-        df.coalesce(1).write.mode("append").json(self.folder)
+        return json.dumps(row)
+
+    def record_many(self, lines: list[tuple[str, float, str, dict]]) -> None:
+        """Append several lines (stage, seconds, status, counters) in one write."""
+        if not lines:
+            return
+        text = [(self._line(*line),) for line in lines]
+        self.spark.createDataFrame(text, "value string").coalesce(1).write.mode("append").text(self.folder)
+
+    def record(self, stage: str, seconds: float, status: str, **counters) -> None:
+        """Append one line; counters with a None value are left out."""
+        self.record_many([(stage, seconds, status, counters)])
 
     @contextmanager
     def timed(self, stage: str, **counters):

@@ -74,3 +74,12 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def stream_source(folder: str, name: str) -> str:
+    """A glob naming a table's Parquet data for a file stream.
+
+    A glob works whether the table is one Parquet file or a folder of part
+    files; a file stream cannot take a single file path directly.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -1,0 +1,49 @@
+"""Numbered snapshot tables written by micro-batches.
+
+Batch ``epoch`` writes ``<root>/epoch=<n>/attempt=<k>`` and marks that attempt
+committed. A replayed epoch (after a restart) finds a committed attempt and
+does nothing, so every batch is applied exactly once; an attempt cut short
+by a failure is never marked and never read. Readers take the newest
+committed snapshot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from verdant.sources import storage
+
+
+def _committed_attempt(spark: SparkSession, root: str, epoch: int) -> str | None:
+    folder = f"{root}/epoch={epoch}"
+    for name in reversed(storage.list_children(spark, folder)):
+        if name.startswith("attempt=") and storage.exists(spark, f"{folder}/{name}/{storage.COMMIT_MARKER}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def _epochs(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n[6:]) for n in storage.list_children(spark, root) if n.startswith("epoch=") and n[6:].isdigit())
+
+
+def latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed snapshot, or an empty frame of ``schema``."""
+    for epoch in reversed(_epochs(spark, root)):
+        path = _committed_attempt(spark, root, epoch)
+        if path:
+            return spark.read.schema(schema).parquet(f"{path}/data")
+    return spark.createDataFrame([], schema)
+
+
+def committed(spark: SparkSession, root: str, epoch: int) -> bool:
+    return _committed_attempt(spark, root, epoch) is not None
+
+
+def write(df: DataFrame, root: str, epoch: int) -> None:
+    """Write and commit the snapshot of ``epoch`` in a fresh attempt folder."""
+    spark = df.sparkSession
+    folder = f"{root}/epoch={epoch}"
+    attempt = len([n for n in storage.list_children(spark, folder) if n.startswith("attempt=")])
+    path = f"{folder}/attempt={attempt:04d}"
+    df.write.parquet(f"{path}/data")
+    storage.touch(spark, f"{path}/{storage.COMMIT_MARKER}")
