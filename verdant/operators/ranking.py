@@ -78,11 +78,51 @@ def sorted_positions(df: DataFrame, order_cols: list[str], group_cols: list[str]
     return joined.select(*keys, "_n", (F.col("_off") + F.col("_local")).alias("_start"))
 
 
-def rank_by(df: DataFrame, order_col: str, name: str = "rank") -> DataFrame:
-    """``df`` with SQL ``rank()`` over the whole table by ascending ``order_col``."""
-    pos = sorted_positions(df.select(order_col), [order_col])
-    ranks = pos.select(F.col(order_col).alias("_key"), (F.col("_start") + 1).cast("int").alias(name))
-    return df.join(ranks, df[order_col].eqNullSafe(ranks["_key"]), "inner").drop("_key")
+def _row_ranker(order_col: str):
+    """Per partition, rows sorted by key: emit the number of earlier rows whose key is smaller."""
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        seen, first, last = 0, 0, object()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            local = []
+            for key in pdf[order_col].tolist():
+                same = key == last or (key != key and last != last) or (key is None and last is None)
+                if not same:
+                    first, last = seen, key
+                local.append(first)
+                seen += 1
+            yield pdf.assign(_pid=pid, _local=pd.Series(local, dtype="int64", index=pdf.index))
+
+    return run
+
+
+def rank_by(df: DataFrame, order_col: str, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``df`` with SQL ``rank()`` over the whole table by ascending ``order_col`` (nulls first).
+
+    Rows are range-partitioned on the key (equal keys share a partition) and
+    ranked inside their partition in one streaming pass; the row counts of
+    earlier partitions, one number per partition, turn local ranks into
+    global ones. The ranked rows are checkpointed once, so the input is
+    computed a single time.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, F.col(order_col).asc_nulls_first()).sortWithinPartitions(
+        F.col(order_col).asc_nulls_first())
+    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                              T.StructField("_local", T.LongType())])
+    local = ranged.mapInPandas(_row_ranker(order_col), schema).checkpoint(eager=True)
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_off"))
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select(*df.columns, (F.col("_off") + F.col("_local") + 1).cast("int").alias(name))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float],
