@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions import indices
-from verdant.sources.bronze import aligned_blocks, explode_pixels, latest_blocks
+from verdant.sources.bronze import aligned_blocks, explode_pixels, latest_blocks, latest_summaries
 
 REFLECTANCE_BANDS = ["B03", "B04", "B08"]
 
@@ -46,37 +46,26 @@ def raster_window(chunks: DataFrame, scene_id: str, band: str, col_off: int, row
     return px.where(inside).select("px_row", "px_col", F.col("pixel_values").alias("value"))
 
 
-def _block_mean(vals):
-    nz = F.filter(vals, lambda v: v != 0)
-    total = F.aggregate(nz, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    return F.when(F.size(nz) == 0, F.lit(0)).otherwise(F.rint(total / F.size(nz)).cast("int"))
-
-
 def downsample_nodata(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
     """Halve resolution by 2x2 means of the non-zero pixels, rounded half to even; all-zero stays 0.
 
-    Blocks with even origin and size contain whole 2x2 cells and are reduced
-    inside their array. Pixels of other blocks are grouped by 2x2 cell, and a
-    cell is kept only when all four positions are stored.
+    Blocks with even origin and size contain whole 2x2 cells: they are halved
+    inside their array where they are read, so only quarter-size arrays are
+    shuffled to pick each block's latest landing. Pixels of other blocks are
+    grouped by 2x2 cell, and a cell is kept only when all four positions are
+    stored.
     """
-    blocks = latest_blocks(chunks, bands or REFLECTANCE_BANDS)
+    from verdant.sources.bronze import halve_blocks
+
+    bands = bands or REFLECTANCE_BANDS
+    chunks = chunks.where(F.col("band").isin(*bands))
     even = reduce(lambda a, b: a & b, [F.pmod(F.col(c), 2) == 0 for c in ("row0", "col0", "height", "width")])
-    w = F.col("width")
-    half_w = F.floor(w / 2).cast("int")
-
-    def cell(k):
-        i00 = F.floor(k / half_w).cast("int") * 2 * w + F.pmod(k, half_w) * 2
-        vals = F.array(*[F.element_at(F.col("pixel_values"), i + 1) for i in (i00, i00 + 1, i00 + w, i00 + w + 1)])
-        return F.struct(k.alias("k"), _block_mean(vals).alias("value"))
-
-    cells = F.sequence(F.lit(0), F.floor(F.col("height") / 2).cast("int") * half_w - 1)
-    inside = blocks.where(even).select("scene_id", "band", "row0", "col0", half_w.alias("hw"),
-                                       F.explode(F.transform(cells, cell)).alias("c"))
-    inside = inside.select("scene_id", "band",
-                           (F.floor(F.col("row0") / 2) + F.floor(F.col("c.k") / F.col("hw"))).cast("int").alias("block_row"),
-                           (F.floor(F.col("col0") / 2) + F.pmod(F.col("c.k"), F.col("hw"))).cast("int").alias("block_col"),
-                           F.col("c.value").alias("value"))
-    px = explode_pixels(blocks.where(~even), ["pixel_values"], ["scene_id", "band"])
+    halved = latest_summaries(halve_blocks(chunks.where(even)), F.col("pixel_values"))
+    halved = halved.withColumnRenamed("summary", "pixel_values")
+    inside = explode_pixels(halved, ["pixel_values"], ["scene_id", "band"]).select(
+        "scene_id", "band", F.col("px_row").alias("block_row"), F.col("px_col").alias("block_col"),
+        F.col("pixel_values").alias("value"))
+    px = explode_pixels(latest_blocks(chunks.where(~even)), ["pixel_values"], ["scene_id", "band"])
     grouped = px.groupBy("scene_id", "band", F.floor(F.col("px_row") / 2).cast("int").alias("block_row"),
                          F.floor(F.col("px_col") / 2).cast("int").alias("block_col")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col("pixel_values") != 0, F.col("pixel_values"))).alias("_s"),
@@ -89,32 +78,45 @@ def downsample_nodata(chunks: DataFrame, bands: list[str] | None = None) -> Data
 
 def raster_overview(chunks: DataFrame, step: int = 10) -> DataFrame:
     """Zero share of each scene band from a one-in-``step`` thinned read of rows and columns."""
-    px = explode_pixels(latest_blocks(chunks), ["pixel_values"], ["scene_id", "band"])
-    kept = px.where((F.pmod("px_row", step) == 0) & (F.pmod("px_col", step) == 0))
-    return kept.groupBy("scene_id", "band").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.lit(100.0) * F.count_if(F.col("pixel_values") == 0) / F.count(F.lit(1))).alias("zero_pct"))
+    w = F.col("width")
+
+    def kept(v, i):
+        return (F.pmod(F.col("row0") + F.floor(i / w), step) == 0) & (F.pmod(F.col("col0") + F.pmod(i, w), step) == 0)
+
+    thinned = F.filter("pixel_values", kept)
+    summary = F.struct(F.size(thinned).alias("n"), F.size(F.filter(thinned, lambda v: v == 0)).alias("z"))
+    blocks = latest_summaries(chunks, summary).where(F.col("summary.n") > 0)
+    return blocks.groupBy("scene_id", "band").agg(
+        F.sum("summary.n").alias("n"), (F.lit(100.0) * F.sum("summary.z") / F.sum("summary.n")).alias("zero_pct"))
 
 
 def nodata_profile(chunks: DataFrame) -> DataFrame:
     """Percentage of zero pixels per scene and band, counted inside each block's array."""
-    blocks = latest_blocks(chunks).select(
-        "scene_id", "band", F.size("pixel_values").alias("_n"),
-        F.size(F.filter("pixel_values", lambda v: v == 0)).alias("_z"))
+    summary = F.struct(F.size("pixel_values").alias("n"),
+                       F.size(F.filter("pixel_values", lambda v: v == 0)).alias("z"))
+    blocks = latest_summaries(chunks, summary)
     return blocks.groupBy("scene_id", "band").agg(
-        F.sum("_n").alias("pixels"), (F.lit(100.0) * F.sum("_z") / F.sum("_n")).alias("zero_pct"))
+        F.sum("summary.n").alias("pixels"), (F.lit(100.0) * F.sum("summary.z") / F.sum("summary.n")).alias("zero_pct"))
 
 
 def class_histogram(chunks: DataFrame) -> DataFrame:
-    """Share of each scene's class pixels per code, the twelve named classes always present."""
-    px = explode_pixels(latest_blocks(chunks, ["SCL"]), ["pixel_values"], ["scene_id"])
-    counts = px.groupBy("scene_id", F.col("pixel_values").alias("code")).agg(F.count(F.lit(1)).alias("pixels"))
-    scenes = counts.select("scene_id").distinct()
-    named = scenes.select("scene_id", F.explode(F.sequence(F.lit(0), F.lit(len(indices.SCL_NAMES) - 1))).alias("code"))
-    full = named.join(counts, ["scene_id", "code"], "full").select(
-        "scene_id", "code", F.coalesce("pixels", F.lit(0)).cast("bigint").alias("pixels"))
+    """Share of each scene's class pixels per code, the twelve named classes always present.
+
+    Each block reports its counts of codes 0..11 and its rare other codes;
+    only those summaries are shuffled.
+    """
+    n_named = len(indices.SCL_NAMES)
+    vals = F.col("pixel_values")
+    summary = F.struct(
+        F.transform(F.sequence(F.lit(0), F.lit(n_named - 1)),
+                    lambda c: F.size(F.filter(vals, lambda v: v == c))).alias("named"),
+        F.filter(vals, lambda v: (v < 0) | (v >= n_named)).alias("other"))
+    blocks = latest_summaries(chunks, summary, ["SCL"])
+    named = blocks.select("scene_id", F.posexplode("summary.named").alias("code", "pixels"))
+    other = blocks.select("scene_id", F.explode("summary.other").alias("code")).withColumn("pixels", F.lit(1))
+    counts = named.unionByName(other).groupBy("scene_id", "code").agg(F.sum("pixels").cast("bigint").alias("pixels"))
     totals = counts.groupBy("scene_id").agg(F.sum("pixels").alias("_total"))
-    return full.join(totals, "scene_id").select(
+    return counts.join(totals, "scene_id").select(
         "scene_id", "code", indices.class_name(F.col("code")).alias("name"), "pixels",
         (F.col("pixels") / F.col("_total")).alias("share"))
 
@@ -135,24 +137,24 @@ def empty_lines(chunks: DataFrame) -> DataFrame:
     Each block reports per-line "all zero" flags from its array; lines are then
     combined across blocks, so a shuffle moves one row per block line.
     """
-    blocks = latest_blocks(chunks)
     w, h = F.col("width"), F.col("height")
+    vals = F.col("pixel_values")
     row_flags = F.transform(F.sequence(F.lit(0), h - 1), lambda r: F.struct(
-        (F.col("row0") + r).alias("line"),
-        F.forall(F.slice("pixel_values", r * w + 1, w), lambda v: v == 0).alias("zero")))
+        (F.col("row0") + r).alias("line"), F.forall(F.slice(vals, r * w + 1, w), lambda v: v == 0).alias("zero")))
     col_flags = F.transform(F.sequence(F.lit(0), w - 1), lambda c: F.struct(
         (F.col("col0") + c).alias("line"),
-        F.forall(F.sequence(F.lit(0), h - 1), lambda r: F.element_at("pixel_values", r * w + c + 1) == 0).alias("zero")))
+        F.forall(F.sequence(F.lit(0), h - 1), lambda r: F.element_at(vals, r * w + c + 1) == 0).alias("zero")))
+    blocks = latest_summaries(chunks, F.struct(row_flags.alias("rows"), col_flags.alias("cols")))
 
-    def lines(flags, kind):
-        per = blocks.select("scene_id", "band", F.explode(flags).alias("f")).groupBy(
+    def lines(field, kind):
+        per = blocks.select("scene_id", "band", F.explode(f"summary.{field}").alias("f")).groupBy(
             "scene_id", "band", F.col("f.line").alias("line")).agg(F.bool_and("f.zero").alias("zero"))
         z = F.when(F.col("zero"), F.col("line"))
         return per.groupBy("scene_id", "band").agg(
             F.count_if("zero").alias(f"zero_{kind}s"), F.min(z).alias(f"first_zero_{kind}"),
             F.max(z).alias(f"last_zero_{kind}"))
 
-    out = lines(row_flags, "row").join(lines(col_flags, "col"), ["scene_id", "band"])
+    out = lines("rows", "row").join(lines("cols", "col"), ["scene_id", "band"])
     return out.select("scene_id", "band", "zero_rows", "first_zero_row", "last_zero_row",
                       "zero_cols", "first_zero_col", "last_zero_col")
 

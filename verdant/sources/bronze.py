@@ -30,24 +30,36 @@ def latest_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFram
     return chunks.groupBy(*BLOCK_KEY, "band").agg(latest.alias("pixel_values"))
 
 
-def _latest_of(layers: Column, band: str) -> Column:
-    """Values of the latest landing of ``band`` among a block's collected layers."""
-    return F.array_max(F.filter(layers, lambda x: x["band"] == F.lit(band)))["pixel_values"]
-
-
 def aligned_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
     """Blocks holding every requested band, one array column per band role.
 
-    The bands of a block are gathered by one grouping on the block key; a
-    block's group holds its few landings per band, so it stays small.
+    Each band's latest landing per block comes from its own grouping on the
+    block key; the bands then meet in inner joins on the same key. All of
+    these share one hash partitioning of the block key, so the arrays cross
+    a single shuffle, and the sorted groupings feed the merge joins without
+    another sort.
     """
     bands = bands or NEEDED_BANDS
-    layers = F.collect_list(F.struct("band", "landed_at", "pixel_values"))
-    grouped = (chunks.where(F.col("band").isin(*bands)).groupBy(*BLOCK_KEY).agg(layers.alias("layers")))
-    cols = {BAND_ROLES.get(b, b): _latest_of(F.col("layers"), b) for b in bands}
-    out = grouped.select(*BLOCK_KEY, *[c.alias(n) for n, c in cols.items()])
-    present = [F.col(n).isNotNull() for n in cols]
-    return out.where(reduce(lambda a, b: a & b, present))
+
+    def band(b):
+        one = chunks.where(F.col("band") == b).groupBy(*BLOCK_KEY)
+        return one.agg(F.max_by(F.col("pixel_values"), F.col("landed_at")).alias(BAND_ROLES.get(b, b)))
+
+    return reduce(lambda a, b: a.join(b, BLOCK_KEY), [band(b) for b in bands])
+
+
+def latest_summaries(chunks: DataFrame, summary, bands: list[str] | None = None) -> DataFrame:
+    """Per (block, band): ``summary`` (a column computed from the block's arrays) of its latest landing.
+
+    The summary is computed where the block is read, so only summaries cross
+    the shuffle that picks each block's latest landing, never the arrays.
+    Copies of one landing share ``landed_at`` and values, so any copy serves.
+    """
+    if bands is not None:
+        chunks = chunks.where(F.col("band").isin(*bands))
+    rows = chunks.select(*BLOCK_KEY, "band", "landed_at", summary.alias("_s"))
+    latest = rows.groupBy(*BLOCK_KEY, "band").agg(F.max_by(F.col("_s"), F.col("landed_at")).alias("summary"))
+    return latest
 
 
 def explode_pixels(blocks: DataFrame, value_cols: list[str], keep: list[str]) -> DataFrame:
@@ -129,11 +141,13 @@ def halve_blocks(blocks: DataFrame) -> DataFrame:
         return F.when(F.size(nz) == 0, F.lit(0)).otherwise(F.rint(total / F.size(nz)).cast("int"))
 
     cells = F.sequence(F.lit(0), F.floor(F.col("height") / 2).cast("int") * half_w - 1)
-    return blocks.select(
+    # The halved array is computed first, while row0..width still hold the 10 m geometry.
+    halved = blocks.withColumn("_halved", F.transform(cells, cell))
+    return halved.select(
         *[c for c in blocks.columns if c not in ("row0", "col0", "height", "width", "pixel_values")],
         F.floor(F.col("row0") / 2).cast("int").alias("row0"), F.floor(F.col("col0") / 2).cast("int").alias("col0"),
-        F.floor(F.col("height") / 2).cast("int").alias("height"), half_w.alias("width"),
-        F.transform(cells, cell).alias("pixel_values"))
+        F.floor(F.col("height") / 2).cast("int").alias("height"), F.floor(F.col("width") / 2).cast("int").alias("width"),
+        F.col("_halved").alias("pixel_values"))
 
 
 def land_bands(plan: DataFrame, source_blocks: DataFrame, bronze_root: str,
