@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.sources.catalog import NEEDED_BANDS
 
@@ -124,25 +127,26 @@ def ingest_summary(plan: DataFrame) -> DataFrame:
                     F.count_if(F.col("action") == "skip").alias("bands_skipped"))
 
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _halved_values(values: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+    """2x2 means of the non-zero values of even-sized blocks, rounded half to even; all-zero gives 0."""
+    out = []
+    for vals, h, w in zip(values, height, width):
+        a = np.asarray(vals, dtype=np.int64).reshape(h // 2, 2, w // 2, 2)
+        total = a.sum(axis=(1, 3))
+        stored = (a != 0).sum(axis=(1, 3))
+        out.append(np.where(stored > 0, np.rint(total / np.maximum(stored, 1)), 0).astype(np.int32).ravel())
+    return pd.Series(out)
+
+
 def halve_blocks(blocks: DataFrame) -> DataFrame:
-    """10 m blocks with even origin and size to 20 m blocks: mean of the non-zero pixels of each 2x2 cell.
+    """Blocks with even origin and size halved: 20 m blocks from 10 m ones, or 2x2 cells of a band.
 
-    Means round half to even and an all-zero cell stays 0 (nodata). The work
-    happens inside each block's array.
+    Each output value is the mean of the non-zero pixels of a 2x2 cell,
+    rounded half to even; a cell of nodata stays 0. The arithmetic runs on
+    Arrow batches of whole blocks with NumPy.
     """
-    w = F.col("width")
-    half_w = F.floor(w / 2).cast("int")
-
-    def cell(k):
-        i00 = F.floor(k / half_w).cast("int") * 2 * w + F.pmod(k, half_w) * 2
-        vals = F.array(*[F.element_at(F.col("pixel_values"), i + 1) for i in (i00, i00 + 1, i00 + w, i00 + w + 1)])
-        nz = F.filter(vals, lambda v: v != 0)
-        total = F.aggregate(nz, F.lit(0).cast("long"), lambda acc, v: acc + v)
-        return F.when(F.size(nz) == 0, F.lit(0)).otherwise(F.rint(total / F.size(nz)).cast("int"))
-
-    cells = F.sequence(F.lit(0), F.floor(F.col("height") / 2).cast("int") * half_w - 1)
-    # The halved array is computed first, while row0..width still hold the 10 m geometry.
-    halved = blocks.withColumn("_halved", F.transform(cells, cell))
+    halved = blocks.withColumn("_halved", _halved_values("pixel_values", "height", "width"))
     return halved.select(
         *[c for c in blocks.columns if c not in ("row0", "col0", "height", "width", "pixel_values")],
         F.floor(F.col("row0") / 2).cast("int").alias("row0"), F.floor(F.col("col0") / 2).cast("int").alias("col0"),
