@@ -28,9 +28,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _per_table(uses, count) -> DataFrame:
+    """One aggregate per table over all its uses, then one row per use.
+
+    ``uses`` are (table name, frame, column, *args); ``count`` maps a use to
+    its failure-count column. Each table is read once however many of its
+    columns are checked.
+    """
+    tables: dict[str, tuple[DataFrame, list]] = {}
+    for use in uses:
+        tables.setdefault(use[0], (use[1], []))[1].append(use)
+    out = []
+    for name, (df, items) in tables.items():
+        agg = df.agg(*[count(u).cast("bigint").alias(f"_f{i}") for i, u in enumerate(items)])
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(u[2]).alias("column_name"),
+                                  F.col(f"_f{i}").alias("failures")) for i, u in enumerate(items)])
+        out.append(agg.select(F.explode(rows).alias("u")).select("u.*"))
+    return _union(out)
+
+
 def check_not_null(uses: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per (table, column): rows where the column is null."""
-    return _union([_use(df, t, c, F.count_if(F.col(c).isNull())) for t, df, c in uses])
+    return _per_table(uses, lambda u: F.count_if(F.col(u[2]).isNull()))
 
 
 def check_unique(uses: list[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -53,12 +72,10 @@ def check_unique_combination(uses: list[tuple[str, DataFrame, list[str]]]) -> Da
 
 def check_range(uses: list[tuple[str, DataFrame, str, float, float]]) -> DataFrame:
     """Per (table, column): values outside the inclusive range; null passes, NaN fails."""
-    out = []
-    for t, df, c, lo, hi in uses:
-        v = F.col(c)
-        bad = F.isnan(v) | (v < lo) | (v > hi)
-        out.append(_use(df, t, c, F.count_if(F.coalesce(bad, F.lit(False)))))
-    return _union(out)
+    def failures(u):
+        v = F.col(u[2])
+        return F.count_if(F.coalesce(F.isnan(v) | (v < u[3]) | (v > u[4]), F.lit(False)))
+    return _per_table(uses, failures)
 
 
 def check_accepted_values(df: DataFrame, column: str = "label", accepted=tuple(LABELS)) -> DataFrame:

@@ -39,11 +39,15 @@ def keep_manifest_current(spark: SparkSession, items_source: str, state_root: st
         if snapshots.committed(spark, state_root, epoch):
             return
         state = snapshots.latest(spark, state_root, ITEM_DDL)
-        merged = catalog.latest_versions(state.unionByName(batch))
-        snapshots.write(merged.select(*[f.name for f in state.schema.fields]), state_root, epoch)
+        merged = catalog.latest_versions(state.unionByName(batch)).select(*[f.name for f in state.schema.fields])
+        merged = merged.persist()
+        snapshots.write(merged, state_root, epoch, {"manifest": catalog.build_manifest(merged),
+                                                    "quarantine": catalog.quarantine(merged)})
+        merged.unpersist()
 
     _run(stream, fold, checkpoint)
-    return catalog.build_manifest(snapshots.latest(spark, state_root, ITEM_DDL))
+    current = snapshots.latest_extra(spark, state_root, "manifest")
+    return current if current is not None else catalog.build_manifest(snapshots.latest(spark, state_root, ITEM_DDL))
 
 
 def latest_stage_status(spark: SparkSession, runs_source: str, state_root: str, checkpoint: str,

@@ -39,11 +39,26 @@ def committed(spark: SparkSession, root: str, epoch: int) -> bool:
     return _committed_attempt(spark, root, epoch) is not None
 
 
-def write(df: DataFrame, root: str, epoch: int) -> None:
-    """Write and commit the snapshot of ``epoch`` in a fresh attempt folder."""
+def write(df: DataFrame, root: str, epoch: int, extras: dict[str, DataFrame] | None = None) -> None:
+    """Write and commit the snapshot of ``epoch`` in a fresh attempt folder.
+
+    ``extras`` are further tables derived from the same state (written beside
+    it and committed together).
+    """
     spark = df.sparkSession
     folder = f"{root}/epoch={epoch}"
     attempt = len([n for n in storage.list_children(spark, folder) if n.startswith("attempt=")])
     path = f"{folder}/attempt={attempt:04d}"
     df.write.parquet(f"{path}/data")
+    for name, extra in (extras or {}).items():
+        extra.write.parquet(f"{path}/{name}")
     storage.touch(spark, f"{path}/{storage.COMMIT_MARKER}")
+
+
+def latest_extra(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table written beside the newest committed snapshot, if any."""
+    for epoch in reversed(_epochs(spark, root)):
+        path = _committed_attempt(spark, root, epoch)
+        if path:
+            return spark.read.parquet(f"{path}/{name}")
+    return None
