@@ -10,8 +10,11 @@ one array of cell ids per block origin, aligned with the band arrays.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.functions import geo
 from verdant.operators import ranking
@@ -137,18 +140,42 @@ def zone_blocks(chunks: DataFrame, headers: DataFrame, cells: DataFrame) -> Data
                & (F.col("min_y") <= F.col("o_max_y")) & (F.col("max_y") >= F.col("o_min_y")))
     pairs = (o_buckets.join(c_buckets, ["tile", "b"]).where(overlap)
              .select(*ORIGIN_KEY, "cell_idx", "boundary").dropDuplicates([*ORIGIN_KEY, "cell_idx"]))
-    candidates = pairs.groupBy(*ORIGIN_KEY).agg(F.collect_list(F.struct("cell_idx", "boundary")).alias("cands"))
+    ring = F.col("boundary")
+    cand = F.struct("cell_idx", F.transform(ring, lambda p: p["x"]).alias("xs"), F.transform(ring, lambda p: p["y"]).alias("ys"))
+    candidates = pairs.groupBy(*ORIGIN_KEY).agg(F.array_sort(F.collect_list(cand)).alias("cands"))
     with_cands = origins.join(candidates, ORIGIN_KEY, "left")
+    cells = _holding_cells(F.col("row0"), F.col("col0"), F.col("height"), F.col("width"), tr["a"], tr["c"], tr["e"],
+                           tr["f"], F.col("cands.cell_idx"), F.col("cands.xs"), F.col("cands.ys"))
+    return with_cands.select(*ORIGIN_KEY, cells.alias("cells"))
 
-    def cell_at(i):
-        px = tr["c"] + tr["a"] * (F.col("col0") + F.pmod(i, F.col("width")) + 0.5)
-        py = tr["f"] + tr["e"] * (F.col("row0") + F.floor(i / F.col("width")) + 0.5)
-        holding = F.filter(F.coalesce(F.col("cands"), F.array().cast("array<struct<cell_idx:bigint,boundary:array<struct<x:double,y:double>>>>")),
-                           lambda c: geo.convex_contains(c["boundary"], px, py))
-        return F.array_min(F.transform(holding, lambda c: c["cell_idx"]))
 
-    positions = F.sequence(F.lit(0), F.col("height") * F.col("width") - 1)
-    return with_cands.select(*ORIGIN_KEY, F.transform(positions, cell_at).alias("cells"))
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _holding_cells(row0: pd.Series, col0: pd.Series, height: pd.Series, width: pd.Series, a: pd.Series,
+                   c: pd.Series, e: pd.Series, f: pd.Series, ids: pd.Series, xs: pd.Series,
+                   ys: pd.Series) -> pd.Series:
+    """Per block origin: the smallest candidate cell whose closed convex ring holds each pixel centre.
+
+    Candidates arrive sorted by cell id, so the first ring that holds a centre
+    names its cell. A centre is held when it is on the inner side of, or on,
+    every edge: (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) has one sign.
+    """
+    out = []
+    for k in range(len(row0)):
+        h, w = int(height.iat[k]), int(width.iat[k])
+        idx = np.arange(h * w)
+        px = c.iat[k] + a.iat[k] * (col0.iat[k] + idx % w + 0.5)
+        py = f.iat[k] + e.iat[k] * (row0.iat[k] + idx // w + 0.5)
+        found = np.full(h * w, -1, dtype=np.int64)
+        cand_ids = ids.iat[k]
+        if cand_ids is not None:
+            for cid, cx, cy in zip(cand_ids, xs.iat[k], ys.iat[k]):
+                x1, y1 = np.asarray(cx, dtype=np.float64), np.asarray(cy, dtype=np.float64)
+                x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
+                cross = (x2 - x1)[None, :] * (py[:, None] - y1[None, :]) - (y2 - y1)[None, :] * (px[:, None] - x1[None, :])
+                inside = (cross >= 0).all(axis=1) | (cross <= 0).all(axis=1)
+                found = np.where((found < 0) & inside, cid, found)
+        out.append([int(v) if v >= 0 else None for v in found])
+    return pd.Series(out)
 
 
 def assign_pixels(chunks: DataFrame, headers: DataFrame, cells: DataFrame) -> DataFrame:
