@@ -169,7 +169,12 @@ def scene_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse(spark, folder).materialize("zones", "silver")
+    """The warehouse with the models that several outputs reuse kept in memory.
+
+    The zone raster and silver are the expensive ones; the cells table and the
+    composite are small but feed the change table through several joins.
+    """
+    return Warehouse(spark, folder).materialize("zones", "silver", "cells_table", "composite")
 
 
 def usable_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,11 +208,11 @@ def vegetation_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_losses(spark: SparkSession, folder: str) -> DataFrame:
-    return chg.top_losses(_built(spark, folder).change)
+    return chg.top_losses(_built(spark, folder).materialize("change").change)
 
 
 def change_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return chg.change_summary(_built(spark, folder).change)
+    return chg.change_summary(_built(spark, folder).materialize("change").change)
 
 
 def loss_patches(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +269,7 @@ def quality_inputs(w: Warehouse, runs: DataFrame) -> qc.QualityInputs:
 
 
 def _quality(spark: SparkSession, folder: str) -> qc.QualityInputs:
-    w = _built(spark, folder).materialize("cells_table", "change")
+    w = _built(spark, folder).materialize("fact", "dim_scene", "change")
     return quality_inputs(w, Tables(spark, folder).stage_runs)
 
 
