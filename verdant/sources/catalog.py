@@ -76,6 +76,15 @@ def reject_reasons(items: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def slim_items(items: DataFrame, with_bbox: bool = False, with_assets: bool = True) -> DataFrame:
+    """Items reduced to the fields the manifest and search read, so the scan prunes the rest."""
+    props = F.col("properties")
+    kept = [props[name].alias(name) for name in ("datetime", "grid:code", "eo:cloud_cover", "nodata_pixel_percentage")]
+    assets = F.transform("assets", lambda a: F.struct(a["key"].alias("key"), a["href"].alias("href")))
+    return items.select("id", "collection", *(["bbox"] if with_bbox else []), F.struct(*kept).alias("properties"),
+                        *([assets.alias("assets")] if with_assets else []), "published_at")
+
+
 def latest_versions(items: DataFrame) -> DataFrame:
     """Keep, for every item id, the version with the latest ``published_at``.
 
@@ -113,7 +122,7 @@ def build_manifest(items: DataFrame, collection: str = "optical-l2a", start=None
     quarantined; one whose latest version is too cloudy or outside the
     interval is absent.
     """
-    judged = judged_items(items)
+    judged = judged_items(slim_items(items))
     good = judged.where(~F.col("_bad") & (F.col("collection") == collection)
                         & interval(F.col("_captured"), start, end)
                         & (F.col("properties.`eo:cloud_cover`") < F.lit(max_cloud)))
@@ -124,7 +133,7 @@ def build_manifest(items: DataFrame, collection: str = "optical-l2a", start=None
 
 def quarantine(items: DataFrame) -> DataFrame:
     """Latest item versions that are bad, with the reason, kept apart from the manifest."""
-    return reject_reasons(latest_versions(items))
+    return reject_reasons(latest_versions(slim_items(items)))
 
 
 def publish_manifest(items: DataFrame, root: str, **params) -> str:
@@ -156,7 +165,7 @@ def search_items(items: DataFrame, collection: str = "optical-l2a",
     Only the latest version of an id is judged. Touching boxes overlap.
     """
     q_min_lon, q_min_lat, q_max_lon, q_max_lat = bbox
-    latest = latest_versions(items)
+    latest = latest_versions(slim_items(items, with_bbox=True, with_assets=False))
     captured = capture_time(F.col("properties.datetime"))
     b = F.col("bbox")
     cond = ((F.col("collection") == collection) & captured.isNotNull() & interval(captured, start, end)
