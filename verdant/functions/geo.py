@@ -6,8 +6,6 @@ JVM; nothing is evaluated row by row in Python.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,20 +71,6 @@ def _next_vertex(ring: Column, k: Column) -> Column:
     return F.element_at(ring, F.pmod(k + F.lit(1), F.size(ring)) + F.lit(1))
 
 
-def convex_contains(ring: Column, px: Column, py: Column) -> Column:
-    """True when the point lies inside the closed convex polygon ``ring`` (edges included).
-
-    The point is on the inner side of, or on, every edge: all edge cross
-    products share one sign or are zero, whichever way the ring turns.
-    """
-    def cross(k):
-        v, w = _vertex(ring, k), _next_vertex(ring, k)
-        return (w["x"] - v["x"]) * (py - v["y"]) - (w["y"] - v["y"]) * (px - v["x"])
-
-    edges = F.sequence(F.lit(0), F.size(ring) - F.lit(1))
-    return F.forall(edges, lambda k: cross(k) >= 0) | F.forall(edges, lambda k: cross(k) <= 0)
-
-
 def polygon_area(ring: Column) -> Column:
     """Planar area of a simple polygon (shoelace), relative to the first vertex for precision."""
     x0, y0 = _vertex(ring, F.lit(0))["x"], _vertex(ring, F.lit(0))["y"]
@@ -107,5 +91,3 @@ def ring_extent(ring: Column) -> dict[str, Column]:
     return {"min_x": F.array_min(xs), "max_x": F.array_max(xs),
             "min_y": F.array_min(ys), "max_y": F.array_max(ys)}
 
-
-EARTH_DEG = math.pi / 180.0
