@@ -229,15 +229,16 @@ def grid_summary(zones: DataFrame, cells: DataFrame, table: DataFrame) -> DataFr
     per_tile = px.groupBy("tile").agg(
         F.count(F.lit(1)).alias("positions"),
         (F.lit(100.0) * F.count_if(F.col("cells").isNotNull()) / F.count(F.lit(1))).alias("assigned_pct"))
-    in_tile = table.where(F.col("pixels_in_tile") > 0).join(cells.select("cell_idx", "tile"), "cell_idx")
-    p = F.col("pixels_in_tile").cast("double")
+    in_tile = (table.where(F.col("pixels_in_tile") > 0).join(cells.select("cell_idx", "tile"), "cell_idx")
+               .withColumn("pixels", F.col("pixels_in_tile").cast("double")))
+    p = F.col("pixels")
     spread = in_tile.groupBy("tile").agg(
         F.count(F.lit(1)).alias("in_tile_cells"),
         F.count_if(F.coalesce(F.col("water_pct"), F.lit(100.0)) < 90).alias("land_cells"),
-        F.min(p).alias("min_pixels"), F.percentile(p, 0.25).alias("p25_pixels"),
-        F.percentile(p, 0.5).alias("p50_pixels"), F.percentile(p, 0.75).alias("p75_pixels"),
-        F.max(p).alias("max_pixels"))
-    out = per_tile.join(spread, "tile", "left")
+        F.min(p).alias("min_pixels"), F.max(p).alias("max_pixels"))
+    quant = ranking.exact_quantiles(in_tile, "pixels", {"p25_pixels": 0.25, "p50_pixels": 0.5, "p75_pixels": 0.75},
+                                    ["tile"])
+    out = per_tile.join(spread, "tile", "left").join(quant, "tile", "left")
     return out.select("tile", "positions", "assigned_pct",
                       F.coalesce("in_tile_cells", F.lit(0)).cast("bigint").alias("in_tile_cells"),
                       F.coalesce("land_cells", F.lit(0)).cast("bigint").alias("land_cells"),

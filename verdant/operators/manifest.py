@@ -15,17 +15,20 @@ def manifest_profile(manifest: DataFrame) -> DataFrame:
     """Scenes per tile and the spread of declared cloud and nodata shares.
 
     One row per (tile, measure); statistics ignore nulls; quantiles are exact
-    with linear interpolation. A tile's scene count is small, so the exact
-    per-group percentile is cheap.
+    with linear interpolation and computed without gathering a tile's values
+    into one task (a null tile is a group of its own).
     """
+    key = ["tile", "measure"]
     long = manifest.select("tile", "cloud_cover", "nodata_pct").unpivot(
         ["tile"], ["cloud_cover", "nodata_pct"], "measure", "value")
     v = F.col("value")
-    return long.groupBy("tile", "measure").agg(
+    stats = long.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_scenes"), F.count(v).alias("n"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        *[F.percentile(v, p).alias(k) for k, p in PROFILE_QUANTILES.items()],
-        F.max(v).alias("max"))
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    quant = ranking.exact_quantiles(long, "value", PROFILE_QUANTILES, key)
+    out = stats.join(quant, [stats[k].eqNullSafe(quant[k]) for k in key], "left")
+    return out.select(*[stats[k] for k in key], "n_scenes", "n", "mean", "std", "min",
+                      *list(PROFILE_QUANTILES), "max")
 
 
 def clearest_scene(manifest: DataFrame, max_nodata: float = 5.0) -> DataFrame:

@@ -143,8 +143,10 @@ def check_failed_stages(runs: DataFrame, as_of: str = "2027-01-01T00:00:00Z", da
 def check_slow_stages(runs: DataFrame, as_of: str = "2027-01-01T00:00:00Z", days: int = 7,
                       min_seconds: float = 60.0, factor: float = 3.0) -> DataFrame:
     """Recent successful runs over ``min_seconds`` and over ``factor`` times the stage's median."""
+    from verdant.operators.ranking import exact_quantiles
+
     ok = runs.where(F.col("status") == "ok")
-    med = ok.groupBy("deployment", "stage").agg(F.median("seconds").alias("med_seconds"))
+    med = exact_quantiles(ok, "seconds", {"med_seconds": 0.5}, ["deployment", "stage"])
     recent = ok.where(F.col("ts") >= _since(as_of, days)).join(med, ["deployment", "stage"])
     slow = recent.where((F.col("seconds") > min_seconds) & (F.col("seconds") > factor * F.col("med_seconds")))
     return slow.select("ts", "run_id", "deployment", "stage", "seconds", "med_seconds")

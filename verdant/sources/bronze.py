@@ -28,32 +28,30 @@ BAND_ROLES = {"B03": "green", "B04": "red", "B08": "nir", "SCL": "scl"}
 def latest_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
     """One row per (block, band): the pixel values of its latest landing.
 
-    Re-landings are rare, so a map-side partial aggregation would only sort
-    arrays without shrinking them; the blocks are hash-partitioned on their
-    key first and each group is resolved once after the shuffle.
+    The latest landing is chosen partially inside each task before the
+    shuffle, so a block landed many times (even a third of all rows) is
+    reduced where it is read and never sent whole to one task.
     """
     if bands is not None:
         chunks = chunks.where(F.col("band").isin(*bands))
     latest = F.max_by(F.col("pixel_values"), F.col("landed_at"))
-    keyed = chunks.repartition(*BLOCK_KEY, "band")
-    return keyed.groupBy(*BLOCK_KEY, "band").agg(latest.alias("pixel_values"))
+    return chunks.groupBy(*BLOCK_KEY, "band").agg(latest.alias("pixel_values"))
 
 
 def aligned_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
     """Blocks holding every requested band, one array column per band role.
 
-    The blocks are hash-partitioned on the block key once (re-landings are
-    rare, so no map-side partial aggregation is worth its sort). Each band's
-    latest landing per block comes from its own grouping on that partitioning,
-    and the bands meet in inner joins on the same key: the arrays cross a
-    single shuffle, and the sorted groupings feed the merge joins without
-    another sort.
+    Each band's latest landing per block comes from its own grouping on the
+    block key, reduced partially inside each task first so that a block
+    landed many times never reaches one task whole; the bands then meet in
+    inner joins on the same key. All of these share one hash partitioning of
+    the block key, so the arrays cross a single shuffle, and the sorted
+    groupings feed the merge joins without another sort.
     """
     bands = bands or NEEDED_BANDS
-    keyed = chunks.where(F.col("band").isin(*bands)).repartition(*BLOCK_KEY)
 
     def band(b):
-        one = keyed.where(F.col("band") == b).groupBy(*BLOCK_KEY)
+        one = chunks.where(F.col("band") == b).groupBy(*BLOCK_KEY)
         return one.agg(F.max_by(F.col("pixel_values"), F.col("landed_at")).alias(BAND_ROLES.get(b, b)))
 
     return reduce(lambda a, b: a.join(b, BLOCK_KEY), [band(b) for b in bands])

@@ -75,10 +75,16 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
 def stage_duration_profile(runs: DataFrame) -> DataFrame:
     """Typical and extreme durations of successful runs per deployment and stage.
 
-    A stage has one line per scheduled run, so exact per-group quantiles are cheap.
+    Quantiles are exact and computed without gathering a stage's durations
+    into one task (see ``verdant.operators.ranking``).
     """
+    from verdant.operators.ranking import exact_quantiles
+
+    key = ["deployment", "stage"]
     ok = runs.where(F.col("status") == "ok")
-    return ok.groupBy("deployment", "stage").agg(
-        F.count(F.lit(1)).alias("n_runs"), F.median("seconds").alias("median_seconds"),
-        F.percentile("seconds", 0.9).alias("p90_seconds"), F.max("seconds").alias("max_seconds"),
-        F.sum("seconds").alias("total_seconds"))
+    totals = ok.groupBy(*key).agg(F.count(F.lit(1)).alias("n_runs"), F.max("seconds").alias("max_seconds"),
+                                  F.sum("seconds").alias("total_seconds"))
+    quant = exact_quantiles(ok, "seconds", {"median_seconds": 0.5, "p90_seconds": 0.9}, key)
+    out = totals.join(quant, [totals[k].eqNullSafe(quant[k]) for k in key], "left")
+    return out.select(*[totals[k] for k in key], "n_runs", "median_seconds", "p90_seconds", "max_seconds",
+                      "total_seconds")
