@@ -209,8 +209,13 @@ WARN_CHECKS = {"check_declared_nodata", "check_latest_usable", "check_failed_sta
 
 
 def quality_report(q: QualityInputs, as_of_date: str = "2027-01-10",
-                   as_of_ts: str = "2027-01-01T00:00:00Z") -> DataFrame:
-    """All 40 data tests with failures, severity and status (pass, warn or error)."""
+                   as_of_ts: str = "2027-01-01T00:00:00Z", run_parts: bool = True) -> DataFrame:
+    """All 40 data tests with failures, severity and status (pass, warn or error).
+
+    With ``run_parts`` each check family runs as its own job and its few
+    result rows are checkpointed, so the report is a union of small tables
+    rather than one plan with dozens of branches to re-plan adaptively.
+    """
     def multi(name, df):
         return df.select(F.concat(F.lit(name + ":"), "table_name", F.lit("."), "column_name").alias("test_name"),
                          "failures")
@@ -233,6 +238,11 @@ def quality_report(q: QualityInputs, as_of_date: str = "2027-01-10",
         single("check_failed_stages", check_failed_stages(q.runs, as_of_ts)),
         single("check_slow_stages", check_slow_stages(q.runs, as_of_ts)),
     ]
+    if run_parts:
+        from verdant.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(q.silver.sparkSession)
+        parts = [part.checkpoint(eager=True) for part in parts]
     out = _union(parts)
     check = F.split(F.col("test_name"), ":")[0]
     severity = F.when(check.isin(*WARN_CHECKS), "warn").otherwise("error")
