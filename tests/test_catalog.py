@@ -1,6 +1,5 @@
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from verdant.operators import manifest as mf
 from verdant.sources import catalog

@@ -6,7 +6,6 @@ import duckdb
 import pytest
 
 from verdant.operators import grid, zonal
-from verdant.sources.tables import read_table
 from verdant.sql import reference_query
 
 from .blocks import chunk_rows, chunks_df, hexagon

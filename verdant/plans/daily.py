@@ -24,7 +24,6 @@ from verdant.plans.warehouse import Warehouse
 from verdant.sources import bronze, storage
 from verdant.sources.catalog import interval
 from verdant.sources.run_log import RunLog
-from verdant.sources.tables import Tables
 from verdant.operators.zonal import measure_scenes
 
 

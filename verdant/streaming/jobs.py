@@ -9,7 +9,7 @@ from verdant.operators.grid import zone_blocks
 from verdant.operators.zonal import measure_scenes
 from verdant.plans.silver_table import SilverTable
 from verdant.sources import catalog
-from verdant.sources.tables import SCHEMAS, read_table, stream_source
+from verdant.sources.tables import SCHEMAS, read_table
 from verdant.streaming import snapshots
 
 ITEM_DDL = SCHEMAS["scene_items"]
