@@ -61,13 +61,14 @@ def build_warehouse(w: Warehouse, state: WarehouseState, silver: DataFrame | Non
                     full_refresh: bool = False) -> dict[str, DataFrame]:
     """Model the warehouse from silver in dependency order and publish each table.
 
-    Staging (scenes, cells, neighbours), the three dimensions, the incremental
-    fact, the yearly composite and the change table.
+    Staging (scenes, measurements, cells, neighbours), the three dimensions,
+    the incremental fact, the yearly composite and the change table.
     """
     spark = w.spark
     silver = w.silver if silver is None else silver
     out = {}
     out["stg_scenes"] = _publish(w.manifest, state.table("stg_scenes"))
+    out["stg_measurements"] = _publish(silver.withColumnRenamed("date", "observed_on"), state.table("stg_measurements"))
     out["stg_cells"] = _publish(w.cells_table, state.table("stg_cells"))
     out["stg_neighbours"] = _publish(w.edges, state.table("stg_neighbours"))
     out["dim_date"] = _publish(w.dim_date, state.table("dim_date"))
