@@ -88,7 +88,9 @@ def catch_up_measurements(spark: SparkSession, scenes_source: str, folder: str,
     records = (spark.readStream.schema("scene_id string, datetime timestamp")
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(scenes_source))
     chunks = read_table(spark, folder, "band_chunks")
-    zones = zone_blocks(chunks, read_table(spark, folder, "raster_headers"), read_table(spark, folder, "hex_cells"))
+    # The zone raster depends on the grid only; it is built once for all batches of this run.
+    zones = zone_blocks(chunks, read_table(spark, folder, "raster_headers"),
+                        read_table(spark, folder, "hex_cells")).persist()
 
     def measure(batch: DataFrame, epoch: int) -> None:
         scenes = batch.dropDuplicates(["scene_id"]).persist()
@@ -101,4 +103,5 @@ def catch_up_measurements(spark: SparkSession, scenes_source: str, folder: str,
         scenes.unpersist()
 
     _run(records, measure, checkpoint)
+    zones.unpersist()
     return table
