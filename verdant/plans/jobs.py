@@ -433,3 +433,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
         bronze.land_bands(plan, t.band_chunks, root)
         out.append(bronze.ingest_summary(plan).select(F.lit(run).alias("run"), "*"))
     return out[0].unionByName(out[1])
+
+
+def band_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Object key of every landed (scene, band) file, with the scene and band read back from the key."""
+    from verdant.functions import keys
+
+    landed = Tables(spark, folder).band_chunks.select("scene_id", "band").distinct()
+    key = keys.band_key(F.col("scene_id"), F.col("band"))
+    return landed.select(key.alias("key"), keys.scene_from_key(key).alias("scene_id"),
+                         keys.band_from_key(key).alias("band"))
