@@ -175,7 +175,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     width = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(BANDS)])
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
-    chosen = F.min(F.struct(F.xxhash64("node", "bucket").alias("draw"), "node"))
+    # the same order in all buckets: near copies that share many buckets then meet one representative, not one for each
+    chosen = F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))
     shared = banded.groupBy("bucket").agg(chosen.alias("chosen"), F.count("*").alias("members")).where("members > 1")
     buckets = stored(banded.join(shared.select("bucket", F.col("chosen.node").alias("representative")), "bucket"), "buckets")
 
