@@ -109,7 +109,8 @@ def test_repeated_passages_match_brute_force(spark):
     rows = [(i, " ".join(rng.choice(shared) if rng.random() < 0.4 else prose(rng.random(), rng.randint(3, 60)) for _ in range(4))) for i in range(60)]
     rows += [(60, "ab" * 300), (61, "ab" * 60), (62, "é" * 120), (63, rows[5][1]), (64, "short"), (65, "short"), (66, None), (67, shared[0][:100]), (68, shared[0][:99])]
     found = remove_repeated_passages(table(spark, [(i, t, "en", "a") for i, t in rows])).collect()
-    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == passages_by_hand(rows)
+    texts = {i: (t or "").encode() for i, t in rows}
+    assert {r.doc_id: (texts[r.doc_id] if r.kept is None else bytes(r.kept), r.n_removed, r.n_spans) for r in found} == passages_by_hand(rows)
 
 
 def test_repeated_passages_on_odd_rows(odd, none):

@@ -19,13 +19,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from verdant.llm.bpe import encode, load_bpe
-from verdant.llm.texts import full_text, read_documents, stored, text_key
+from verdant.llm.texts import compressed, decompress, full_text, read_documents, stored, text_key
 
 #: Characters the rolling hash looks at, and the mean length of a chunk.
 WINDOW, MEAN_CHUNK = 32, 1024
@@ -75,12 +74,6 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["text_key", "start", "end", "chunk_key"])
 
 
-def _compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pack_text = zstandard.ZstdCompressor().compress
-    for rows in batches:
-        yield pd.DataFrame({"text_key": rows["text_key"], "packed": [pack_text(t.encode(errors="surrogatepass")) for t in rows["text"]]})
-
-
 def _split_at_loans(bpe: Encoding, text: str, shared: list) -> tuple[list[tuple[bytes | None, list[int]]], list[tuple[bytes, list[int]]]]:
     """The text as pieces, each a run of ids or the key of a borrowed chunk, and the chunks encoded here for other texts."""
     pieces: list[tuple[bytes | None, list[int]]] = []
@@ -113,11 +106,11 @@ def encode_texts(texts: DataFrame, vocabulary: str | None = None, result: Callab
     finish = result or (lambda ids: (ids.astype(np.int32),))
 
     def encode_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, blank, unpacked = load_bpe(vocabulary), (None,) * len(names), zstandard.ZstdDecompressor().decompress
+        bpe, blank = load_bpe(vocabulary), (None,) * len(names)
         for rows in batches:
             out = []
             for key, packed, shared in zip(rows["text_key"], rows["packed"], rows["shared"]):
-                pieces, lent = _split_at_loans(bpe, unpacked(packed).decode(errors="surrogatepass"), [] if shared is None else shared)
+                pieces, lent = _split_at_loans(bpe, decompress(packed).decode(errors="surrogatepass"), [] if shared is None else shared)
                 out += [(None, None, chunk, pack(ids), *blank) for chunk, ids in lent]
                 if len(pieces) == 1:
                     out.append((key, None, None, None, *finish(np.array(pieces[0][1], np.uint32))))
@@ -135,7 +128,7 @@ def encode_texts(texts: DataFrame, vocabulary: str | None = None, result: Callab
     owners = chunks.groupBy("chunk_key").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "start")).alias("owner")).where("n > 1").drop("n")
     shared = chunks.join(owners, "chunk_key").groupBy("text_key").agg(F.array_sort(F.collect_list(
         F.struct("start", "end", "chunk_key", (F.struct("text_key", "start") == F.col("owner")).alias("owned")))).alias("shared"))
-    distinct = texts.mapInPandas(_compress, "text_key binary, packed binary").dropDuplicates(["text_key"])
+    distinct = texts.select("text_key", compressed("text").alias("packed")).dropDuplicates(["text_key"])
     pieces = stored(distinct.join(shared, "text_key", "left").mapInPandas(
         encode_pieces, f"text_key binary, place int, chunk_key binary, ids_packed binary, {schema}"), "pieces")
 

@@ -21,10 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.texts import full_text, read_documents, stored, text_key
+from verdant.llm.texts import compressed, decompress, full_text, read_documents, stored, text_key
 
 LENGTH, GRAM, STEP = 100, 32, 2
-#: Bytes of stretches merged at a time: small enough for a processor's cache.
+#: Bytes of text for each bin. The stretches of a bin are fewer, and fit a processor's cache.
 BIN = 500_000
 #: Stands for a missing id, which comes after all others.
 NO_ID = 2 ** 63 - 1
@@ -113,8 +113,8 @@ def _name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = []
-        for doc_id, tag, text, shared in zip(rows["doc_id"], rows["tag"], rows["text"], rows["shared"]):
-            data = text.encode(errors="surrogatepass")
+        for doc_id, tag, packed, shared in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["shared"]):
+            data = decompress(packed)
             out += [(doc_id, tag, s["name"], s["first"], data[s["first"]:s["last"] + LENGTH]) for s in shared]
         yield pd.DataFrame(out, columns=["doc_id", "tag", "name", "first", "bytes"])
 
@@ -137,49 +137,55 @@ def _merge_bin(rows: pd.DataFrame) -> pd.DataFrame:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = []
-        for doc_id, tag, text, ranges in zip(rows["doc_id"], rows["tag"], rows["text"], rows["ranges"]):
-            data = np.frombuffer(text.encode(errors="surrogatepass"), np.uint8)
+        for doc_id, tag, packed, ranges in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["ranges"]):
+            data = np.frombuffer(decompress(packed), np.uint8)
             gone = np.zeros(len(data), bool)
-            for r in ranges if ranges is not None else ():
+            for r in ranges:
                 gone[r["start"]:r["end"]] = True
-            out.append((doc_id, tag, len(data), int(gone.sum()), len(_ranges(gone)[0]), data[~gone].tobytes()))
-        yield pd.DataFrame(out, columns=["doc_id", "tag", "n_bytes", "n_removed", "n_spans", "kept"])
+            out.append((doc_id, tag, int(gone.sum()), len(_ranges(gone)[0]), data[~gone].tobytes()))
+        yield pd.DataFrame(out, columns=["doc_id", "tag", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Remove every byte covered by a string of 100 bytes that also starts earlier.
+    """Find every byte covered by a string of 100 bytes that also starts earlier.
 
     Earlier means in a row with a smaller doc_id, or further left in the same text. Strings are judged on the input and never cross
-    rows. Returns per row doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (what is left, as bytes: a
-    removed run may begin or end inside a character).
+    rows. Returns per row doc_id, n_bytes, n_removed, n_spans (maximal removed runs), text_sha256 of the whole text and kept: what is
+    left, as bytes (a removed run may begin or end inside a character), or null where nothing is removed.
 
     Null texts count as empty. Rows without an id come last. Rows that share an id are ordered by a hash of their text; those that share the text
     too are one document, and get the same result. A later copy of a whole text of 100 bytes or more loses all of it.
+
+    Texts move once, compressed; after that only those with a name that others have too.
     """
     text = full_text()
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
-    keys = stored(named.select("doc_id", "tag", text_key(F.col("text")).alias("text_key"), F.octet_length("text").cast("long").alias("n_bytes")), "texts")
+    keys = stored(named.select("doc_id", "tag", text_key(F.col("text")).alias("text_key"), F.octet_length("text").cast("long").alias("n_bytes"),
+                               F.sha2("text", 256).alias("text_sha256")), "texts")
     owners = keys.groupBy("text_key").agg(F.min(F.struct("doc_id", "tag")).alias("owner"))
-    owned = owners.select("owner.*").distinct()
 
     stretches = named.mapInPandas(_name, "doc_id long, tag long, name long, first int, last int")
-    frequent = stretches.groupBy("name").agg(F.count("*").alias("n")).where((F.col("n") > 1)).select("name")
-    shared = stretches.join(frequent, "name").join(owned, ["doc_id", "tag"], "left_semi").groupBy("doc_id", "tag").agg(
-        F.collect_set(F.struct("name", "first", "last")).alias("shared"))
-    cut = stored(named.join(shared, ["doc_id", "tag"]).dropDuplicates(["doc_id", "tag"]).mapInPandas(
-        _cut, "doc_id long, tag long, name long, first int, bytes binary"), "stretches")
-    size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    bins = F.pmod(F.xxhash64("name"), F.lit(int(size // BIN) + 1))
+    frequent = stretches.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    shared = stretches.join(frequent, "name").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("name", "first", "last")).alias("shared"))
+    shared = shared.join(owners.select("owner.*").distinct(), ["doc_id", "tag"], "left_semi")
+    suspects = stored(named.select("doc_id", "tag", compressed("text").alias("packed")).join(shared, ["doc_id", "tag"]).dropDuplicates(["doc_id", "tag"]), "suspects")
+
+    total = keys.agg(F.sum("n_bytes")).first()[0] or 0
+    bins = F.pmod(F.xxhash64("name"), F.lit(int(total // BIN) + 1))
+    cut = suspects.mapInPandas(_cut, "doc_id long, tag long, name long, first int, bytes binary")
     ranges = cut.groupBy(bins.alias("bin")).applyInPandas(_merge_bin, "doc_id long, tag long, start long, end long")
     ranges = ranges.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    # later copies of a text are gone as a whole
-    copies = keys.join(owners, "text_key").where((F.struct("doc_id", "tag") != F.col("owner")) & (F.col("n_bytes") >= LENGTH)).select(
-        "doc_id", "tag", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))).alias("ranges")).distinct()
-    done = named.join(ranges.unionByName(copies), ["doc_id", "tag"], "left").mapInPandas(
-        _remove, "doc_id long, tag long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return done.drop("tag").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    changed = suspects.drop("shared").join(ranges, ["doc_id", "tag"]).mapInPandas(_remove, "doc_id long, tag long, n_removed long, n_spans long, kept binary")
+
+    copied = (F.struct("doc_id", "tag") != F.col("owner")) & (F.col("n_bytes") >= LENGTH)
+    found = keys.join(owners, "text_key").withColumn("copied", copied).join(changed, ["doc_id", "tag"], "left")
+    return found.select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(F.col("copied"), 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"), "text_sha256",
+        F.when(F.col("copied"), F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated passages, as counts and a digest."""
-    return remove_repeated_passages(read_documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept", 256), F.col("text_sha256")).alias("kept_sha256"))

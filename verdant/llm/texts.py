@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.session import fresh_folder
 
@@ -52,3 +57,15 @@ def select_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     named = docs.withColumns({key: text_key(full_text()), row_id: F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))})
     wanted = kept.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")).alias(row_id), F.col("text_key").alias(key)).distinct()
     return named.join(wanted, [row_id, key], "left_semi").dropDuplicates([row_id, key]).select(*docs.columns)
+
+
+@F.pandas_udf(T.BinaryType())
+def compressed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Texts in UTF-8, compressed for a shuffle."""
+    compress = zstandard.ZstdCompressor().compress
+    for texts in batches:
+        yield pd.Series([compress(t.encode(errors="surrogatepass")) for t in texts], dtype=object)
+
+
+def decompress(packed: bytes) -> bytes:
+    return zstandard.decompress(packed)
