@@ -10,7 +10,7 @@
 5. Members of one bucket may be linked although neither is linked to its representative. Nodes of
    buckets that hold several groups are therefore joined on their rarest shingles. Two sets above the threshold always share one of
    these, at places that leave room for enough common shingles, so this step misses nothing between those nodes.
-6. The links' connected components are the groups.
+6. The links' connected components are the groups; links found in the last step join whole groups.
 """
 
 from __future__ import annotations
@@ -189,13 +189,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     linked = lambda pairs: _with_both(pairs, sets, "shingles").mapInPandas(_linked(similarity), "a long, b long")
     links = stored(linked(plausible), "links")
 
-    groups = buckets.select("bucket", "node").join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    components = connected_components(links)
+    groups = buckets.select("bucket", "node").join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     open_buckets = groups.groupBy("bucket").agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest")
     unsettled = stored(groups.join(open_buckets, "bucket", "left_semi").select("node", "group").distinct(), "unsettled")
     missed = linked(_rare_shingle_pairs(sets, unsettled, similarity))
-    components = connected_components(links.union(missed))
+    # what is left to join are whole groups, so only their names are linked
+    joined = connected_components(_with_both(missed, unsettled, "group").select("group_a", "group_b"))
+    renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
     placed = nodes.select("node", "set_key", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.join(renamed, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     named = placed.join(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("set_key", "component_id")
     found = profiles.drop("signature").join(named, "set_key", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key")
