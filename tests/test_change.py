@@ -69,3 +69,11 @@ def test_change_summary_rows_for_every_label(spark):
     assert out["conversion"].n_cells == 0 and out["conversion"].median_delta is None
     assert abs(out["regional"].median_delta + 0.2) < 1e-12
     assert abs(out["all"].p10_delta - (-0.3 + 0.2 * 0.2)) < 1e-12
+
+
+def test_long_chain_is_one_patch(spark):
+    ids = list(range(1000))
+    random.Random(2).shuffle(ids)
+    cells = spark.createDataFrame([(i,) for i in ids], "cell_idx long")
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "cell_idx long, neighbour_idx long")
+    assert {r.patch_id for r in chg.connected_patches(cells, edges).collect()} == {0}

@@ -67,3 +67,31 @@ def test_compaction_keeps_rows_and_clusters_cells(spark, work):
     for month in {r.year_month for r in per_file}:
         spans = sorted((r.lo, r.hi) for r in per_file if r.year_month == month)
         assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_stopped_writes_leave_the_table_usable(spark, work, monkeypatch):
+    t = SilverTable(spark, work)
+    t.replace(rows(spark, [("a", date(2025, 1, 5), 1, 0.1)]))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    source = rows(spark, [("b", date(2025, 1, 6), 1, 0.2)])
+    with monkeypatch.context() as patch:
+        patch.setattr(t, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            t.merge(source)
+    # a stop while the log entry is written leaves a folder without the mark of success
+    spark.range(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{work}/_log/v=1")
+    assert t.latest_version() == 0 and t.read().count() == 1
+    assert t.merge(source)["rows_inserted"] == 1
+    assert snapshot(t.read()) == snapshot(rows(spark, [("a", date(2025, 1, 5), 1, 0.1), ("b", date(2025, 1, 6), 1, 0.2)]))
+
+
+def test_one_scan_whatever_the_number_of_files(spark, work):
+    t = SilverTable(spark, work)
+    t.replace(rows(spark, [("a", date(2025, m, 5), c, 0.1) for m in range(1, 7) for c in range(20)]))
+    before = snapshot(t.read())
+    t.compact(max_rows_per_file=5)
+    assert snapshot(t.read()) == before
+    assert t.read()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.operators import ranking
-from verdant.session import ensure_checkpoint_dir
+from verdant.operators.components import connected_components
 
 LABELS = ["conversion", "regional", "rotation_or_stress", "local_unclassified", "stable"]
 
@@ -94,35 +94,17 @@ def change_summary(change: DataFrame) -> DataFrame:
                       F.col("median_delta").cast("double"), F.col("p10_delta").cast("double"))
 
 
-def connected_patches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components: (cell_idx, patch_id = smallest cell_idx of its component).
+def connected_patches(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected sets of cells: (cell_idx, patch_id = smallest cell_idx of the patch).
 
-    Min-label propagation over the edges with pointer jumping; each round is a
-    pair of joins and lineage is cut by checkpoints, so rounds stay cheap.
-    Stops when no label changes.
+    Only edges between two cells of ``nodes`` count; a cell without any is a patch of its own.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     ids = nodes.select("cell_idx").distinct()
-    links = (edges.join(ids, "cell_idx", "left_semi")
+    links = (edges.select("cell_idx", "neighbour_idx").join(ids, "cell_idx", "left_semi")
              .join(ids.withColumnRenamed("cell_idx", "neighbour_idx"), "neighbour_idx", "left_semi"))
-    both = links.select("cell_idx", "neighbour_idx").unionByName(
-        links.select(F.col("neighbour_idx").alias("cell_idx"), F.col("cell_idx").alias("neighbour_idx"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = ids.select("cell_idx", F.col("cell_idx").alias("patch_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("cell_idx", "neighbour_idx"), "neighbour_idx").groupBy(
-            "cell_idx").agg(F.min("patch_id").alias("_offer"))
-        hooked = labels.join(offered, "cell_idx", "left").select(
-            "cell_idx", F.least("patch_id", F.coalesce("_offer", "patch_id")).alias("patch_id"))
-        parent = hooked.select(F.col("cell_idx").alias("patch_id"), F.col("patch_id").alias("_pp"))
-        jumped = hooked.join(parent, "patch_id", "left").select(
-            "cell_idx", F.least("patch_id", F.coalesce("_pp", "patch_id")).alias("patch_id")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("patch_id", "_old"), "cell_idx").where(
-            F.col("patch_id") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    patches = connected_components(links.select("cell_idx", "neighbour_idx")).select(
+        F.col("node").alias("cell_idx"), F.col("component").alias("patch_id"))
+    return ids.join(patches, "cell_idx", "left").select("cell_idx", F.coalesce("patch_id", "cell_idx").alias("patch_id"))
 
 
 def loss_patches(change: DataFrame, edges: DataFrame) -> DataFrame:

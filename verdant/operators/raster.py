@@ -159,7 +159,7 @@ def empty_lines(chunks: DataFrame) -> DataFrame:
                       "zero_cols", "first_zero_col", "last_zero_col")
 
 
-def approx_table_counts(chunks: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_table_counts(chunks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per tile: exact block rows, sketched distinct scenes and distinct pixel positions.
 
     Positions come from block origins and sizes alone, so the pixel arrays are

@@ -103,7 +103,9 @@ def skipping_audit(commits: DataFrame, cell: int = 300, column: str = "cell_idx"
     lo = F.get_json_object("stats", f"$.minValues.{column}").cast("double")
     hi = F.get_json_object("stats", f"$.maxValues.{column}").cast("double")
     must = F.col("stats").isNull() | lo.isNull() | hi.isNull() | ((lo <= cell) & (hi >= cell))
-    out = live.groupBy("table_path").agg(F.count(F.lit(1)).alias("live_files"), F.count_if(must).alias("must_read"))
+    counted = live.groupBy("table_path").agg(F.count(F.lit(1)).alias("live_files"), F.count_if(must).alias("must_read"))
+    # a table whose files were all removed still has its row
+    out = commits.select("table_path").distinct().join(counted, "table_path", "left").fillna(0, ["live_files", "must_read"])
     return out.select("table_path", "live_files", "must_read", (F.col("live_files") - F.col("must_read")).alias("skipped"))
 
 

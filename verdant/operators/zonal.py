@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from verdant.functions import indices
 from verdant.operators.grid import ORIGIN_KEY
-from verdant.operators.sizing import broadcast_if_small
 from verdant.sources.bronze import aligned_blocks, explode_pixels
 
 SILVER_COLUMNS = ["scene_id", "date", "cell_idx", "ndvi_mean", "ndvi_std", "ndwi_mean", "pixel_count",
@@ -67,10 +66,9 @@ def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, prefi
     """Silver rows for ``scenes`` (rows with scene_id and datetime, typically ready manifest scenes).
 
     With ``prefilter`` the blocks are first reduced to the listed scenes, which
-    pays off when a run measures a few scenes (one interval) of a large store;
-    the scene list is broadcast only when its measured size allows.
+    pays off when a run measures a few scenes (one interval) of a large store.
     """
     dates = scene_dates(scenes)
     if prefilter:
-        chunks = chunks.join(broadcast_if_small(dates.select("scene_id")), "scene_id", "left_semi")
+        chunks = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
     return finish_silver(scene_cell_counts(chunks, zones, clear_classes), dates)

@@ -421,7 +421,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every manifest scene's four bands into a new bronze store, then rerun: the rerun writes nothing.
 
     The landed blocks of the input folder serve as the published source. One
-    summary row per run.
+    summary row per run; bands that the source does not have are counted apart.
     """
     t = Tables(spark, folder)
     manifest = catalog.build_manifest(t.scene_items)
@@ -429,9 +429,10 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = []
     for run in (1, 2):
         landed = spark.read.parquet(root) if run == 2 else t.band_chunks.limit(0)
-        plan = bronze.ingest_plan(manifest, landed).persist()
+        plan = bronze.mark_unpublished(bronze.ingest_plan(manifest, landed, start=None, end=None), t.band_chunks).persist()
         bronze.land_bands(plan, t.band_chunks, root)
-        out.append(bronze.ingest_summary(plan).select(F.lit(run).alias("run"), "*"))
+        missing = plan.agg(F.count_if(F.col("action") == "missing").alias("bands_missing"))
+        out.append(bronze.ingest_summary(plan).select(F.lit(run).alias("run"), "*").join(F.broadcast(missing)))
     return out[0].unionByName(out[1])
 
 

@@ -11,6 +11,7 @@ read again (time travel) and the history is the log itself.
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,13 @@ class SilverTable:
         self.key = key or KEY
 
     # Log -----------------------------------------------------------------
+    def _numbers(self) -> list[int]:
+        names = storage.list_children(self.spark, f"{self.root}/_log")
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
     def versions(self) -> list[int]:
-        out = []
-        for name in storage.list_children(self.spark, f"{self.root}/_log"):
-            if name.startswith("v=") and name[2:].isdigit():
-                out.append(int(name[2:]))
-        return sorted(out)
+        """Versions whose log entry was written to its end; a write that stopped before that never happened."""
+        return [v for v in self._numbers() if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS")]
 
     def _entry(self, version: int) -> dict:
         row = self.spark.read.text(f"{self.root}/_log/v={version}").first()
@@ -75,33 +77,32 @@ class SilverTable:
         version = self.latest_version() if version is None else version
         return T.StructType.fromJson(json.loads(self._entry(version)["schema"]))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood after ``version`` (default: the newest)."""
+    def read(self, version: int | None = None, months: list[str] | None = None) -> DataFrame:
+        """The table as it stood after ``version`` (default: the newest), or only some ``months`` of it, in one scan."""
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no table at {self.root}")
         entry = self._entry(version)
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
         data_fields = T.StructType([f for f in schema.fields if f.name != PARTITION])
-        frames = []
-        for month, folders in sorted(entry["months"].items()):
-            for folder in folders:
-                df = self.spark.read.schema(data_fields).parquet(folder)
-                frames.append(df.withColumn(PARTITION, F.lit(month)))
-        if not frames:
+        folders = [f for month, own in sorted(entry["months"].items()) if months is None or month in months for f in own]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df)
-        return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = self.spark.read.schema(data_fields).option("recursiveFileLookup", "true").parquet(*folders)
+        month = F.regexp_extract(F.col("_metadata.file_path"), f"{PARTITION}=([^/]+)", 1)
+        return rows.withColumn(PARTITION, month).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # Writes --------------------------------------------------------------
     def _next(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        """A number that no entry has, finished or not."""
+        return max(self._numbers(), default=-1) + 1
+
+    def _data_folder(self, version: int) -> str:
+        """A new folder, also when an earlier attempt at this version left data behind."""
+        return f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
 
     def _write_months(self, df: DataFrame, version: int, layout=None) -> dict:
-        folder = f"{self.root}/v={version}"
+        folder = self._data_folder(version)
         writer = (layout(df) if layout else df).write.partitionBy(PARTITION)
         writer.parquet(folder)
         months = [d[len(PARTITION) + 1:] for d in storage.list_children(self.spark, folder)
@@ -152,10 +153,9 @@ class SilverTable:
         dup = source.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise DuplicateKeys("merge source repeats a key")
-        current = self.read()
         schema = self._check_schema(source, evolve=False)
         months = [r[0] for r in source.select(PARTITION).distinct().collect()]
-        touched = current.where(F.col(PARTITION).isin(*months))
+        touched = self.read(months=months)
         stats = source.join(touched.select(*self.key).withColumn("_hit", F.lit(True)), self.key, "left").agg(
             F.count_if(F.col("_hit").isNotNull()).alias("updated"), F.count(F.lit(1)).alias("total")).first()
         kept = touched.join(source.select(*self.key), self.key, "left_anti")
@@ -189,7 +189,7 @@ class SilverTable:
             return df.repartition(PARTITION, "file").sortWithinPartitions(PARTITION, "file", "cell_idx")
 
         version = self._next()
-        folder = f"{self.root}/v={version}"
+        folder = self._data_folder(version)
         layout(laid).write.partitionBy(PARTITION, "file").parquet(folder)
         months = {}
         for d in storage.list_children(self.spark, folder):

@@ -126,6 +126,14 @@ def ingest_plan(manifest: DataFrame, chunks: DataFrame, start="2025-01-01T00:00:
                        F.when(F.col("_landed"), "skip").otherwise("write").alias("action"))
 
 
+def mark_unpublished(plan: DataFrame, source_blocks: DataFrame) -> DataFrame:
+    """``plan`` with action 'missing' for bands to write that the source has no block of."""
+    published = source_blocks.select("scene_id", "band").distinct().withColumn("_published", F.lit(True))
+    missing = (F.col("action") == "write") & F.col("_published").isNull()
+    return plan.join(published, ["scene_id", "band"], "left").select(
+        "scene_id", "band", F.when(missing, "missing").otherwise(F.col("action")).alias("action"))
+
+
 def ingest_summary(plan: DataFrame) -> DataFrame:
     """Totals of an ingest plan; always one row."""
     return plan.agg(F.count_distinct("scene_id").alias("scenes"),
