@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.llm.bpe import encode, load_bpe
-from verdant.llm.texts import full_text, read_documents
+from verdant.llm.texts import full_text, read_documents, stored
 
 #: Lengths per block of the two-level sums.
 BLOCK = 4096
@@ -43,7 +43,8 @@ def length_profile(lengths: DataFrame) -> DataFrame:
     An empty table gives an empty result. Sums run inside blocks of lengths and over block totals, so
     no task sorts all lengths.
     """
-    histogram = lengths.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_docs"))
+    # staged, since both levels of sums read it and texts are to be encoded once
+    histogram = stored(lengths.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_docs")), "length-histogram")
     histogram = histogram.withColumns({"block": F.floor(F.col("context_limit") / BLOCK), "tokens": F.col("context_limit") * F.col("n_docs")})
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
