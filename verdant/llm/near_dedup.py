@@ -2,8 +2,8 @@
 
 1. Every text becomes its set of five-word shingles and a MinHash signature. Texts with equal words
    are one node from here on.
-2. Signatures are cut into bands. In each bucket of equal bands the members are paired with one of
-   them, not with each other, so a bucket of any size gives a linear number of pairs.
+2. Signatures are cut into bands. In each bucket of equal bands the members are paired with the one that meets most nodes
+   in all its buckets, not with each other, so a bucket of any size gives a linear number of pairs.
 3. The signatures of a pair are compared batch by batch. After each batch the posterior of the similarity says
    whether the pair can still reach the threshold; it is dropped when the chance is below ``MISS``.
 4. What is left is verified on the full sets.
@@ -175,10 +175,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     width = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(BANDS)])
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
-    # the same order in all buckets: near copies that share many buckets then meet one representative, not one for each
-    chosen = F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))
-    shared = banded.groupBy("bucket").agg(chosen.alias("chosen"), F.count("*").alias("members")).where("members > 1")
-    buckets = stored(banded.join(shared.select("bucket", F.col("chosen.node").alias("representative")), "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    meetings = stored(banded.join(shared, "bucket"), "meetings")
+    # The node that meets most others is the least altered of its near copies: what is similar to any of them is mostly similar
+    # to it. The order is the same in all buckets, so near copies that share many buckets meet one representative.
+    met = meetings.groupBy("node").agg(F.sum("members").alias("met"))
+    chosen = F.max(F.struct("met", F.xxhash64("node").alias("draw"), "node")).alias("chosen")
+    representatives = meetings.join(met, "node").groupBy("bucket").agg(chosen).select("bucket", F.col("chosen.node").alias("representative"))
+    buckets = stored(meetings.drop("members").join(representatives, "bucket"), "buckets")
 
     candidates = buckets.where("node != representative").select(F.greatest("node", "representative").alias("a"), F.least("node", "representative").alias("b")).distinct()
     plausible = _with_both(candidates, nodes, "signature").mapInPandas(_plausible(similarity), "a long, b long")
