@@ -1,9 +1,9 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from verdant.operators import raster
 from verdant.sources import bronze
 
-from .blocks import chunk_rows, chunks_df
+from .blocks import T0, chunk_rows, chunks_df
 
 GRID = [[10, 20, 0, 0], [30, 40, 0, 0], [5, 0, 8, 8], [0, 0, 8, 8]]
 
@@ -59,3 +59,32 @@ def test_window_reads_only_the_rectangle(spark):
     out = raster.raster_window(df, "s", "B04", col_off=9, row_off=9, width=2, height=3).collect()
     assert sorted((r.px_row, r.px_col, r.value) for r in out) == [
         (9, 9, 11), (9, 10, 12), (10, 9, 21), (10, 10, 22), (11, 9, 31), (11, 10, 32)]
+
+
+def _mixed_blocks(spark):
+    """A 4x4 block of each band, cut differently by band, with one quarter landed again."""
+    later = T0 + timedelta(days=1)
+    grid = [[r * 4 + c + 1 for c in range(4)] for r in range(4)]
+    rows = [chunk_rows("s", "T", "B04", 0, 0, grid), chunk_rows("s", "T", "B04", 2, 2, [[0, 0], [0, 100]], later)]
+    rows += [chunk_rows("s", "T", "B08", r, c, [[50, 50], [50, 50]]) for r in (0, 2) for c in (0, 2)]
+    return chunks_df(spark, rows)
+
+
+def test_partly_landed_again_counts_each_position_once(spark):
+    df = _mixed_blocks(spark)
+    red = {(r.px_row, r.px_col): r.value for r in bronze.band_pixels(df, ["B04"]).collect()}
+    expected = {(r, c): r * 4 + c + 1 for r in range(4) for c in range(4)} | {(2, 2): 0, (2, 3): 0, (3, 2): 0, (3, 3): 100}
+    assert red == expected
+    profile = {r.band: (r.pixels, r.zero_pct) for r in raster.nodata_profile(df).collect()}
+    assert profile == {"B04": (16, 18.75), "B08": (16, 0.0)}
+    assert raster.raster_window(df, "s", "B04", 1, 1, 2, 2).count() == 4
+
+
+def test_bands_cut_at_different_sizes_align(spark):
+    assert [r.n for r in raster.index_profile(_mixed_blocks(spark)).collect()] == [16]
+
+
+def test_blocks_on_one_lattice_stay_whole(spark):
+    rows = [chunk_rows("s", "T", "B04", 0, 0, [[1, 2], [3, 4]]), chunk_rows("s", "T", "B04", 0, 2, [[5], [6]])]
+    df = chunks_df(spark, rows)
+    assert sorted(bronze.on_shared_lines(df).collect()) == sorted(df.collect())

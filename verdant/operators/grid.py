@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from verdant.functions import geo
 from verdant.operators import ranking
-from verdant.sources.bronze import explode_pixels, scene_tiles
+from verdant.sources.bronze import explode_pixels, on_shared_lines, scene_tiles
 
 ORIGIN_KEY = ["tile", "row0", "col0", "height", "width"]
 # Axial offsets (dq, dr) of the six ring-one neighbours of a hexagon.
@@ -115,11 +115,12 @@ def zone_blocks(chunks: DataFrame, headers: DataFrame, cells: DataFrame) -> Data
 
     Origins and cells meet on (tile, bucket); per origin only the cells whose
     box overlaps the block's pixel centres are tested against the hexagons.
+    Positions of a tile without raster headers have no cell.
     """
     transforms = F.broadcast(tile_transforms(chunks, headers).select("tile", "transform"))
     boxes = _cell_boxes(cells)
     sizes = F.broadcast(_bucket_sizes(boxes))
-    origins = chunks.select(*ORIGIN_KEY).distinct().join(transforms, "tile").join(sizes, "tile", "left")
+    origins = on_shared_lines(chunks.select(*ORIGIN_KEY).distinct()).distinct().join(transforms, "tile", "left").join(sizes, "tile", "left")
     tr = F.col("transform")
     cx0 = tr["c"] + tr["a"] * (F.col("col0") + 0.5)
     cx1 = tr["c"] + tr["a"] * (F.col("col0") + F.col("width") - 0.5)
@@ -162,18 +163,20 @@ def _holding_cells(row0: pd.Series, col0: pd.Series, height: pd.Series, width: p
     out = []
     for k in range(len(row0)):
         h, w = int(height.iat[k]), int(width.iat[k])
+        if ids.iat[k] is None:
+            out.append([None] * (h * w))
+            continue
         idx = np.arange(h * w)
         px = c.iat[k] + a.iat[k] * (col0.iat[k] + idx % w + 0.5)
         py = f.iat[k] + e.iat[k] * (row0.iat[k] + idx // w + 0.5)
         found = np.full(h * w, -1, dtype=np.int64)
-        cand_ids = ids.iat[k]
-        if cand_ids is not None:
-            for cid, cx, cy in zip(cand_ids, xs.iat[k], ys.iat[k]):
-                x1, y1 = np.asarray(cx, dtype=np.float64), np.asarray(cy, dtype=np.float64)
-                x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
-                cross = (x2 - x1)[None, :] * (py[:, None] - y1[None, :]) - (y2 - y1)[None, :] * (px[:, None] - x1[None, :])
-                inside = (cross >= 0).all(axis=1) | (cross <= 0).all(axis=1)
-                found = np.where((found < 0) & inside, cid, found)
+        for cid, cx, cy in zip(ids.iat[k], xs.iat[k], ys.iat[k]):
+            x1, y1 = np.asarray(cx, dtype=np.float64), np.asarray(cy, dtype=np.float64)
+            # only free centres in the ring's box can be held by it
+            near = np.flatnonzero((found < 0) & (px >= x1.min()) & (px <= x1.max()) & (py >= y1.min()) & (py <= y1.max()))
+            x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
+            cross = (x2 - x1) * (py[near, None] - y1) - (y2 - y1) * (px[near, None] - x1)
+            found[near[(cross >= 0).all(axis=1) | (cross <= 0).all(axis=1)]] = cid
         out.append([int(v) if v >= 0 else None for v in found])
     return pd.Series(out)
 
@@ -201,17 +204,19 @@ def cells_table(cells: DataFrame, chunks: DataFrame, headers: DataFrame, ready:
                 zones: DataFrame | None = None) -> DataFrame:
     """Cell dimension source: geometry, pixels in the data and the water share of each cell.
 
-    Every listed cell of a landed tile is kept, also without pixels. The water
+    Every listed cell is kept, also without pixels; one in a tile without raster
+    headers has no latitude and longitude. The water
     share is taken from one clear scene per tile: 100 * water pixels / pixels
     with a class, over the cell's class pixels in that scene.
     """
     from verdant.sources.bronze import latest_blocks
 
     zones = zones if zones is not None else zone_blocks(chunks, headers, cells)
-    geometry = cell_geometry(cells, chunks, headers)
+    area = (geo.polygon_area(F.col("boundary")) / F.lit(1e6)).alias("area_km2")
+    geometry = cells.select("cell_idx", "cell_id", area).join(reproject_points(cells, chunks, headers), "cell_idx", "left")
     counts = cell_pixel_counts(zones)
     water = F.broadcast(water_scenes(ready, chunks))
-    scl = latest_blocks(chunks.join(water, ["scene_id", "tile"], "left_semi"), ["SCL"])
+    scl = latest_blocks(on_shared_lines(chunks.join(water, ["scene_id", "tile"], "left_semi"), like=chunks), ["SCL"])
     scl_zone = scl.join(zones, ORIGIN_KEY).select("tile", "row0", "col0", "width", "pixel_values", "cells")
     px = explode_pixels(scl_zone, ["pixel_values", "cells"], ["tile"]).where(F.col("cells").isNotNull())
     shares = px.groupBy(F.col("cells").alias("cell_idx")).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions import indices
-from verdant.sources.bronze import aligned_blocks, explode_pixels, latest_blocks, latest_summaries
+from verdant.sources.bronze import aligned_blocks, explode_pixels, latest_blocks, latest_summaries, on_shared_lines
 
 REFLECTANCE_BANDS = ["B03", "B04", "B08"]
 
@@ -40,7 +40,7 @@ def raster_window(chunks: DataFrame, scene_id: str, band: str, col_off: int, row
         (F.col("scene_id") == scene_id) & (F.col("band") == band)
         & (F.col("row0") < row_off + height) & (F.col("col0") < col_off + width)
         & (F.col("row0") + F.col("height") > row_off) & (F.col("col0") + F.col("width") > col_off))
-    px = explode_pixels(latest_blocks(near), ["pixel_values"], [])
+    px = explode_pixels(latest_blocks(on_shared_lines(near)), ["pixel_values"], [])
     inside = (F.col("px_row").between(row_off, row_off + height - 1)
               & F.col("px_col").between(col_off, col_off + width - 1))
     return px.where(inside).select("px_row", "px_col", F.col("pixel_values").alias("value"))
@@ -58,7 +58,7 @@ def downsample_nodata(chunks: DataFrame, bands: list[str] | None = None) -> Data
     from verdant.sources.bronze import halve_blocks
 
     bands = bands or REFLECTANCE_BANDS
-    chunks = chunks.where(F.col("band").isin(*bands))
+    chunks = on_shared_lines(chunks.where(F.col("band").isin(*bands)))
     even = reduce(lambda a, b: a & b, [F.pmod(F.col(c), 2) == 0 for c in ("row0", "col0", "height", "width")])
     halved = latest_summaries(halve_blocks(chunks.where(even)), F.col("pixel_values"))
     halved = halved.withColumnRenamed("summary", "pixel_values")
@@ -85,7 +85,7 @@ def raster_overview(chunks: DataFrame, step: int = 10) -> DataFrame:
 
     thinned = F.filter("pixel_values", kept)
     summary = F.struct(F.size(thinned).alias("n"), F.size(F.filter(thinned, lambda v: v == 0)).alias("z"))
-    blocks = latest_summaries(chunks, summary).where(F.col("summary.n") > 0)
+    blocks = latest_summaries(on_shared_lines(chunks), summary).where(F.col("summary.n") > 0)
     return blocks.groupBy("scene_id", "band").agg(
         F.sum("summary.n").alias("n"), (F.lit(100.0) * F.sum("summary.z") / F.sum("summary.n")).alias("zero_pct"))
 
@@ -94,7 +94,7 @@ def nodata_profile(chunks: DataFrame) -> DataFrame:
     """Percentage of zero pixels per scene and band, counted inside each block's array."""
     summary = F.struct(F.size("pixel_values").alias("n"),
                        F.size(F.filter("pixel_values", lambda v: v == 0)).alias("z"))
-    blocks = latest_summaries(chunks, summary)
+    blocks = latest_summaries(on_shared_lines(chunks), summary)
     return blocks.groupBy("scene_id", "band").agg(
         F.sum("summary.n").alias("pixels"), (F.lit(100.0) * F.sum("summary.z") / F.sum("summary.n")).alias("zero_pct"))
 
@@ -111,7 +111,7 @@ def class_histogram(chunks: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.lit(n_named - 1)),
                     lambda c: F.size(F.filter(vals, lambda v: v == c))).alias("named"),
         F.filter(vals, lambda v: (v < 0) | (v >= n_named)).alias("other"))
-    blocks = latest_summaries(chunks, summary, ["SCL"])
+    blocks = latest_summaries(on_shared_lines(chunks), summary, ["SCL"])
     named = blocks.select("scene_id", F.posexplode("summary.named").alias("code", "pixels"))
     other = blocks.select("scene_id", F.explode("summary.other").alias("code")).withColumn("pixels", F.lit(1))
     counts = named.unionByName(other).groupBy("scene_id", "code").agg(F.sum("pixels").cast("bigint").alias("pixels"))
@@ -123,7 +123,7 @@ def class_histogram(chunks: DataFrame) -> DataFrame:
 
 def index_profile(chunks: DataFrame) -> DataFrame:
     """Per scene: positions with red and near infrared, share with a defined NDVI, its mean, min and max."""
-    blocks = aligned_blocks(chunks, ["B04", "B08"])
+    blocks = aligned_blocks(on_shared_lines(chunks), ["B04", "B08"])
     px = explode_pixels(blocks, ["red", "nir"], ["scene_id"])
     v = indices.ndvi(F.col("red"), F.col("nir"))
     return px.groupBy("scene_id").agg(
@@ -144,7 +144,7 @@ def empty_lines(chunks: DataFrame) -> DataFrame:
     col_flags = F.transform(F.sequence(F.lit(0), w - 1), lambda c: F.struct(
         (F.col("col0") + c).alias("line"),
         F.forall(F.sequence(F.lit(0), h - 1), lambda r: F.element_at(vals, r * w + c + 1) == 0).alias("zero")))
-    blocks = latest_summaries(chunks, F.struct(row_flags.alias("rows"), col_flags.alias("cols")))
+    blocks = latest_summaries(on_shared_lines(chunks), F.struct(row_flags.alias("rows"), col_flags.alias("cols")))
 
     def lines(field, kind):
         per = blocks.select("scene_id", "band", F.explode(f"summary.{field}").alias("f")).groupBy(

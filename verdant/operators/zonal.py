@@ -4,8 +4,7 @@ Plan: the four bands of each block are gathered by one shuffle on the block
 key (whole arrays move, pixels do not), joined with the zone raster block of
 the same origin, exploded to pixels inside the task and reduced at once to
 per-(scene, cell) partial aggregates. Only those small partials cross the
-second shuffle. Scene selection (the manifest and its interval) joins the
-aggregated rows, so unmeasured scenes never need a lookup per pixel.
+second shuffle. Scenes are selected before their blocks move.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions import indices
 from verdant.operators.grid import ORIGIN_KEY
-from verdant.sources.bronze import aligned_blocks, explode_pixels
+from verdant.sources.bronze import aligned_blocks, explode_pixels, on_shared_lines
 
 SILVER_COLUMNS = ["scene_id", "date", "cell_idx", "ndvi_mean", "ndvi_std", "ndwi_mean", "pixel_count",
                   "observed_count", "valid_count", "coverage_pct", "clear_pct", "year_month"]
@@ -30,7 +29,10 @@ def scene_dates(scenes: DataFrame) -> DataFrame:
 
 
 def scene_cell_counts(chunks: DataFrame, zones: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
-    """Per (scene, cell): pixel counts and index sums over the positions stored in all four bands."""
+    """Per (scene, cell): pixel counts and index sums over the positions stored in all four bands.
+
+    Blocks must be on the shared lines that ``zones`` was built on.
+    """
     blocks = aligned_blocks(chunks)
     joined = blocks.join(zones, ORIGIN_KEY)
     px = explode_pixels(joined, ["green", "red", "nir", "scl", "cells"], ["scene_id"])
@@ -61,14 +63,11 @@ def finish_silver(counts: DataFrame, dates: DataFrame) -> DataFrame:
         F.date_format("date", "yyyy-MM").alias("year_month"))
 
 
-def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, prefilter: bool = False,
-                   clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
+def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
     """Silver rows for ``scenes`` (rows with scene_id and datetime, typically ready manifest scenes).
 
-    With ``prefilter`` the blocks are first reduced to the listed scenes, which
-    pays off when a run measures a few scenes (one interval) of a large store.
+    Blocks of other scenes are dropped before any array moves. ``zones`` must come from the same ``chunks``.
     """
     dates = scene_dates(scenes)
-    if prefilter:
-        chunks = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
-    return finish_silver(scene_cell_counts(chunks, zones, clear_classes), dates)
+    wanted = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
+    return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks), zones, clear_classes), dates)

@@ -118,7 +118,7 @@ def daily_refresh(w: Warehouse, state: WarehouseState, log: RunLog, start: str,
     staging = f"{state.root}/staging/{uuid.uuid4().hex}"
     with log.timed("silver_compute") as c:
         ready = bronze.ready_scenes(scenes, w.chunks)
-        measure_scenes(w.chunks, w.zones, ready, prefilter=True).write.parquet(staging)
+        measure_scenes(w.chunks, w.zones, ready).write.parquet(staging)
         rows = spark.read.parquet(staging)
         c.update(scenes=n, rows_out=rows.count())
     results.append(("silver_compute", "ok", n))

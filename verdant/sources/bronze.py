@@ -2,16 +2,15 @@
 
 A block row holds ``height * width`` pixel values in row-major order; element
 ``i`` is pixel ``(row0 + i div width, col0 + i mod width)``. A block may be
-landed again later; the latest landing of a block wins. Jobs resolve landings
-and align bands at block level, so whole arrays move through at most one
-shuffle and individual pixels are never shuffled. A re-landed block keeps the
-geometry (origin and size) of the block it replaces.
+landed again later, whole or in part and in blocks of another size; for each
+pixel the latest landing wins. Jobs first cut blocks along the lines that all
+blocks of a tile share, after which two blocks are either in the same place or
+apart. Landings are then resolved and bands aligned at block level, so arrays
+move through at most one shuffle and individual pixels are never shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,8 +24,42 @@ BLOCK_KEY = ["scene_id", "tile", "row0", "col0", "height", "width"]
 BAND_ROLES = {"B03": "green", "B04": "red", "B08": "nir", "SCL": "scl"}
 
 
+def on_shared_lines(blocks: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """``blocks`` cut wherever a block of the same tile begins or ends, so that no two overlap in part.
+
+    Where all blocks of a tile lie on one lattice nothing is cut. ``like`` names the blocks that set the lines (by
+    default ``blocks``): a part of a table must be cut like the whole to meet what was derived from it. Works with or
+    without ``pixel_values``. The lines are broadcast: one row per tile, with no more numbers than its raster has lines.
+    """
+    def edges(start, size):
+        return F.array_sort(F.array_union(F.collect_set(start), F.collect_set(F.col(start) + F.col(size))))
+
+    lines = (blocks if like is None else like).groupBy("tile").agg(
+        edges("row0", "height").alias("_rows"), edges("col0", "width").alias("_cols"))
+
+    def parts(found, start, size):
+        """Start and size of each part of a block along one axis."""
+        first, last = F.col(start), F.col(start) + F.col(size)
+        starts = F.filter(found, lambda x: (x >= first) & (x < last))
+        ends = F.filter(found, lambda x: (x > first) & (x <= last))
+        whole = F.array(F.struct(first.alias("start"), F.col(size).alias("size")))
+        return F.coalesce(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b - a).alias("size"))), whole)
+
+    cut = blocks.join(F.broadcast(lines), "tile", "left").withColumn("_r", F.explode(parts("_rows", "row0", "height")))
+    cut = cut.withColumn("_c", F.explode(parts("_cols", "col0", "width")))
+    placed = {"row0": F.col("_r.start"), "col0": F.col("_c.start"), "height": F.col("_r.size"), "width": F.col("_c.size")}
+    if "pixel_values" in blocks.columns:
+        whole = (F.col("_r.size") == F.col("height")) & (F.col("_c.size") == F.col("width"))
+        top, left = F.col("_r.start") - F.col("row0"), F.col("_c.start") - F.col("col0")
+        lines_of_part = F.transform(F.sequence(top, top + F.col("_r.size") - 1), lambda r: F.slice(
+            "pixel_values", r * F.col("width") + left + 1, F.col("_c.size")))
+        # in a step of its own, as the final select gives width a new meaning
+        cut = cut.withColumn("pixel_values", F.when(whole, F.col("pixel_values")).otherwise(F.flatten(lines_of_part)))
+    return cut.select(*[placed[c].alias(c) if c in placed else c for c in blocks.columns])
+
+
 def latest_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
-    """One row per (block, band): the pixel values of its latest landing.
+    """One row per (block, band): the pixel values of its latest landing. Blocks must be on shared lines.
 
     The latest landing is chosen partially inside each task before the
     shuffle, so a block landed many times (even a third of all rows) is
@@ -39,28 +72,26 @@ def latest_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFram
 
 
 def aligned_blocks(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
-    """Blocks holding every requested band, one array column per band role.
-
-    Each band's latest landing per block comes from its own grouping on the
-    block key, reduced partially inside each task first so that a block
-    landed many times never reaches one task whole; the bands then meet in
-    inner joins on the same key. All of these share one hash partitioning of
-    the block key, so the arrays cross a single shuffle, and the sorted
-    groupings feed the merge joins without another sort.
+    """Blocks holding every requested band, one array column per band role. Blocks must be on shared lines.
+
+    One scan and one grouping on the block key serve all bands. Each task first
+    keeps the latest landing of each band, so a block landed many times never
+    reaches one task whole.
     """
     bands = bands or NEEDED_BANDS
 
-    def band(b):
-        one = chunks.where(F.col("band") == b).groupBy(*BLOCK_KEY)
-        return one.agg(F.max_by(F.col("pixel_values"), F.col("landed_at")).alias(BAND_ROLES.get(b, b)))
+    def latest(band):
+        here = F.col("band") == band
+        return F.max_by(F.when(here, F.col("pixel_values")), F.when(here, F.col("landed_at"))).alias(BAND_ROLES.get(band, band))
 
-    return reduce(lambda a, b: a.join(b, BLOCK_KEY), [band(b) for b in bands])
+    blocks = chunks.where(F.col("band").isin(*bands)).groupBy(*BLOCK_KEY).agg(*[latest(b) for b in bands])
+    return blocks.dropna(subset=[BAND_ROLES.get(b, b) for b in bands])
 
 
 def latest_summaries(chunks: DataFrame, summary, bands: list[str] | None = None) -> DataFrame:
     """Per (block, band): ``summary`` (a column computed from the block's arrays) of its latest landing.
 
-    The summary is computed where the block is read, so only summaries cross
+    Blocks must be on shared lines. The summary is computed where the block is read, so only summaries cross
     the shuffle that picks each block's latest landing, never the arrays.
     Copies of one landing share ``landed_at`` and values, so any copy serves.
     """
@@ -84,7 +115,7 @@ def explode_pixels(blocks: DataFrame, value_cols: list[str], keep: list[str]) ->
 
 def band_pixels(chunks: DataFrame, bands: list[str] | None = None) -> DataFrame:
     """(scene_id, tile, band, px_row, px_col, value) of the latest landing of every block."""
-    blocks = latest_blocks(chunks, bands)
+    blocks = latest_blocks(on_shared_lines(chunks), bands)
     return explode_pixels(blocks, ["pixel_values"], ["scene_id", "tile", "band"]).withColumnRenamed(
         "pixel_values", "value")
 

@@ -95,7 +95,7 @@ def catch_up_measurements(spark: SparkSession, scenes_source: str, folder: str,
     def measure(batch: DataFrame, epoch: int) -> None:
         scenes = batch.dropDuplicates(["scene_id"]).persist()
         if scenes.limit(1).count():
-            rows = measure_scenes(chunks, zones, scenes, prefilter=True)
+            rows = measure_scenes(chunks, zones, scenes)
             if table.latest_version() is None:
                 table.replace(rows)
             else:
