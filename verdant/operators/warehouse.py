@@ -44,6 +44,12 @@ def dim_region(cells_table: DataFrame) -> DataFrame:
         in_tile.alias("in_tile"), (in_tile & (F.coalesce(water, F.lit(100.0)) < 90)).alias("is_land"))
 
 
+def stg_scenes(manifest: DataFrame) -> DataFrame:
+    """Staged scenes: the manifest with capture date and satellite, also of scenes never landed."""
+    return manifest.select("scene_id", F.col("datetime").alias("captured_at"), F.to_date("datetime").alias("observed_on"),
+                           "tile", "cloud_cover", "nodata_pct", F.substring("scene_id", 1, 3).alias("satellite"))
+
+
 def scene_coverage(silver: DataFrame) -> DataFrame:
     """Measured coverage and clear shares of each scene over all its silver rows (unrounded)."""
     return silver.groupBy("scene_id").agg(

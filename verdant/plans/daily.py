@@ -41,7 +41,7 @@ class WarehouseState:
         return f"{self.root}/tables/{name}"
 
 
-def _publish(df: DataFrame, root: str) -> DataFrame:
+def publish(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the next snapshot of a table and return it as read back."""
     spark = df.sparkSession
     folder = storage.new_snapshot(spark, root)
@@ -67,20 +67,20 @@ def build_warehouse(w: Warehouse, state: WarehouseState, silver: DataFrame | Non
     spark = w.spark
     silver = w.silver if silver is None else silver
     out = {}
-    out["stg_scenes"] = _publish(w.manifest, state.table("stg_scenes"))
-    out["stg_measurements"] = _publish(silver.withColumnRenamed("date", "observed_on"), state.table("stg_measurements"))
-    out["stg_cells"] = _publish(w.cells_table, state.table("stg_cells"))
-    out["stg_neighbours"] = _publish(w.edges, state.table("stg_neighbours"))
-    out["dim_date"] = _publish(w.dim_date, state.table("dim_date"))
-    out["dim_region"] = _publish(wh.dim_region(out["stg_cells"]), state.table("dim_region"))
-    out["dim_scene"] = _publish(wh.dim_scene(out["stg_scenes"], silver), state.table("dim_scene"))
+    out["stg_scenes"] = publish(wh.stg_scenes(w.manifest), state.table("stg_scenes"))
+    out["stg_measurements"] = publish(silver.withColumnRenamed("date", "observed_on"), state.table("stg_measurements"))
+    out["stg_cells"] = publish(w.cells_table, state.table("stg_cells"))
+    out["stg_neighbours"] = publish(w.edges, state.table("stg_neighbours"))
+    out["dim_date"] = publish(w.dim_date, state.table("dim_date"))
+    out["dim_region"] = publish(wh.dim_region(out["stg_cells"]), state.table("dim_region"))
+    out["dim_scene"] = publish(wh.dim_scene(w.manifest, silver), state.table("dim_scene"))
     fact = wh.fact_incremental(_current(spark, state.table("fact_measurement")), silver, full_refresh=full_refresh)
-    out["fact_measurement"] = _publish(fact, state.table("fact_measurement"))
+    out["fact_measurement"] = publish(fact, state.table("fact_measurement"))
     usable = wh.usable_observations(out["fact_measurement"], out["dim_date"], out["dim_region"])
-    out["cell_year_composite"] = _publish(wh.cell_year_composite(usable), state.table("cell_year_composite"))
+    out["cell_year_composite"] = publish(wh.cell_year_composite(usable), state.table("cell_year_composite"))
     yoy = chg.year_over_year(out["cell_year_composite"])
     context = chg.neighbour_context(yoy, out["stg_neighbours"])
-    out["vegetation_change"] = _publish(chg.vegetation_change(yoy, out["dim_region"], context, w.rules),
+    out["vegetation_change"] = publish(chg.vegetation_change(yoy, out["dim_region"], context, w.rules),
                                         state.table("vegetation_change"))
     return out
 
@@ -146,7 +146,7 @@ def daily_refresh(w: Warehouse, state: WarehouseState, log: RunLog, start: str,
             fact=tables["fact_measurement"], composite=tables["cell_year_composite"],
             change=tables["vegetation_change"], hex_cells=w.cells, scene_tiles=bronze.scene_tiles(w.chunks),
             runs=all_runs)
-        report = _publish(qc.quality_report(q), state.table("quality_report"))
+        report = publish(qc.quality_report(q), state.table("quality_report"))
         c.update(scenes=n, rows_out=report.where(F.col("status") != "pass").count())
     results.append(("quality", "ok", n))
     return spark.createDataFrame(results, "stage string, status string, scenes bigint")

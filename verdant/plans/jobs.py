@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import change as chg
-from verdant.operators import grid, manifest as mf, quality as qc, raster, upkeep, warehouse as wh
+from verdant.operators import grid, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
 from verdant.session import fresh_folder
@@ -436,6 +436,27 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def stg_scenes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged scenes table that the warehouse models read."""
+    from verdant.plans.daily import publish
+
+    return publish(wh.stg_scenes(Warehouse(spark, folder).manifest), fresh_folder(spark, "stg-scenes"))
+
+
+def summer_mosaic(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the cloud-free summer image of every tile and year."""
+    from verdant.plans.daily import publish
+
+    w = Warehouse(spark, folder)
+    return publish(mosaic.summer_mosaic(w.chunks, w.ready), fresh_folder(spark, "summer-mosaic"))
+
+
+def loss_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Hectares of each land cell that lost vegetation between the summers of 2025 and 2026."""
+    w = Warehouse(spark, folder).materialize("zones")
+    return mosaic.loss_area(summer_mosaic(spark, folder), w.zones, w.dim_region, grid.tile_transforms(w.chunks, w.headers))
+
+
 def band_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Object key of every landed (scene, band) file, with the scene and band read back from the key."""
     from verdant.functions import keys

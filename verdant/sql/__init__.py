@@ -16,7 +16,7 @@ HERE = Path(__file__).parent
 # Shared definitions, in dependency order: name -> file.
 DEFINITIONS = ["manifest", "ready", "scene_tiles", "tile_transform", "latest_blocks", "block_pixels", "zone",
                "silver", "fact", "cells_geo", "cells_table", "dim_region", "dim_date", "dim_scene", "usable",
-               "composite", "yoy", "edges", "context", "change", "unmasked_fact", "file_actions", "live_files"]
+               "composite", "yoy", "edges", "context", "change", "unmasked_fact", "mosaic", "file_actions", "live_files"]
 
 
 def definition(name: str) -> str:
