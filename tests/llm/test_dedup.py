@@ -84,9 +84,9 @@ def test_signatures_estimate_similarity():
 
 def test_merged_order_sorts_suffixes():
     data = np.frombuffer((prose(3, 50) * 4).encode(), np.uint8)
-    around = np.concatenate([data, data[:LENGTH]]).tobytes()
-    starts = [around[i:i + LENGTH] for i in merged_order(data)]
-    assert starts == sorted(starts)
+    order = merged_order(data, np.arange(len(data) - LENGTH + 1))
+    strings = [(data[i:i + LENGTH].tobytes(), i) for i in order]
+    assert strings == sorted(strings) and len(set(strings)) == len(data) - LENGTH + 1
 
 
 def passages_by_hand(rows):

@@ -9,7 +9,7 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier
 3. The stretches of a bin are the shards. Their suffixes are merged by refining one interleaving of all of them: each step
    follows every suffix to the one that starts ``STEP`` bytes before it, in the order found so far, and deals these
    stably by the bytes gained. After h steps they are in order of their first h * STEP bytes; no suffix is compared with another.
-   Neighbours with a common prefix of ``LENGTH`` form the repeated intervals. All members but the earliest repeat.
+   Only suffixes that lead to a whole string of their stretch are followed. Neighbours with a common prefix of ``LENGTH`` form the repeated intervals. All members but the earliest repeat.
 """
 
 from __future__ import annotations
@@ -66,34 +66,27 @@ def named_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return grams[place[first]].view(np.int64), first.astype(np.int32), np.append(first[1:] - 1, len(place) - 1).astype(np.int32)
 
 
-def merged_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``LENGTH`` bytes, merged by interleave refinement.
+def merged_order(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``starts`` in the order of the ``LENGTH`` bytes from each on, merged by interleave refinement.
 
-    Suffixes run on into the next shard; who asks for shorter ones must leave those out.
+    The interleaving begins with the suffixes ``LENGTH`` bytes after the starts, and ends with the starts themselves. Suffixes
+    that no start leads to are left out. Equal strings stay in the order given.
     """
-    n = len(text)
-    gained = (text.astype(np.uint16) << 8) | np.roll(text, -1)
-    order = np.arange(n, dtype=np.int32)
-    for _ in range(LENGTH // STEP):
-        before = order - STEP
-        before[before < 0] += n
-        order = before[np.argsort(gained[before], kind="stable")]
-    return order
+    gained = (text[:-1].astype(np.uint16) << 8) | text[1:]
+    for ahead in range(LENGTH - STEP, -1, -STEP):
+        starts = starts[np.argsort(gained[ahead:][starts], kind="stable")]
+    return starts
 
 
 def repeats(stretches: list[bytes]) -> list[np.ndarray]:
     """For each stretch, which of its strings occur earlier: in an earlier stretch, or further left in it."""
     text, sizes = np.frombuffer(b"".join(stretches), np.uint8), np.array(list(map(len, stretches)))
     ends = np.cumsum(sizes)
-    order = merged_order(text)
-    room = np.repeat(ends, sizes) - np.arange(len(text))
-    order = order[room[order] >= LENGTH]
+    order = merged_order(text, np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(text)) >= LENGTH))
     hashes = _rolling(text, LENGTH)[order]
-    interval = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
-    earliest = np.full(interval[-1] + 1, len(text))
-    np.minimum.at(earliest, interval, order)
     repeated = np.zeros(len(text), bool)
-    repeated[order] = order > earliest[interval]
+    # equal strings are neighbours, the earliest first
+    repeated[order[1:][hashes[1:] == hashes[:-1]]] = True
     return [repeated[end - size:end - LENGTH + 1] for end, size in zip(ends, sizes)]
 
 
