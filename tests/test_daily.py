@@ -32,6 +32,9 @@ def test_refresh_then_replay_changes_nothing(spark, data_dir, work):
     lines = log.read()
     assert lines.where(F.col("stage") == "silver_merge").count() == 2
     assert lines.where(F.col("status") == "error").count() == 0
+    # the first run lands the day's bands, the replay finds them
+    first_run, replay = lines.where(F.col("stage") == "ingest").orderBy("ts").collect()
+    assert first_run.bands_written > 0 and (replay.bands_written, replay.bands_skipped) == (0, first_run.bands_written)
 
 
 def test_replay_of_a_short_window_measures_each_interval_once(spark, data_dir, work):

@@ -63,11 +63,13 @@ def finish_silver(counts: DataFrame, dates: DataFrame) -> DataFrame:
         F.date_format("date", "yyyy-MM").alias("year_month"))
 
 
-def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
+def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES,
+                   like: DataFrame | None = None) -> DataFrame:
     """Silver rows for ``scenes`` (rows with scene_id and datetime, typically ready manifest scenes).
 
-    Blocks of other scenes are dropped before any array moves. ``zones`` must come from the same ``chunks``.
+    Blocks of other scenes are dropped before any array moves. ``like`` names the blocks that
+    ``zones`` was built on, if these are not ``chunks``.
     """
     dates = scene_dates(scenes)
     wanted = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
-    return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks), zones, clear_classes), dates)
+    return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks if like is None else like), zones, clear_classes), dates)

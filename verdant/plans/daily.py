@@ -2,8 +2,9 @@
 
 A daily interval runs the stages gate, ingest, silver_compute, silver_merge,
 warehouse and quality, each appending one run-log line (also on failure).
-The gate skips every later stage when the interval holds no scene. Silver
-is merged by key and the fact is refreshed with its lookback, so replaying
+The gate skips every later stage when the interval holds no scene. Ingest
+lands the interval's missing bands in the deployment's own bronze store, from
+the published blocks, and measurement reads that store. Silver is merged by key and the fact is refreshed with its lookback, so replaying
 an interval changes no table.
 """
 
@@ -37,6 +38,10 @@ class WarehouseState:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
@@ -110,15 +115,19 @@ def daily_refresh(w: Warehouse, state: WarehouseState, log: RunLog, start: str,
         return spark.createDataFrame(results, "stage string, status string, scenes bigint")
 
     with log.timed("ingest") as c:
-        plan = bronze.ingest_plan(scenes, w.chunks, start, end).persist()
+        wanted = bronze.ingest_plan(scenes, bronze.landed_blocks(state.bronze, w.chunks), start, end)
+        plan = bronze.mark_unpublished(wanted, w.chunks).persist()
         summary = bronze.ingest_summary(plan).first()
+        bronze.land_bands(plan, w.chunks, state.bronze)
+        plan.unpersist()
         c.update(scenes=n, bands_written=summary["bands_written"], bands_skipped=summary["bands_skipped"])
     results.append(("ingest", "ok", n))
 
     staging = f"{state.root}/staging/{uuid.uuid4().hex}"
     with log.timed("silver_compute") as c:
-        ready = bronze.ready_scenes(scenes, w.chunks)
-        measure_scenes(w.chunks, w.zones, ready).write.parquet(staging)
+        landed = bronze.landed_blocks(state.bronze, w.chunks)
+        ready = bronze.ready_scenes(scenes, landed)
+        measure_scenes(landed, w.zones, ready, like=w.chunks).write.parquet(staging)
         rows = spark.read.parquet(staging)
         c.update(scenes=n, rows_out=rows.count())
     results.append(("silver_compute", "ok", n))

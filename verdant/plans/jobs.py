@@ -12,20 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import change as chg
-from verdant.operators import grid, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh
+from verdant.operators import alerts, grid, lineage, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
-from verdant.session import fresh_folder
+from verdant.session import checkpoint_root, fresh_folder
 from verdant.sources import bronze, catalog, run_log
 from verdant.sources.tables import Tables
 
 
+def _log(spark: SparkSession) -> run_log.RunLog:
+    """The run log that all jobs of one work folder append to."""
+    return run_log.RunLog(spark, f"{checkpoint_root(spark).rstrip('/')}/run-log")
+
+
 # Catalog ---------------------------------------------------------------------
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the manifest (sorted, replacing the previous one) and return it as written."""
     root = fresh_folder(spark, "manifest")
-    catalog.publish_manifest(Tables(spark, folder).scene_items, root)
-    return catalog.read_manifest(spark, root)
+    with _log(spark).timed("catalog") as counters:
+        catalog.publish_manifest(Tables(spark, folder).scene_items, root)
+        manifest = catalog.read_manifest(spark, root)
+        counters["scenes"] = manifest.count()
+    return manifest
 
 
 def catalog_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +169,7 @@ def scene_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Measure all ready scenes, stage the rows as Parquet and log rows_out; return the staged rows."""
     w = Warehouse(spark, folder)
     stage = fresh_folder(spark, "silver-staging")
-    log = run_log.RunLog(spark, fresh_folder(spark, "run-log"))
-    with log.timed("silver_compute") as counters:
+    with _log(spark).timed("silver_compute") as counters:
         w.silver.write.parquet(stage)
         counters["rows_out"] = spark.read.parquet(stage).count()
     return spark.read.parquet(stage)
@@ -367,7 +374,8 @@ def silver_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the silver table with measurements of all ready scenes; return it as read back."""
     w = _built(spark, folder)
     table = SilverTable(spark, fresh_folder(spark, "silver"))
-    table.replace(w.silver)
+    with _log(spark).timed("silver_rebuild"):
+        table.replace(w.silver)
     return table.read()
 
 
@@ -375,8 +383,10 @@ def compact_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, then rewrite every month clustered by cell; return the table as read back."""
     w = _built(spark, folder)
     table = SilverTable(spark, fresh_folder(spark, "silver"))
-    table.replace(w.silver)
-    table.compact(100000)
+    with _log(spark).timed("silver_rebuild"):
+        table.replace(w.silver)
+    with _log(spark).timed("compact"):
+        table.compact(100000)
     return table.read()
 
 
@@ -393,13 +403,16 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish every warehouse table in dependency order; rows per table."""
     from verdant.plans.daily import build_summary, build_warehouse
 
-    w, state, _ = _deployment(spark, folder)
+    w, state, log = _deployment(spark, folder)
     w.materialize("silver")
-    return build_summary(build_warehouse(w, state))
+    with log.timed("warehouse") as counters:
+        tables = build_warehouse(w, state)
+        counters["tables"] = len(tables)
+    return build_summary(tables)
 
 
-def daily_refresh(spark: SparkSession, folder: str, start: str = "2026-07-14T12:00:00Z",
-                  end: str = "2026-07-15T12:00:00Z") -> DataFrame:
+def daily_refresh(spark: SparkSession, folder: str, start: str = "2026-07-14T00:00:00Z",
+                  end: str = "2026-07-15T00:00:00Z") -> DataFrame:
     """One scheduled interval end to end from empty tables; one row per stage run."""
     from verdant.plans.daily import daily_refresh as refresh
 
@@ -412,7 +425,7 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     from verdant.plans.daily import daily_refresh as refresh
 
     w, state, log = _deployment(spark, folder)
-    refresh(w, state, log, "2026-07-14T12:00:00Z", "2026-07-15T12:00:00Z")
+    refresh(w, state, log, "2026-07-14T00:00:00Z", "2026-07-15T00:00:00Z")
     existing = Tables(spark, folder).stage_runs
     return existing.unionByName(log.read(), allowMissingColumns=True)
 
@@ -428,9 +441,11 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "bronze")
     out = []
     for run in (1, 2):
-        landed = spark.read.parquet(root) if run == 2 else t.band_chunks.limit(0)
+        landed = bronze.landed_blocks(root, t.band_chunks)
         plan = bronze.mark_unpublished(bronze.ingest_plan(manifest, landed, start=None, end=None), t.band_chunks).persist()
-        bronze.land_bands(plan, t.band_chunks, root)
+        with _log(spark).timed("ingest") as counters:
+            counters.update(bronze.ingest_summary(plan).first().asDict())
+            bronze.land_bands(plan, t.band_chunks, root)
         missing = plan.agg(F.count_if(F.col("action") == "missing").alias("bands_missing"))
         out.append(bronze.ingest_summary(plan).select(F.lit(run).alias("run"), "*").join(F.broadcast(missing)))
     return out[0].unionByName(out[1])
@@ -457,6 +472,17 @@ def loss_area(spark: SparkSession, folder: str) -> DataFrame:
     return mosaic.loss_area(summer_mosaic(spark, folder), w.zones, w.dim_region, grid.tile_transforms(w.chunks, w.headers))
 
 
+def loss_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells whose clear readings stay well below last year's level for the season, with the dates of the loss."""
+    return alerts.loss_alerts(_built(spark, folder).usable)
+
+
+def scene_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every catalog scene got towards the yearly composite, and what stopped it."""
+    w = Warehouse(spark, folder).materialize("zones", "silver")
+    return lineage.scene_lineage(w.items, w.chunks, w.fact, w.usable)
+
+
 def band_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Object key of every landed (scene, band) file, with the scene and band read back from the key."""
     from verdant.functions import keys

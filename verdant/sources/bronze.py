@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdant.sources import storage
 from verdant.sources.catalog import NEEDED_BANDS
 
 BLOCK_KEY = ["scene_id", "tile", "row0", "col0", "height", "width"]
@@ -205,8 +206,10 @@ def land_bands(plan: DataFrame, source_blocks: DataFrame, bronze_root: str,
 
     ``source_blocks`` holds the scenes' blocks as published; bands listed in
     ``ten_metre_bands`` are halved to 20 m first (the class band never is).
-    Rows are appended partitioned by scene and band, so bands already landed
-    are never touched and a rerun of the same plan finds nothing to write.
+    Rows are appended, so bands already landed are never touched and a rerun
+    of the same plan finds nothing to write. Folders go by tile and month of
+    landing, and each task writes neighbouring scenes, so the number of files
+    grows with the data and not with scenes times tasks.
     Returns the plan rows it landed.
     """
     todo = plan.where(F.col("action") == "write").select("scene_id", "band")
@@ -214,5 +217,15 @@ def land_bands(plan: DataFrame, source_blocks: DataFrame, bronze_root: str,
     if ten_metre_bands:
         fine = blocks.where(F.col("band").isin(*ten_metre_bands))
         blocks = halve_blocks(fine).unionByName(blocks.where(~F.col("band").isin(*ten_metre_bands)))
-    blocks.write.mode("append").partitionBy("scene_id", "band").parquet(bronze_root)
+    blocks = blocks.withColumn("landed_month", F.date_format("landed_at", "yyyy-MM"))
+    blocks.repartitionByRange("tile", "landed_month", "scene_id", "band").write.mode("append").partitionBy(
+        "tile", "landed_month").parquet(bronze_root)
     return todo
+
+
+def landed_blocks(bronze_root: str, like: DataFrame) -> DataFrame:
+    """All blocks of a bronze store, with the columns of ``like``; none if nothing was landed yet."""
+    spark = like.sparkSession
+    if not storage.list_children(spark, bronze_root):
+        return like.limit(0)
+    return spark.read.schema(like.schema).parquet(bronze_root).select(*like.columns)
