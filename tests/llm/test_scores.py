@@ -31,6 +31,11 @@ def test_languages_of_odd_rows(odd, none):
     assert {r[0] for r in odd.select(identify_language(model, F.col("text"))["lang_pred"]).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_language_is_known(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in odd.collect()} - {r.doc_id for r in drop_unidentified(unlabelled).collect()} == {3, 4, 5, 9}
+
+
 def test_held_out_toxicity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.llm.linear_svm import fit_linear_svm
 from verdant.llm.texts import full_text, read_documents, unused_name
@@ -49,6 +50,10 @@ def letter_features(text: str) -> np.ndarray:
     return counts / max(float(np.sqrt(counts @ counts)), 1e-9)
 
 
+def letters_in(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class LanguageModel:
     families: dict[str, list[str]]
@@ -56,7 +61,7 @@ class LanguageModel:
     pair_weights: dict[tuple[str, str], np.ndarray]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.families or not any(map(str.isalpha, text)):
+        if not self.families or not letters_in(text):
             return UNDETERMINED, 0.0
         x = np.append(letter_features(text), np.float32(1))
         margins = 3 * (self.family_weights @ x)
@@ -114,14 +119,18 @@ def held_out(share: int, rest: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % share == rest
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        yield pd.Series([letters_in(t) for t in texts], dtype=bool)
+
+
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text has no language (null, empty or without letters); columns unchanged.
 
-    The model is fitted on the rows' own ``lang``. Rows without one are judged like all others.
+    This depends on the text alone, so a table without any ``lang`` keeps its texts.
     """
-    name = unused_name(docs, "_language")
-    found = docs.withColumn(name, identify_language(fit_language_model(docs), full_text()))
-    return found.where(F.col(name)["lang_pred"] != UNDETERMINED).drop(name)
+    return docs.where(has_letters(full_text()))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
