@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from verdant.llm import repeated_passages
 from verdant.llm.exact_dedup import drop_copies, group_copies
 from verdant.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicate_groups, shingle_set, signature, split_words
 from verdant.llm.repeated_passages import LENGTH, merged_order, remove_repeated_passages
@@ -113,6 +114,23 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (texts[r.doc_id] if r.kept is None else bytes(r.kept), r.n_removed, r.n_spans) for r in found} == passages_by_hand(rows)
 
 
+def test_common_passages_never_meet_in_one_task(spark, monkeypatch):
+    merge, passage = repeated_passages._merge_bin, prose(77, 40)
+
+    def merge_few(rows):
+        assert len(rows) < 1500
+        return merge(rows)
+
+    monkeypatch.setattr(repeated_passages, "_merge_bin", merge_few)
+    monkeypatch.setattr(repeated_passages, "BIN", 10_000)
+    monkeypatch.setattr(repeated_passages, "COMMON", 50)
+    # made-up texts: one passage in ever different surroundings, and a separator line
+    rows = [(i, f"{prose(3000 + i, 12)} {passage} {prose(9000 + i, 12)}" + ("-" * 200 if i % 10 == 0 else "")) for i in range(600)]
+    found = remove_repeated_passages(table(spark, [(i, t, "en", "a") for i, t in rows])).collect()
+    texts = {i: t.encode() for i, t in rows}
+    assert {r.doc_id: (texts[r.doc_id] if r.kept is None else bytes(r.kept), r.n_removed, r.n_spans) for r in found} == passages_by_hand(rows)
+
+
 def test_repeated_passages_on_odd_rows(odd, none):
     found = remove_repeated_passages(odd).collect()
     assert len(found) == odd.count()

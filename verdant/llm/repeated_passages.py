@@ -5,7 +5,8 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier
 1. Every such string is named by one run of ``GRAM`` bytes in it, that with the smallest hash. Equal strings have equal
    names, and neighbouring strings mostly share one, so a text gives about one name per 35 bytes.
 2. Only stretches whose name occurs at two places can repeat. They are cut out and dealt into bins by name, so that all
-   copies of a string meet in one bin.
+   copies of a string meet in one bin. The stretches of a name with more than ``COMMON`` places are dealt over several bins,
+   and the strings that are first in their bin are then compared between bins by a digest. So no task holds all places of a passage.
 3. The stretches of a bin are the shards. Their suffixes are merged by refining one interleaving of all of them: each step
    follows every suffix to the one that starts ``STEP`` bytes before it, in the order found so far, and deals these
    stably by the bytes gained. After h steps they are in order of their first h * STEP bytes; no suffix is compared with another.
@@ -15,6 +16,7 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from verdant.llm.texts import compressed, decompress, full_text, read_documents,
 LENGTH, GRAM, STEP = 100, 32, 2
 #: Bytes of text for each bin. The stretches of a bin are fewer, and fit a processor's cache.
 BIN = 500_000
+#: Places of one name that a bin takes.
+COMMON = 2000
 #: Stands for a missing id, which comes after all others.
 NO_ID = 2 ** 63 - 1
 
@@ -108,23 +112,37 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for doc_id, tag, packed, shared in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["shared"]):
             data = decompress(packed)
-            out += [(doc_id, tag, s["name"], s["first"], data[s["first"]:s["last"] + LENGTH]) for s in shared]
-        yield pd.DataFrame(out, columns=["doc_id", "tag", "name", "first", "bytes"])
+            out += [(doc_id, tag, s["name"], s["parts"], s["first"], data[s["first"]:s["last"] + LENGTH]) for s in shared]
+        yield pd.DataFrame(out, columns=["doc_id", "tag", "name", "parts", "first", "bytes"])
 
 
 def _merge_bin(rows: pd.DataFrame) -> pd.DataFrame:
+    """Ranges that repeat within the bin; and with a digest, each other string whose name is in several bins."""
     rows = rows.sort_values(["doc_id", "tag", "first"], kind="stable")
     seen: dict[bytes, int] = {}
     copies = np.array([seen.setdefault(b, i) != i for i, b in enumerate(rows["bytes"])])
     again = rows[copies]
-    out = [pd.DataFrame({"doc_id": again["doc_id"], "tag": again["tag"], "start": again["first"], "end": again["first"] + again["bytes"].str.len()})]
+    out = [pd.DataFrame({"doc_id": again["doc_id"], "tag": again["tag"], "start": again["first"], "end": again["first"] + again["bytes"].str.len(), "digest": None})]
     rest = rows[~copies]
     # a long string of one letter repeats in its own stretch, so lone stretches are merged too if they are long
-    rest = rest[rest["name"].duplicated(keep=False) | (rest["bytes"].str.len() >= LENGTH + GRAM)]
+    rest = rest[rest["name"].duplicated(keep=False) | (rest["bytes"].str.len() >= LENGTH + GRAM) | (rest["parts"] > 1)]
     if len(rest):
-        found = [(d, t, f + s, f + e - 1 + LENGTH) for d, t, f, marks in zip(rest["doc_id"], rest["tag"], rest["first"], repeats(rest["bytes"].tolist())) if marks.any() for s, e in zip(*_ranges(marks))]
-        out.append(pd.DataFrame(found, columns=["doc_id", "tag", "start", "end"]))
-    return pd.concat(out).astype("int64")
+        found = []
+        for d, t, f, parts, data, marks in zip(rest["doc_id"], rest["tag"], rest["first"], rest["parts"], rest["bytes"], repeats(rest["bytes"].tolist())):
+            if marks.any():
+                found += [(d, t, f + s, f + e - 1 + LENGTH, None) for s, e in zip(*_ranges(marks))]
+            if parts > 1:
+                found += [(d, t, f + s, f + s + LENGTH, md5(data[s:s + LENGTH]).digest()) for s in np.flatnonzero(~marks).tolist()]
+        out.append(pd.DataFrame(found, columns=["doc_id", "tag", "start", "end", "digest"]))
+    return pd.concat([o for o in out if len(o)] or out[:1]).astype(dict.fromkeys(["doc_id", "tag", "start", "end"], "int64"))
+
+
+def _repeats_between_bins(strings: DataFrame) -> DataFrame:
+    """Places of the strings that also start earlier in another bin."""
+    place = F.struct("doc_id", "tag", "start", "end")
+    # staged, so that the join can send few digests to every task, or split the places of a frequent one
+    earliest = stored(strings.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest")
+    return strings.join(earliest, "digest").where(place != F.col("earliest")).select("doc_id", "tag", "start", "end")
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,15 +176,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     owners = keys.groupBy("text_key").agg(F.min(F.struct("doc_id", "tag")).alias("owner"))
 
     stretches = named.mapInPandas(_name, "doc_id long, tag long, name long, first int, last int")
-    frequent = stretches.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    shared = stretches.join(frequent, "name").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("name", "first", "last")).alias("shared"))
+    frequent = stored(stretches.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name", F.ceil(F.col("n") / COMMON).cast("int").alias("parts")), "names")
+    shared = stretches.join(frequent, "name").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("name", "parts", "first", "last")).alias("shared"))
     shared = shared.join(owners.select("owner.*").distinct(), ["doc_id", "tag"], "left_semi")
     suspects = stored(named.select("doc_id", "tag", compressed("text").alias("packed")).join(shared, ["doc_id", "tag"]).dropDuplicates(["doc_id", "tag"]), "suspects")
 
     total = keys.agg(F.sum("n_bytes")).first()[0] or 0
-    bins = F.pmod(F.xxhash64("name"), F.lit(int(total // BIN) + 1))
-    cut = suspects.mapInPandas(_cut, "doc_id long, tag long, name long, first int, bytes binary")
-    ranges = cut.groupBy(bins.alias("bin")).applyInPandas(_merge_bin, "doc_id long, tag long, start long, end long")
+    part = F.pmod(F.xxhash64("doc_id", "tag", "first"), F.col("parts"))
+    bins = F.pmod(F.xxhash64("name", part), F.lit(int(total // BIN) + 1))
+    cut = suspects.mapInPandas(_cut, "doc_id long, tag long, name long, parts int, first int, bytes binary")
+    merged = stored(cut.groupBy(bins.alias("bin")).applyInPandas(_merge_bin, "doc_id long, tag long, start long, end long, digest binary"), "merged")
+    ranges = merged.where("digest is null").drop("digest").union(_repeats_between_bins(merged.where("digest is not null")))
     ranges = ranges.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     changed = suspects.drop("shared").join(ranges, ["doc_id", "tag"]).mapInPandas(_remove, "doc_id long, tag long, n_removed long, n_spans long, kept binary")
 
