@@ -1,4 +1,4 @@
-"""Removal of repeated passages by merging Burrows-Wheeler orders of text shards.
+"""Removal of repeated passages by fingerprints and a radix sort of fixed-length strings.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier in the corpus.
 
@@ -7,10 +7,8 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier
 2. Only stretches whose name occurs at two places can repeat. They are cut out and dealt into bins by name, so that all
    copies of a string meet in one bin. The stretches of a name with more than ``COMMON`` places are dealt over several bins,
    and the strings that are first in their bin are then compared between bins by a digest. So no task holds all places of a passage.
-3. The stretches of a bin are the shards. Their suffixes are merged by refining one interleaving of all of them: each step
-   follows every suffix to the one that starts ``STEP`` bytes before it, in the order found so far, and deals these
-   stably by the bytes gained. After h steps they are in order of their first h * STEP bytes; no suffix is compared with another.
-   Only suffixes that lead to a whole string of their stretch are followed. Neighbours with a common prefix of ``LENGTH`` form the repeated intervals. All members but the earliest repeat.
+3. The strings of a bin are put in order by a stable radix sort, ``STEP`` bytes at a time from the last to the first. Equal
+   strings are then neighbours, the earliest first. All but the earliest repeat.
 """
 
 from __future__ import annotations
@@ -71,11 +69,7 @@ def named_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def merged_order(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``starts`` in the order of the ``LENGTH`` bytes from each on, merged by interleave refinement.
-
-    The interleaving begins with the suffixes ``LENGTH`` bytes after the starts, and ends with the starts themselves. Suffixes
-    that no start leads to are left out. Equal strings stay in the order given.
-    """
+    """``starts`` in the order of the ``LENGTH`` bytes from each on, by radix sort. Equal strings stay in the order given."""
     gained = (text[:-1].astype(np.uint16) << 8) | text[1:]
     for ahead in range(LENGTH - STEP, -1, -STEP):
         starts = starts[np.argsort(gained[ahead:][starts], kind="stable")]
