@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.llm.language_id import document_languages, drop_unidentified, fit_language_model, identify_language
+from verdant.llm import language_id
+from verdant.llm.language_id import document_languages, drop_unidentified, fit_language_model, identify_language, letter_features
 from verdant.llm.personal_data import estimate_reliability, find_personal_data, luhn
 from verdant.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -31,6 +32,17 @@ def test_languages_of_odd_rows(odd, none):
     assert {r[0] for r in odd.select(identify_language(model, F.col("text"))["lang_pred"]).collect()} == {"und"}
 
 
+def test_copies_count_once_in_the_language_sample(spark):
+    # made-up texts: one language is mostly copies of one text, so a share of its rows would hold none or all of them
+    rows = [(prose(0, 30), "en")] * 3000 + [(prose(i, 30), "en") for i in range(1, 4)] + [("ß" + prose(100 + i, 30), "de") for i in range(4)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_id, "letter_features", lambda text: seen.append(text) or letter_features(text))
+        fit_language_model(texts, sample=20)
+    assert sorted(seen) == sorted({t for t, _ in rows})
+
+
 def test_texts_stay_when_no_language_is_known(odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in odd.collect()} - {r.doc_id for r in drop_unidentified(unlabelled).collect()} == {3, 4, 5, 9}

@@ -80,14 +80,14 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit on (text, lang) rows; rows without a text or a language are passed over.
 
-    About ``sample`` rows are used, the same number of each language where there are enough; they are
-    picked by a hash of the text.
+    About ``sample`` different texts are used, the same number of each language where there are enough; they are
+    picked by a hash of the text. Copies count once.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") > 0)).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     each = sample / max(len(sizes), 1)
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))]) if sizes else None
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).collect() if sizes else []
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct().collect() if sizes else []
     picked.sort(key=lambda r: (r["lang"], r["text"]))
     x = np.array([letter_features(r["text"]) for r in picked], np.float32).reshape(-1, BUCKETS)
     langs = np.array([r["lang"] for r in picked], object)
