@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from verdant.llm.chunked_bpe import encode_documents, pack, unpack
 from verdant.llm.mixing import mix_sources, poisson_distribution, repetition_rates
 from verdant.llm.token_counts import length_profile, token_lengths
-from verdant.llm.top_products import search, top_products, whole_vectors
+from verdant.llm.top_products import longest_vectors, search, top_products, whole_vectors
 
 from tests.llm.conftest import prose, table
 
@@ -78,6 +78,15 @@ def best(ids, vectors, k):
     return out
 
 
+def test_longest_vectors_are_ranked_in_parts(spark):
+    vectors = spark.range(5000).selectExpr("id as vec_id", "int(id % 2) as size", "double(id * 7919 % 1000) as length")
+    found = longest_vectors(vectors, 20, 40)
+    rows = sorted((r.size, -r.length, r.vec_id) for r in vectors.collect())
+    assert sorted((r.size, -r.length, r.vec_id) for r in found.collect()) == [r for n in (0, 1) for r in [x for x in rows if x[0] == n][:20]]
+    # 40 parts, then 3, then 1
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("row_number()") >= 3
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(900, 6)) * rng.lognormal(4, 2, size=(900, 1))).astype(int)

@@ -20,6 +20,8 @@ from verdant.llm.texts import stored
 
 #: Vectors and queries that one task compares, and vectors in a bucket of like length.
 VECTORS, QUERIES, BUCKET = 32_768, 2048, 256
+#: Parts whose longest vectors are ranked together.
+MERGED = 16
 #: From this local threshold on, one coordinate prunes better than length.
 STEEP = 0.9
 #: Room for rounding in bounds; products themselves are exact.
@@ -88,6 +90,20 @@ def whole_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.select("vec_id", whole.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def longest_vectors(vectors: DataFrame, most: int, parts: int) -> DataFrame:
+    """The ``most`` longest vectors of each size.
+
+    They are ranked within ``parts`` hashed parts first, and what is left in ever fewer parts, so no task sees all vectors.
+    """
+    while True:
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+        place = F.row_number().over(Window.partitionBy("size", part).orderBy(F.desc("length"), "vec_id"))
+        vectors = vectors.withColumn("place", place).where(F.col("place") <= most).drop("place")
+        if parts == 1:
+            return vectors
+        parts = -(-parts // MERGED)
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The k vectors with the largest inner product for each query, among all others.
 
@@ -101,9 +117,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     vector_blocks, query_blocks = (max(1, -(-table.count() // most)) for table, most in ((vectors, VECTORS), (queries, QUERIES)))
 
     # at most one bucket's worth of vectors for each size, so they can be sent to every task
-    longest = Window.partitionBy("size").orderBy(F.desc("length"), "vec_id")
     first: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for size, rows in vectors.withColumn("place", F.row_number().over(longest)).where(F.col("place") <= 4 * BUCKET).select("size", "vec_id", "vector").toPandas().groupby("size"):
+    for size, rows in longest_vectors(vectors, 4 * BUCKET, vector_blocks).select("size", "vec_id", "vector").toPandas().groupby("size"):
         first[int(size)] = _matrix(rows["vector"]), rows["vec_id"].to_numpy()
 
     lowest = np.iinfo(np.int64).min
