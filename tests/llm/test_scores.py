@@ -48,6 +48,14 @@ def test_texts_stay_when_no_language_is_known(odd):
     assert {r.doc_id for r in odd.collect()} - {r.doc_id for r in drop_unidentified(unlabelled).collect()} == {3, 4, 5, 9}
 
 
+def test_missing_languages_are_filled_in(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text", F.col("lang").alias("truth"))
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("truth")))
+    kept = drop_unidentified(some)
+    assert kept.where("lang is null").count() == 0 and kept.where("doc_id % 4 != 0 and lang != truth").count() == 0
+    assert kept.where("doc_id % 4 = 0").agg(F.avg((F.col("lang") == F.col("truth")).cast("int"))).first()[0] > 0.97
+
+
 def test_held_out_toxicity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

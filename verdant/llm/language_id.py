@@ -126,11 +126,14 @@ def has_letters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language (null, empty or without letters); columns unchanged.
+    """``docs`` without the rows whose text has no language (null, empty or without letters).
 
-    This depends on the text alone, so a table without any ``lang`` keeps its texts.
+    This depends on the text alone, so a table without any ``lang`` keeps its texts. A missing ``lang`` is filled with the
+    language found by a model of the other rows, if there are any; all other values stay.
     """
-    return docs.where(has_letters(full_text()))
+    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
+    found = identify_language(fit_language_model(docs), unlabelled)["lang_pred"]
+    return docs.where(has_letters(full_text())).withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(UNDETERMINED))))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
