@@ -28,7 +28,7 @@ MIN_WORDS, MIN_PERIODS = 24, 3
 #: Length of the smallest blocks: runs of MIN_WORDS words with shorter periods always hold a whole one and its next copy.
 SMALLEST_BLOCK = 8
 #: Texts are searched together until they have this many words, which bounds memory.
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 17
 
 
 class SuffixRanks:

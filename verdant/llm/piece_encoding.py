@@ -15,6 +15,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
@@ -28,7 +29,8 @@ from verdant.llm.texts import full_text, read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Encodings of words up to this length are remembered, for this many words and pairs of pieces in each task.
+NEVER = float("inf")
+#: Encodings of words up to this length are remembered, for this many words and half as many pairs of pieces in each task.
 SHORT, REMEMBERED = 32, 1 << 18
 
 
@@ -57,61 +59,60 @@ class PieceEncoder:
             raise ValueError("the model must have a piece for every byte and no unused pieces")
         special = {*self.bytes, *(i for i in range(size) if model.is_control(i) or model.is_unknown(i))}
         self.ids = {model.id_to_piece(i): i for i in range(size) if i not in special}
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        self.ranks = {piece: -model.get_score(i) for piece, i in self.ids.items()}
+        self.shorter = {piece: next(piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids)
+                        for piece in self.ids if len(piece) > 1}  # the next shorter piece each begins with; single characters always count
         self.matches = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.matches.add_word(piece, len(piece))
+        for piece in self.shorter:
+            self.matches.add_word(piece, len(piece) - 1)
         self.matches.make_automaton()
         self.words = word_pattern(self.ids)
         self.encode_short = lru_cache(REMEMBERED)(self.encode_word)
-        self.fits = lru_cache(REMEMBERED)(self.fits)
-        self.shorter = lru_cache(None)(self.shorter)  # one entry per piece
+        self.fits = lru_cache(REMEMBERED // 2)(self.fits)
 
     def merge(self, text: str) -> list[str]:
         """``text`` by its merges: the best-scored neighbours first, the leftmost of equals."""
         parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            k = min(pairs)[1]
+        rank = self.ranks.get
+        ranks = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < NEVER:
+            k = ranks.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank(parts[k - 1] + parts[k], NEVER)
+            if k < len(ranks):
+                ranks[k] = rank(parts[k] + parts[k + 1], NEVER)
+        return parts
 
     def fits(self, last: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``last`` (empty at the start of a word)."""
         return self.merge(last + piece) == ([last, piece] if last else [piece])
 
-    def shorter(self, piece: str) -> str | None:
-        """The next shorter piece that ``piece`` begins with; a single character always counts as one."""
-        return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids), None)
-
     def encode_word(self, word: str) -> list[int]:
         size = len(word)
-        longest = array("H", bytes(2 * size + 2))
-        for end, length in self.matches.iter(word):
-            longest[end - length + 1] = length  # longer matches end later
+        ends = array("I", range(1, size + 2))  # of the longest piece from each place, which is at least one character
+        for last, more in self.matches.iter(word):
+            ends[last - more] = last + 1  # longer pieces end later
         failed = bytearray(size // 8 + 1)
-        fits, found, last, place = self.fits, [], "", 0
-        piece = word[:longest[0] or 1]
+        fits, shorter, found, previous, place = self.fits, self.shorter.get, [], "", 0
+        piece = word[:ends[0]]
         while place < size:
             end = place + len(piece)
-            if fits(last, piece) and not failed[end >> 3] >> (end & 7) & 1:
+            if fits(previous, piece) and not failed[end >> 3] >> (end & 7) & 1:
                 found.append(piece)
-                last, place = piece, end
-                piece = word[end:end + (longest[end] or 1)]
-            elif (less := self.shorter(piece)) is not None:
+                previous, place = piece, end
+                piece = word[end:ends[end]]
+            elif (less := shorter(piece)) is not None:
                 piece = less
             else:
                 failed[place >> 3] |= 1 << (place & 7)
                 piece = found.pop()  # ends at a failed place now, so a shorter one is next
-                last, place = found[-1] if found else "", place - len(piece)
-        ids: list[int] = []
-        for piece in found:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.bytes[b] for b in piece.encode()]
-        return ids
+                previous, place = found[-1] if found else "", place - len(piece)
+        try:
+            return [self.ids[piece] for piece in found]
+        except KeyError:  # characters that are no pieces
+            return [i for piece in found for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])]
 
     def encode(self, text: str) -> list[int]:
         words = self.words.findall(self.model.normalize(text))
@@ -155,7 +156,15 @@ def encode_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of pieces, with digests of their ids and of the text they decode to."""
-    pieces = encode_pieces(read_documents(spark, folder))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
-                         F.sha2(decoded(F.col("ids")), 256).alias("decoded_sha256"))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = load_encoder()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text)
+                rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(encoder.model.decode(ids).encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_documents(spark, folder).select("doc_id", digests(full_text()).alias("d")).select("doc_id", "d.*")
