@@ -55,7 +55,7 @@ def test_interval_edges_and_gate(spark):
     assert sorted(r.scene_id for r in inside.collect()) == ["S1", "S3"]
     gate = {r.interval_start.date().isoformat(): (r.scenes, r.status)
             for r in mf.interval_gate(m, "2025-02-28", "2025-03-02").collect()}
-    assert gate == {"2025-02-28": (0, "skip"), "2025-03-01": (2, "ok"), "2025-03-02": (1, "ok")}
+    assert gate == {"2025-02-28": (0, "skip"), "2025-03-01": (1, "ok"), "2025-03-02": (2, "ok")}
 
 
 def test_search_touching_boxes_overlap(spark):
@@ -76,3 +76,13 @@ def test_clearest_and_first_scenes(spark):
     assert [(r.scene_id, r.position) for r in first] == [("B", 1), ("A", 2)]
     every = mf.first_scenes(m, limit=0).orderBy("position").collect()
     assert [r.scene_id for r in every] == ["B", "A", "C", "D"]
+
+
+def test_runs_see_what_was_published_before_them(spark):
+    at = lambda text: datetime.fromisoformat(text)
+    rows = [item("on time", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-02T12:00:00"),), item("late", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-02T12:00:01"),),
+            item("moved", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-01T11:00:00"),), item("moved", "2025-03-05T10:00:00Z")[:-1] + (at("2025-03-04T11:00:00"),),
+            item("moved", None)[:-1] + (at("2025-03-09T11:00:00"),)]
+    items = items_df(spark, rows)
+    assert {(r.id, r.captured_on.day) for r in catalog.capture_days(items).collect()} == {("on time", 1), ("late", 1), ("moved", 5)}
+    assert sorted((r.id, r.published_at.day) for r in catalog.seen_by_daily_runs(items).collect()) == [("moved", 1), ("moved", 4), ("on time", 2)]

@@ -95,3 +95,25 @@ def test_one_scan_whatever_the_number_of_files(spark, work):
     t.compact(max_rows_per_file=5)
     assert snapshot(t.read()) == before
     assert t.read()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_merge_computes_its_source_once(spark, work):
+    t, seen = SilverTable(spark, work), spark.sparkContext.accumulator(0)
+    t.replace(rows(spark, [("a", date(2025, 1, 5), 1, 0.1)]))
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    t.merge(rows(spark, [(f"b{i}", date(2025, 1 + i % 3, 5), 1, 0.2) for i in range(30)]).mapInPandas(counted, SILVER_DDL))
+    assert seen.value == 30 and t.read().count() == 31
+
+
+def test_merge_deletes_only_named_scenes(spark, work):
+    t = SilverTable(spark, work)
+    t.replace(rows(spark, [("a", date(2025, 1, 5), 1, 0.1), ("a", date(2025, 1, 5), 2, 0.1), ("b", date(2025, 1, 6), 1, 0.2), ("c", date(2025, 2, 6), 1, 0.3)]))
+    gone = spark.createDataFrame([("2025-01", "a"), ("2025-02", "c")], "year_month string, scene_id string")
+    m = t.merge(rows(spark, [("d", date(2025, 1, 9), 1, 0.4)]), gone)
+    assert (m["rows_updated"], m["rows_inserted"], m["rows_deleted"]) == (0, 1, 3)
+    assert {r.scene_id for r in t.read().collect()} == {"b", "d"} and t.read(version=0).count() == 4

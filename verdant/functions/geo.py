@@ -1,4 +1,4 @@
-"""Geometry as Spark column expressions: affine pixel mapping, UTM inverse, polygons.
+"""Geometry as Spark column expressions: affine pixel mapping, UTM in both directions, polygons.
 
 Everything here is built from ``pyspark.sql.functions`` so it stays inside the
 JVM; nothing is evaluated row by row in Python.
@@ -24,6 +24,13 @@ _BETA = [
     17 * _N ** 3 / 480 - 37 * _N ** 4 / 840,
     4397 * _N ** 4 / 161280,
 ]
+# The forward series.
+_ALPHA = [
+    _N / 2 - 2 * _N ** 2 / 3 + 5 * _N ** 3 / 16 + 41 * _N ** 4 / 180,
+    13 * _N ** 2 / 48 - 3 * _N ** 3 / 5 + 557 * _N ** 4 / 1440,
+    61 * _N ** 3 / 240 - 103 * _N ** 4 / 140,
+    49561 * _N ** 4 / 161280,
+]
 _DELTA = [
     2 * _N - 2 * _N ** 2 / 3 - 2 * _N ** 3 + 116 * _N ** 4 / 45,
     7 * _N ** 2 / 3 - 8 * _N ** 3 / 5 - 227 * _N ** 4 / 45,
@@ -63,6 +70,19 @@ def utm_to_lonlat(x: Column, y: Column, zone: Column) -> tuple[Column, Column]:
     return lon, F.degrees(phi)
 
 
+def lonlat_to_utm(lon: Column, lat: Column, zone: Column) -> tuple[Column, Column]:
+    """Transverse Mercator of degrees in map coordinates (x, y) of a UTM zone north."""
+    away = F.radians(lon - (zone.cast("double") * 6.0 - 183.0))
+    sine, e = F.sin(F.radians(lat)), 2 * _N ** 0.5 / (1 + _N)
+    t = F.sinh(F.atanh(sine) - F.lit(e) * F.atanh(F.lit(e) * sine))
+    xi_p, eta_p = F.atan2(t, F.cos(away)), F.atanh(F.sin(away) / F.sqrt(1 + t * t))
+    xi, eta = xi_p, eta_p
+    for j, a in enumerate(_ALPHA, start=1):
+        xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
+        eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
+    return F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _RECT_A) * eta, F.lit(UTM_K0 * _RECT_A) * xi
+
+
 def _vertex(ring: Column, k: Column) -> Column:
     return F.element_at(ring, k + F.lit(1))
 

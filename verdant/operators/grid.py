@@ -77,6 +77,40 @@ def cells_covering(cells: DataFrame, chunks: DataFrame, headers: DataFrame, buff
     return joined.where(inside).select("tile", "cell_idx")
 
 
+def tile_grid(cells: DataFrame, chunks: DataFrame, headers: DataFrame, buffer_m: float = 5000.0, side_m: float = 100.0) -> DataFrame:
+    """All hexagons whose centre lies in their tile's footprint widened by ``buffer_m``, whether listed in ``cells`` or not.
+
+    The lattice goes on from the tile's listed cell with the smallest id; a tile without cells gets one of ``side_m``
+    from its upper left corner. Returns tile, q, r, center_x, center_y, lon, lat and the id of the listed cell, if any.
+    """
+    tr = F.col("transform")
+    known = cells.groupBy("tile").agg(F.min_by(F.struct("q", "r", "side_m", "center_x", "center_y"), "cell_idx").alias("o"))
+    corner = F.struct(F.lit(0).alias("q"), F.lit(0).alias("r"), F.lit(side_m).alias("side_m"), tr["c"].alias("center_x"), tr["f"].alias("center_y"))
+    tiles = tile_transforms(chunks, headers).join(known, "tile", "left").withColumn("o", F.coalesce("o", corner))
+    x1, y1 = tr["c"] + tr["a"] * F.col("width"), tr["f"] + tr["e"] * F.col("height")
+    bounds = [F.least(tr["c"], x1) - buffer_m, F.greatest(tr["c"], x1) + buffer_m, F.least(tr["f"], y1) - buffer_m, F.greatest(tr["f"], y1) + buffer_m]
+    tiles = tiles.select("tile", "crs", "o", *[b.alias(n) for b, n in zip(bounds, ("min_x", "max_x", "min_y", "max_y"))])
+
+    def steps(low, high, width):
+        """Lattice steps from one before ``low`` to one after ``high``; the exact bounds are applied to the centres."""
+        return F.explode(F.sequence(F.floor(low / width).cast("int") - 1, F.ceil(high / width).cast("int") + 1))
+
+    o = F.col("o")
+    rise, run = o["side_m"] * 1.5, o["side_m"] * F.lit(3 ** 0.5)
+    lines = tiles.select("*", steps(F.col("min_y") - o["center_y"], F.col("max_y") - o["center_y"], rise).alias("dr"))
+    lines = lines.repartition("tile", "dr")  # a tile has hundreds of lines, each with hundreds of cells
+    shift = F.col("dr") / 2 * run
+    places = lines.select("*", steps(F.col("min_x") - o["center_x"] - shift, F.col("max_x") - o["center_x"] - shift, run).alias("dq"))
+    centres = places.select("tile", "crs", (o["q"] + F.col("dq")).alias("q"), (o["r"] + F.col("dr")).alias("r"),
+                            (o["center_x"] + run * (F.col("dq") + F.col("dr") / 2)).alias("center_x"), (o["center_y"] + rise * F.col("dr")).alias("center_y"),
+                            "min_x", "max_x", "min_y", "max_y")
+    inside = centres.where(F.col("center_x").between(F.col("min_x"), F.col("max_x")) & F.col("center_y").between(F.col("min_y"), F.col("max_y")))
+    lon, lat = geo.utm_to_lonlat(F.col("center_x"), F.col("center_y"), geo.utm_zone(F.col("crs")))
+    listed = cells.groupBy("tile", "q", "r").agg(F.min("cell_idx").alias("cell_idx"))
+    return inside.select("tile", "q", "r", "center_x", "center_y", lon.alias("lon"), lat.alias("lat")).join(
+        listed, ["tile", "q", "r"], "left")
+
+
 def dense_cell_index(cells: DataFrame) -> DataFrame:
     """Number cells 0..n-1 in ascending byte order of their text id (ids are unique)."""
     pos = ranking.sorted_positions(cells.select("cell_id"), ["cell_id"])

@@ -64,10 +64,11 @@ def day_spine(spark: SparkSession, first: str, last: str, name: str = "day") ->
 
 
 def interval_gate(manifest: DataFrame, first_day: str = "2025-01-01", last_day: str = "2026-12-31",
-                  boundary_hour: int = 12) -> DataFrame:
+                  boundary_hour: int = 0) -> DataFrame:
     """Scene counts of the daily run intervals and whether each run proceeds.
 
-    Interval d is ``[d 12:00, d+1 12:00)`` UTC. Each scene falls into exactly
+    Interval d begins on day d at ``boundary_hour`` UTC and lasts 24 hours; by default it is the calendar day.
+    Each scene falls into exactly
     one interval, so one aggregate over the manifest plus a left join from the
     day spine (two years, a fixed size) gives every interval, empty ones
     included.

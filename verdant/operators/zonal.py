@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions import indices
+from verdant.functions import geo, indices
 from verdant.operators.grid import ORIGIN_KEY
-from verdant.sources.bronze import aligned_blocks, explode_pixels, on_shared_lines
+from verdant.operators.zone_raster import block_zones, outline_spans
+from verdant.sources.bronze import aligned_blocks, explode_pixels, on_shared_lines, scene_tiles
 
 SILVER_COLUMNS = ["scene_id", "date", "cell_idx", "ndvi_mean", "ndvi_std", "ndwi_mean", "pixel_count",
                   "observed_count", "valid_count", "coverage_pct", "clear_pct", "year_month"]
@@ -73,3 +74,33 @@ def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, clear
     dates = scene_dates(scenes)
     wanted = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
     return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks if like is None else like), zones, clear_classes), dates)
+
+
+def measure_on_raster(chunks: DataFrame, spans: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
+    """Silver rows for ``scenes``, with cells from the stored zone raster; only these scenes' blocks are read.
+
+    ``spans`` covers whole tiles, so blocks of any place and size find their cells without the other scenes' blocks.
+    """
+    dates = scene_dates(scenes)
+    wanted = on_shared_lines(chunks.join(dates.select("scene_id"), "scene_id", "left_semi"))
+    return finish_silver(scene_cell_counts(wanted, block_zones(spans, wanted), clear_classes), dates)
+
+
+def area_series(chunks: DataFrame, scenes: DataFrame, transforms: DataFrame, outline: list[tuple[float, float]]) -> DataFrame:
+    """Vegetation and water indices over time inside an area outlined in degrees.
+
+    ``outline`` lists the corners (lon, lat) of one polygon in order, in either direction. They are joined by straight lines
+    in each tile's map coordinates; the pixels whose centres lie inside are measured like those of one large cell.
+    Returns one row per scene with such a pixel. A tile that is not in a northern UTM zone has none.
+    """
+    zone = geo.utm_zone(F.col("crs"))
+    corners = [geo.lonlat_to_utm(F.lit(lon), F.lit(lat), zone) for lon, lat in outline]
+    x, y = (F.array(*axis) for axis in zip(*corners))
+    spans = outline_spans(transforms.where(zone.isNotNull()), x, y)
+    dates = scene_dates(scenes)
+    wanted = on_shared_lines(chunks.join(dates.select("scene_id"), "scene_id", "left_semi"))
+    zones = block_zones(spans, wanted)
+    inside = wanted.join(zones.select(*ORIGIN_KEY), ORIGIN_KEY, "left_semi")  # before any array is shuffled
+    rows = finish_silver(scene_cell_counts(inside, zones), dates).join(scene_tiles(inside), "scene_id")
+    return rows.select("scene_id", "tile", F.col("date").alias("observed_on"), "pixel_count", "observed_count", "valid_count",
+                       "ndvi_mean", "ndvi_std", "ndwi_mean")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import change as chg
-from verdant.operators import alerts, grid, lineage, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh
+from verdant.operators import alerts, grid, lineage, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh, zonal
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
 from verdant.session import checkpoint_root, fresh_folder
@@ -25,6 +25,15 @@ def _log(spark: SparkSession) -> run_log.RunLog:
     return run_log.RunLog(spark, f"{checkpoint_root(spark).rstrip('/')}/run-log")
 
 
+def _written(df: DataFrame, stage: str) -> DataFrame:
+    """``df`` written to a new folder and read back; the run log gets a line with its rows, also on failure."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, stage.replace("_", "-"))
+    with _log(spark).timed(stage) as counters:
+        counters["rows_out"] = run_log.write_counted(df, path)
+    return spark.read.parquet(path)
+
+
 # Catalog ---------------------------------------------------------------------
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the manifest (sorted, replacing the previous one) and return it as written."""
@@ -114,16 +123,23 @@ def dense_cell_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def cells_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cells table and return it as read back."""
-    path = fresh_folder(spark, "cells")
-    Warehouse(spark, folder).cells_table.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(Warehouse(spark, folder).cells_table, "cells_table")
 
 
 def hex_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Write the neighbour edge table and return it as read back."""
-    path = fresh_folder(spark, "neighbours")
-    grid.hex_neighbours(Tables(spark, folder).hex_cells).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(grid.hex_neighbours(Tables(spark, folder).hex_cells), "hex_neighbours")
+
+
+def zone_raster(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the zone raster of every tile that has none yet; return the stored raster as read back."""
+    return Warehouse(spark, folder).zone_spans
+
+
+def tile_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole analysis grid of every tile with raster headers and return it as read back."""
+    t = Tables(spark, folder)
+    return _written(grid.tile_grid(t.hex_cells, t.band_chunks, t.raster_headers), "tile_grid")
 
 
 def grid_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,12 +183,17 @@ def approx_table_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Measurements and warehouse ------------------------------------------------------
 def scene_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Measure all ready scenes, stage the rows as Parquet and log rows_out; return the staged rows."""
+    return _written(Warehouse(spark, folder).silver, "silver_compute")
+
+
+#: Corners (lon, lat) of the example area for ``area_series``.
+EXAMPLE_AREA = [(1.9238, 48.4579), (1.9315, 48.4582), (1.9384, 48.4549), (1.9305, 48.4507), (1.9246, 48.4531)]
+
+
+def area_series(spark: SparkSession, folder: str, outline: list[tuple[float, float]] = EXAMPLE_AREA) -> DataFrame:
+    """Vegetation over time inside one outlined area, one row per ready scene that shows it."""
     w = Warehouse(spark, folder)
-    stage = fresh_folder(spark, "silver-staging")
-    with _log(spark).timed("silver_compute") as counters:
-        w.silver.write.parquet(stage)
-        counters["rows_out"] = spark.read.parquet(stage).count()
-    return spark.read.parquet(stage)
+    return zonal.area_series(w.chunks, w.ready, w.transforms, outline)
 
 
 def _built(spark: SparkSession, folder: str) -> Warehouse:
@@ -190,9 +211,7 @@ def usable_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_year_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the composite table and return it as read back."""
-    path = fresh_folder(spark, "composite")
-    _built(spark, folder).composite.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(_built(spark, folder).composite, "cell_year_composite")
 
 
 def approx_season_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,9 +228,7 @@ def neighbour_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def vegetation_change(spark: SparkSession, folder: str) -> DataFrame:
     """Write the change table and return it as read back."""
-    path = fresh_folder(spark, "vegetation-change")
-    _built(spark, folder).change.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(_built(spark, folder).change, "vegetation_change")
 
 
 def top_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,9 +264,7 @@ def dim_scene(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_measurement(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table in full and return it as read back."""
-    path = fresh_folder(spark, "fact")
-    _built(spark, folder).fact.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(_built(spark, folder).fact, "fact_measurement")
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,17 +468,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_scenes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staged scenes table that the warehouse models read."""
-    from verdant.plans.daily import publish
-
-    return publish(wh.stg_scenes(Warehouse(spark, folder).manifest), fresh_folder(spark, "stg-scenes"))
+    return _written(wh.stg_scenes(Warehouse(spark, folder).manifest), "stg_scenes")
 
 
 def summer_mosaic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cloud-free summer image of every tile and year."""
-    from verdant.plans.daily import publish
-
     w = Warehouse(spark, folder)
-    return publish(mosaic.summer_mosaic(w.chunks, w.ready), fresh_folder(spark, "summer-mosaic"))
+    return _written(mosaic.summer_mosaic(w.chunks, w.ready), "summer_mosaic")
 
 
 def loss_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +36,11 @@ class DuplicateKeys(ValueError):
 class SilverTable:
     """A month-partitioned, versioned Parquet table below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, key: list[str] | None = None, partition: str = PARTITION):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key or KEY
+        self.partition = partition
 
     # Log -----------------------------------------------------------------
     def _numbers(self) -> list[int]:
@@ -51,8 +52,7 @@ class SilverTable:
         return [v for v in self._numbers() if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS")]
 
     def _entry(self, version: int) -> dict:
-        row = self.spark.read.text(f"{self.root}/_log/v={version}").first()
-        return json.loads(row[0])
+        return json.loads(storage.read_text(self.spark, f"{self.root}/_log/v={version}/entry.json"))
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -62,8 +62,8 @@ class SilverTable:
         entry = {"version": version, "operation": operation,
                  "timestamp": datetime.now(timezone.utc).isoformat(), "schema": schema.json(),
                  "months": months, "metrics": metrics}
-        line = self.spark.createDataFrame([(json.dumps(entry),)], "value string")
-        line.coalesce(1).write.text(f"{self.root}/_log/v={version}")
+        storage.write_text(self.spark, f"{self.root}/_log/v={version}/entry.json", json.dumps(entry))
+        storage.touch(self.spark, f"{self.root}/_log/v={version}/_SUCCESS")
 
     def history(self) -> DataFrame:
         """Version, operation, time and metrics of every write, newest first."""
@@ -84,13 +84,13 @@ class SilverTable:
             raise FileNotFoundError(f"no table at {self.root}")
         entry = self._entry(version)
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        data_fields = T.StructType([f for f in schema.fields if f.name != PARTITION])
+        data_fields = T.StructType([f for f in schema.fields if f.name != self.partition])
         folders = [f for month, own in sorted(entry["months"].items()) if months is None or month in months for f in own]
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(data_fields).option("recursiveFileLookup", "true").parquet(*folders)
-        month = F.regexp_extract(F.col("_metadata.file_path"), f"{PARTITION}=([^/]+)", 1)
-        return rows.withColumn(PARTITION, month).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        month = F.regexp_extract(F.col("_metadata.file_path"), f"{self.partition}=([^/]+)", 1)
+        return rows.withColumn(self.partition, month).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # Writes --------------------------------------------------------------
     def _next(self) -> int:
@@ -103,11 +103,11 @@ class SilverTable:
 
     def _write_months(self, df: DataFrame, version: int, layout=None) -> dict:
         folder = self._data_folder(version)
-        writer = (layout(df) if layout else df).write.partitionBy(PARTITION)
+        writer = (layout(df) if layout else df).write.partitionBy(self.partition)
         writer.parquet(folder)
-        months = [d[len(PARTITION) + 1:] for d in storage.list_children(self.spark, folder)
-                  if d.startswith(PARTITION + "=")]
-        return {m: [f"{folder}/{PARTITION}={m}"] for m in months}
+        months = [d[len(self.partition) + 1:] for d in storage.list_children(self.spark, folder)
+                  if d.startswith(self.partition + "=")]
+        return {m: [f"{folder}/{self.partition}={m}"] for m in months}
 
     def replace(self, df: DataFrame, operation: str = "CREATE OR REPLACE") -> int:
         """Replace rows and schema in full; earlier versions stay readable."""
@@ -143,30 +143,46 @@ class SilverTable:
         self._commit(version, "WRITE", schema, months, {"num_rows": None})
         return version
 
-    def merge(self, source: DataFrame) -> dict:
-        """Upsert ``source`` by key: update all columns, insert new keys, never delete.
+    def merge(self, source: DataFrame, gone: DataFrame | None = None) -> dict:
+        """Upsert ``source`` by key: update all columns, insert new keys; delete only the scenes named in ``gone``.
 
+        ``gone`` has the month and scene_id of scenes whose rows leave the table in the same version.
         A source with a repeated key is rejected before anything is written.
-        Only the months present in the source are rewritten. Returns the row
-        counts updated and inserted, and the new version.
+        Only the months of these rows are rewritten. Returns the row
+        counts updated, inserted and deleted, and the new version. The source is computed once and kept while it is merged.
         """
-        dup = source.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
-        if dup:
-            raise DuplicateKeys("merge source repeats a key")
         schema = self._check_schema(source, evolve=False)
-        months = [r[0] for r in source.select(PARTITION).distinct().collect()]
+        source = source.persist()
+        try:
+            found = source.groupBy(self.partition).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*self.key)).alias("keys")).collect()
+            if any(r["n"] != r["keys"] for r in found):
+                raise DuplicateKeys("merge source repeats a key")
+            months = {r[0] for r in found}
+            if gone is not None:
+                months |= {r[0] for r in gone.select(self.partition).distinct().collect()}
+            return self._merge(source, gone, schema, sorted(months), sum(r["n"] for r in found))
+        finally:
+            source.unpersist()
+
+    def _merge(self, source: DataFrame, gone: DataFrame | None, schema: T.StructType, months: list[str], total: int) -> dict:
         touched = self.read(months=months)
-        stats = source.join(touched.select(*self.key).withColumn("_hit", F.lit(True)), self.key, "left").agg(
-            F.count_if(F.col("_hit").isNotNull()).alias("updated"), F.count(F.lit(1)).alias("total")).first()
-        kept = touched.join(source.select(*self.key), self.key, "left_anti")
-        merged = kept.unionByName(source.select(*[f.name for f in schema.fields]))
+        state = F.col("_source").isNotNull()
+        marked = touched.join(source.select(*self.key, F.lit(True).alias("_source")), self.key, "left")
+        leaves = F.lit(False)
+        if gone is not None:
+            marked = marked.join(gone.select(self.partition, "scene_id", F.lit(True).alias("_gone")), [self.partition, "scene_id"], "left")
+            leaves = F.col("_gone").isNotNull() & ~state
+        counts = Observation()
+        marked = marked.observe(counts, F.count_if(state).alias("updated"), F.count_if(leaves).alias("deleted"))
+        merged = marked.where(~state & ~leaves).select(*schema.names).unionByName(source.select(*schema.names))
         previous = self._entry(self.latest_version())
         version = self._next()
         new = self._write_months(merged, version) if months else {}
-        out_months = {m: list(v) for m, v in previous["months"].items()}
-        out_months.update(new)
-        metrics = {"rows_updated": int(stats["updated"] or 0),
-                   "rows_inserted": int((stats["total"] or 0) - (stats["updated"] or 0))}
+        out_months = {m: v for m, v in previous["months"].items() if m not in months} | new
+        updated, deleted = (int(counts.get[k] or 0) for k in ("updated", "deleted")) if months else (0, 0)
+        metrics = {"rows_updated": updated, "rows_inserted": total - updated}
+        if gone is not None:
+            metrics["rows_deleted"] = deleted
         self._commit(version, "MERGE", schema, out_months, metrics)
         return {**metrics, "version": version}
 
@@ -179,22 +195,22 @@ class SilverTable:
         by cell.
         """
         current = self.read()
-        pos = sorted_positions(current.select(PARTITION, "cell_idx"), ["cell_idx"], [PARTITION])
+        pos = sorted_positions(current.select(self.partition, "cell_idx"), ["cell_idx"], [self.partition])
         widest = pos.agg(F.max("_n")).first()[0] or 1
         span = max(1, max_rows_per_file - widest + 1)
-        files = pos.select(PARTITION, "cell_idx", F.floor(F.col("_start") / span).cast("int").alias("file"))
-        laid = current.join(files, [PARTITION, "cell_idx"])
+        files = pos.select(self.partition, "cell_idx", F.floor(F.col("_start") / span).cast("int").alias("file"))
+        laid = current.join(files, [self.partition, "cell_idx"])
 
         def layout(df):
-            return df.repartition(PARTITION, "file").sortWithinPartitions(PARTITION, "file", "cell_idx")
+            return df.repartition(self.partition, "file").sortWithinPartitions(self.partition, "file", "cell_idx")
 
         version = self._next()
         folder = self._data_folder(version)
-        layout(laid).write.partitionBy(PARTITION, "file").parquet(folder)
+        layout(laid).write.partitionBy(self.partition, "file").parquet(folder)
         months = {}
         for d in storage.list_children(self.spark, folder):
-            if d.startswith(PARTITION + "="):
-                m = d[len(PARTITION) + 1:]
+            if d.startswith(self.partition + "="):
+                m = d[len(self.partition) + 1:]
                 months[m] = [f"{folder}/{d}/{f}" for f in storage.list_children(self.spark, f"{folder}/{d}")
                              if f.startswith("file=")]
         self._commit(version, "OPTIMIZE", self.schema(), months, {"max_rows_per_file": max_rows_per_file})

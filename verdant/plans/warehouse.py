@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators import change as chg
 from verdant.operators import grid, warehouse as wh, zonal
+from verdant.plans.zone_store import stored_spans
 from verdant.sources import bronze, catalog
 from verdant.sources.tables import Tables
 
@@ -58,6 +59,15 @@ class Warehouse:
     def zones(self) -> DataFrame:
         return grid.zone_blocks(self.chunks, self.headers, self.cells)
 
+    @cached_property
+    def transforms(self) -> DataFrame:
+        return grid.tile_transforms(self.chunks, self.headers)
+
+    @cached_property
+    def zone_spans(self) -> DataFrame:
+        """The stored zone raster of all tiles."""
+        return stored_spans(self.cells, self.transforms)
+
     @cached_property
     def cells_table(self) -> DataFrame:
         return grid.cells_table(self.cells, self.chunks, self.headers, self.ready, self.zones)

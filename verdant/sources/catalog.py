@@ -131,6 +131,22 @@ def build_manifest(items: DataFrame, collection: str = "optical-l2a", start=None
                        "nodata_pct", "href_B03", "href_B04", "href_B08", "href_SCL")
 
 
+def capture_days(items: DataFrame) -> DataFrame:
+    """(id, captured_on): the UTC capture date in each item's latest version that has a valid capture time."""
+    versions = items.select("id", "published_at", capture_time(F.col("properties.datetime")).alias("captured"))
+    latest = versions.where(F.col("captured").isNotNull()).groupBy("id").agg(F.max_by("captured", "published_at").alias("captured"))
+    return latest.select("id", F.to_date("captured").alias("captured_on"))
+
+
+def seen_by_daily_runs(items: DataFrame, run_hour: int = 12) -> DataFrame:
+    """The item versions that the daily runs could see: those published before the run for the item's capture day.
+
+    That run starts at ``run_hour`` UTC on the following day.
+    """
+    run = F.to_timestamp("captured_on") + F.make_interval(days=F.lit(1), hours=F.lit(run_hour))
+    return items.join(capture_days(items), "id").where(F.col("published_at") <= run).select(*items.columns)
+
+
 def quarantine(items: DataFrame) -> DataFrame:
     """Latest item versions that are bad, with the reason, kept apart from the manifest."""
     return reject_reasons(latest_versions(slim_items(items)))

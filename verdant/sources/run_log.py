@@ -12,7 +12,7 @@ import time
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.sources import storage
@@ -64,6 +64,13 @@ class RunLog:
         return read_run_log(self.spark, self.folder)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new Parquet folder; returns its rows, counted while they are written."""
+    counts = Observation()
+    df.observe(counts, F.count(F.lit(1)).alias("rows_out")).write.parquet(path)
+    return counts.get["rows_out"]
+
+
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of a JSON run log with their open-ended counters; ``ts`` as a timestamp."""
     if not storage.list_children(spark, folder):

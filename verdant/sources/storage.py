@@ -37,6 +37,24 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    out.write(text.encode())
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, jpath = _fs(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def _snapshot_numbers(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_children(spark, root):

@@ -8,6 +8,7 @@ and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRANSFORM = T.StructType([T.StructField(n, T.DoubleType()) for n in "abcdef"])
@@ -56,8 +57,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table from ``folder`` with its declared schema."""
+    """Read one input table from ``folder`` with its declared schema.
+
+    The run log is read with whatever columns its files have, since any stage may add a counter.
+    """
     reader = spark.read
+    if name == "stage_runs":
+        runs = reader.option("mergeSchema", "true").parquet(table_path(folder, name))
+        return runs.withColumn("ts", F.col("ts").cast("timestamp"))
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
