@@ -80,9 +80,9 @@ def test_clearest_and_first_scenes(spark):
 
 def test_runs_see_what_was_published_before_them(spark):
     at = lambda text: datetime.fromisoformat(text)
-    rows = [item("on time", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-02T12:00:00"),), item("late", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-02T12:00:01"),),
-            item("moved", "2025-03-01T10:00:00Z")[:-1] + (at("2025-03-01T11:00:00"),), item("moved", "2025-03-05T10:00:00Z")[:-1] + (at("2025-03-04T11:00:00"),),
-            item("moved", None)[:-1] + (at("2025-03-09T11:00:00"),)]
+    rows = [item("on time", "2025-03-01T10:00:00Z", published=at("2025-03-02T12:00:00")), item("late", "2025-03-01T10:00:00Z", published=at("2025-03-02T12:00:01")),
+            item("moved", "2025-03-01T10:00:00Z", published=at("2025-03-01T11:00:00")), item("moved", "2025-03-05T10:00:00Z", published=at("2025-03-04T11:00:00")),
+            item("moved", None, published=at("2025-03-09T11:00:00"))]
     items = items_df(spark, rows)
     assert {(r.id, r.captured_on.day) for r in catalog.capture_days(items).collect()} == {("on time", 1), ("late", 1), ("moved", 5)}
     assert sorted((r.id, r.published_at.day) for r in catalog.seen_by_daily_runs(items).collect()) == [("moved", 1), ("moved", 4), ("on time", 2)]

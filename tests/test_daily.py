@@ -35,22 +35,3 @@ def test_refresh_then_replay_changes_nothing(spark, data_dir, work):
     # the first run lands the day's bands, the replay finds them
     first_run, replay = lines.where(F.col("stage") == "ingest").orderBy("ts").collect()
     assert first_run.bands_written > 0 and (replay.bands_written, replay.bands_skipped) == (0, first_run.bands_written)
-
-
-def test_replay_of_a_short_window_measures_each_interval_once(spark, data_dir, work):
-    from verdant.plans.daily import replay_intervals
-
-    folder = os.path.join(data_dir, "sf0.001")
-    w = Warehouse(spark, folder)
-    first = w.ready.orderBy("datetime").first().datetime
-    start_day = (first - dt.timedelta(hours=12)).date()
-    last_day = start_day + dt.timedelta(days=2)
-    state, log = WarehouseState(work), RunLog(spark, f"{work}/run_log")
-    replay_intervals(w, state, log, start_day.isoformat(), last_day.isoformat())
-    lo = dt.datetime.combine(start_day, dt.time(12))
-    hi = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(12))
-    scenes = w.ready.where((F.col("datetime") >= F.lit(lo)) & (F.col("datetime") < F.lit(hi))).select("scene_id")
-    expect = sorted(tuple(r) for r in w.silver.join(scenes, "scene_id", "left_semi").collect())
-    assert sorted(tuple(r) for r in SilverTable(spark, state.silver).read().collect()) == expect
-    gates = log.read().where(F.col("stage") == "gate")
-    assert gates.count() == 3

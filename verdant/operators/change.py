@@ -64,14 +64,19 @@ def change_label(rules: ChangeRules = ChangeRules(), later: int = 2026):
             .otherwise("stable"))
 
 
-def vegetation_change(yoy: DataFrame, region: DataFrame, context: DataFrame,
-                      rules: ChangeRules = ChangeRules(), later: int = 2026) -> DataFrame:
-    """The change table: deltas, location, neighbour context, label and global loss rank."""
+def labelled_change(yoy: DataFrame, region: DataFrame, context: DataFrame,
+                    rules: ChangeRules = ChangeRules(), later: int = 2026) -> DataFrame:
+    """Deltas, location, neighbour context and label of each cell, which depend on its surroundings only."""
     located = yoy.join(region.select("cell_idx", "cell_id", "lat", "lon"), "cell_idx")
     j = located.join(context, "cell_idx", "left")
     j = j.withColumn("local_excess", F.col("delta_summer") - F.col("neighbour_delta_summer"))
-    j = j.withColumn("label", change_label(rules, later))
-    return ranking.rank_by(j, "delta_summer", "loss_rank")
+    return j.withColumn("label", change_label(rules, later))
+
+
+def vegetation_change(yoy: DataFrame, region: DataFrame, context: DataFrame,
+                      rules: ChangeRules = ChangeRules(), later: int = 2026) -> DataFrame:
+    """The change table: deltas, location, neighbour context, label and global loss rank."""
+    return ranking.rank_by(labelled_change(yoy, region, context, rules, later), "delta_summer", "loss_rank")
 
 
 def top_losses(change: DataFrame, n: int = 10) -> DataFrame:

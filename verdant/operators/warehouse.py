@@ -75,11 +75,11 @@ def fact_measurement(silver: DataFrame) -> DataFrame:
 
 
 def fact_incremental(target: DataFrame | None, silver: DataFrame, lookback_days: int = 30,
-                     full_refresh: bool = False) -> DataFrame:
-    """Incremental fact load: reload the lookback window before the newest stored date.
+                     full_refresh: bool = False, merged: DataFrame | None = None) -> DataFrame:
+    """Incremental fact load: reload the lookback window before the newest stored date, and the ``merged`` scenes.
 
     cutoff = max(target.observed_on) - ``lookback_days``. Target rows whose key
-    appears among source rows dated on or after the cutoff are replaced by
+    appears among source rows dated on or after the cutoff, or of a scene in ``merged`` (scene_id), are replaced by
     those source rows that have a clear pixel (a row reprocessed to no clear
     pixel therefore leaves the fact). New source columns are added, null in
     old rows. An empty or missing target, or ``full_refresh``, loads in full.
@@ -90,6 +90,9 @@ def fact_incremental(target: DataFrame | None, silver: DataFrame, lookback_days:
         return loaded.select(*FACT_COLUMNS, *[c for c in loaded.columns if c not in FACT_COLUMNS])
     cutoff = target.agg(F.date_sub(F.max("observed_on"), lookback_days)).first()[0]
     recent = source if cutoff is None else source.where(F.col("observed_on") >= F.lit(cutoff))
+    if merged is not None and cutoff is not None:  # a late run's scenes may be older than the window
+        older = source.where(F.col("observed_on") < F.lit(cutoff)).join(merged.select("scene_id").distinct(), "scene_id", "left_semi")
+        recent = recent.unionByName(older)
     keys = recent.select("scene_id", "cell_idx")
     kept = target.join(keys, ["scene_id", "cell_idx"], "left_anti")
     merged = kept.unionByName(recent.where(F.col("valid_count") > 0), allowMissingColumns=True)

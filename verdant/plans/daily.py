@@ -1,11 +1,11 @@
-"""Scheduled runs: the warehouse build, one daily interval end to end, and interval replay.
+"""Scheduled runs: the warehouse build and one daily interval end to end.
 
 A daily interval runs the stages gate, ingest, silver_compute, silver_merge,
 warehouse and quality, each appending one run-log line (also on failure).
 The gate skips every later stage when the interval holds no scene. Ingest
 lands the interval's missing bands in the deployment's own bronze store, from
-the published blocks, and measurement reads that store. Silver is merged by key and the fact is refreshed with its lookback, so replaying
-an interval changes no table.
+the published blocks. Measurement reads only the interval's blocks from it, and the zone raster as stored by earlier runs.
+Silver is merged by key and the fact is refreshed with its lookback, so replaying an interval changes no table.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from verdant.operators import change as chg
 from verdant.operators import quality as qc
 from verdant.operators import warehouse as wh
-from verdant.operators.manifest import interval_gate
+from verdant.operators.grid import tile_transforms
+from verdant.operators.zonal import measure_on_raster
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
+from verdant.plans.zone_store import stored_spans
 from verdant.sources import bronze, storage
 from verdant.sources.catalog import interval
-from verdant.sources.run_log import RunLog
-from verdant.operators.zonal import measure_scenes
+from verdant.sources.run_log import RunLog, write_counted
 
 
 @dataclass
@@ -63,9 +64,11 @@ def _current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def build_warehouse(w: Warehouse, state: WarehouseState, silver: DataFrame | None = None,
-                    full_refresh: bool = False) -> dict[str, DataFrame]:
+                    full_refresh: bool = False, merged: DataFrame | None = None) -> dict[str, DataFrame]:
     """Model the warehouse from silver in dependency order and publish each table.
 
+    ``merged`` names scenes that the fact must load whatever their age.
+
     Staging (scenes, measurements, cells, neighbours), the three dimensions,
     the incremental fact, the yearly composite and the change table.
     """
@@ -79,7 +82,7 @@ def build_warehouse(w: Warehouse, state: WarehouseState, silver: DataFrame | Non
     out["dim_date"] = publish(w.dim_date, state.table("dim_date"))
     out["dim_region"] = publish(wh.dim_region(out["stg_cells"]), state.table("dim_region"))
     out["dim_scene"] = publish(wh.dim_scene(w.manifest, silver), state.table("dim_scene"))
-    fact = wh.fact_incremental(_current(spark, state.table("fact_measurement")), silver, full_refresh=full_refresh)
+    fact = wh.fact_incremental(_current(spark, state.table("fact_measurement")), silver, full_refresh=full_refresh, merged=merged)
     out["fact_measurement"] = publish(fact, state.table("fact_measurement"))
     usable = wh.usable_observations(out["fact_measurement"], out["dim_date"], out["dim_region"])
     out["cell_year_composite"] = publish(wh.cell_year_composite(usable), state.table("cell_year_composite"))
@@ -125,25 +128,25 @@ def daily_refresh(w: Warehouse, state: WarehouseState, log: RunLog, start: str,
 
     staging = f"{state.root}/staging/{uuid.uuid4().hex}"
     with log.timed("silver_compute") as c:
-        landed = bronze.landed_blocks(state.bronze, w.chunks)
-        ready = bronze.ready_scenes(scenes, landed)
-        measure_scenes(landed, w.zones, ready, like=w.chunks).write.parquet(staging)
+        landed = bronze.landed_blocks(state.bronze, w.chunks).join(scenes.select("scene_id"), "scene_id", "left_semi")
+        spans = stored_spans(w.cells, tile_transforms(landed, w.headers))
+        rows_out = write_counted(measure_on_raster(landed, spans, bronze.ready_scenes(scenes, landed)), staging)
         rows = spark.read.parquet(staging)
-        c.update(scenes=n, rows_out=rows.count())
+        c.update(scenes=n, rows_out=rows_out)
     results.append(("silver_compute", "ok", n))
 
     table = SilverTable(spark, state.silver)
     with log.timed("silver_merge") as c:
         if table.latest_version() is None:
             table.replace(rows)
-            c.update(scenes=n, rows_updated=0, rows_inserted=rows.count())
+            c.update(scenes=n, rows_updated=0, rows_inserted=rows_out)
         else:
             m = table.merge(rows)
             c.update(scenes=n, rows_updated=m["rows_updated"], rows_inserted=m["rows_inserted"])
     results.append(("silver_merge", "ok", n))
 
     with log.timed("warehouse") as c:
-        tables = build_warehouse(w, state, silver=table.read())
+        tables = build_warehouse(w, state, silver=table.read(), merged=rows)
         c.update(scenes=n)
     results.append(("warehouse", "ok", n))
 
@@ -159,25 +162,3 @@ def daily_refresh(w: Warehouse, state: WarehouseState, log: RunLog, start: str,
         c.update(scenes=n, rows_out=report.where(F.col("status") != "pass").count())
     results.append(("quality", "ok", n))
     return spark.createDataFrame(results, "stage string, status string, scenes bigint")
-
-
-def replay_intervals(w: Warehouse, state: WarehouseState, log: RunLog, first_day: str = "2025-01-01",
-                     last_day: str = "2026-12-31") -> DataFrame:
-    """Replay every daily interval in order from empty tables; return the final change table.
-
-    The gate of all intervals is one aggregate over the manifest; intervals
-    without scenes log their skip, the others run the full refresh in order.
-    """
-    gates = interval_gate(w.manifest, first_day, last_day).orderBy("interval_start").collect()
-    skipped = []
-    for g in gates:
-        start = g["interval_start"].strftime("%Y-%m-%dT%H:%M:%SZ")
-        end = g["interval_end"].strftime("%Y-%m-%dT%H:%M:%SZ")
-        if g["scenes"] == 0:
-            skipped.append(("gate", 0.0, "skip", {"scenes": 0, "interval_start": start, "interval_end": end}))
-            continue
-        log.record_many(skipped)
-        skipped = []
-        daily_refresh(w, state, log, start, end)
-    log.record_many(skipped)
-    return _current(w.spark, state.table("vegetation_change"))

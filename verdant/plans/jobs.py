@@ -435,6 +435,14 @@ def daily_refresh(spark: SparkSession, folder: str, start: str = "2026-07-14T00:
     return refresh(w, state, log, start, end, runs=Tables(spark, folder).stage_runs)
 
 
+def replay_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the daily intervals of two years in order from empty tables; the change table after the last one."""
+    from verdant.plans.replay import replay_intervals as replay
+
+    root = fresh_folder(spark, "replay")
+    return replay(Warehouse(spark, folder), root, run_log.RunLog(spark, f"{root}/run-log"))
+
+
 def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run one daily interval and return the run log afterwards: the existing lines and the appended ones."""
     from verdant.plans.daily import daily_refresh as refresh

@@ -55,8 +55,8 @@ class SilverTable:
         return json.loads(storage.read_text(self.spark, f"{self.root}/_log/v={version}/entry.json"))
 
     def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        newest_first = reversed(self._numbers())
+        return next((v for v in newest_first if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS")), None)
 
     def _commit(self, version: int, operation: str, schema: T.StructType, months: dict, metrics: dict) -> None:
         entry = {"version": version, "operation": operation,
@@ -116,6 +116,24 @@ class SilverTable:
         self._commit(version, operation, df.schema, months, {"num_rows": None})
         return version
 
+    def replace_parts(self, df: DataFrame, parts: list[str]) -> int:
+        """Replace whole partitions, given by their values, with the rows of ``df``; all others stay as they are."""
+        version, previous = self._next(), self._entry(self.latest_version())
+        months = {m: v for m, v in previous["months"].items() if m not in parts} | self._write_months(df, version)
+        self._commit(version, "REPLACE PARTS", df.schema, months, {})
+        return version
+
+    def add_folder(self, part: str, folder: str) -> None:
+        """Add a folder of rows written in the table's layout to a partition; does nothing if it is there already."""
+        entry = self._entry(self.latest_version())
+        held = entry["months"].get(part, [])
+        if folder not in held:
+            self._commit(self._next(), "WRITE", T.StructType.fromJson(json.loads(entry["schema"])), entry["months"] | {part: [*held, folder]}, {})
+
+    def parts(self) -> set[str]:
+        """Values of the partitions that hold rows."""
+        return set(self._entry(self.latest_version())["months"])
+
     def _check_schema(self, batch: DataFrame, evolve: bool) -> T.StructType:
         current = self.schema()
         have = {f.name: f.dataType for f in current.fields}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -40,8 +41,8 @@ class RunLog:
         """Append several lines (stage, seconds, status, counters) in one write."""
         if not lines:
             return
-        text = [(self._line(*line),) for line in lines]
-        self.spark.createDataFrame(text, "value string").coalesce(1).write.mode("append").text(self.folder)
+        text = "".join(self._line(*line) + "\n" for line in lines)
+        storage.write_text(self.spark, f"{self.folder}/{uuid.uuid4().hex}.json", text)
 
     def record(self, stage: str, seconds: float, status: str, **counters) -> None:
         """Append one line; counters with a None value are left out."""

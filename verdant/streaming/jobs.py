@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators.grid import zone_blocks
-from verdant.operators.zonal import measure_scenes
+from verdant.operators.grid import tile_transforms
+from verdant.operators.zonal import measure_on_raster
 from verdant.plans.silver_table import SilverTable
+from verdant.plans.zone_store import stored_spans
+from verdant.session import fresh_folder
 from verdant.sources import catalog
+from verdant.sources.run_log import write_counted
 from verdant.sources.tables import SCHEMAS, read_table
 from verdant.streaming import snapshots
 
@@ -88,20 +91,18 @@ def catch_up_measurements(spark: SparkSession, scenes_source: str, folder: str,
     records = (spark.readStream.schema("scene_id string, datetime timestamp")
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(scenes_source))
     chunks = read_table(spark, folder, "band_chunks")
-    # The zone raster depends on the grid only; it is built once for all batches of this run.
-    zones = zone_blocks(chunks, read_table(spark, folder, "raster_headers"),
-                        read_table(spark, folder, "hex_cells")).persist()
+    headers, cells = read_table(spark, folder, "raster_headers"), read_table(spark, folder, "hex_cells")
+    spans = stored_spans(cells, tile_transforms(chunks, headers))
 
     def measure(batch: DataFrame, epoch: int) -> None:
-        scenes = batch.dropDuplicates(["scene_id"]).persist()
-        if scenes.limit(1).count():
-            rows = measure_scenes(chunks, zones, scenes)
-            if table.latest_version() is None:
-                table.replace(rows)
-            else:
-                table.merge(rows)
-        scenes.unpersist()
+        scenes = batch.dropDuplicates(["scene_id"])
+        staging = fresh_folder(spark, "silver-staging")
+        n = write_counted(measure_on_raster(chunks, spans, scenes), staging)
+        rows = spark.read.parquet(staging)
+        if table.latest_version() is None:
+            table.replace(rows)
+        elif n:
+            table.merge(rows)
 
     _run(records, measure, checkpoint)
-    zones.unpersist()
     return table
