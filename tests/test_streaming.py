@@ -38,3 +38,24 @@ def test_manifest_stream_applies_later_versions_in_any_order(spark, work):
     items_df(spark, [v1, b]).coalesce(1).write.parquet(f"{src}/2")
     out = sj.keep_manifest_current(spark, f"{src}/*", f"{work}/state", f"{work}/ckpt")
     assert [r.scene_id for r in out.collect()] == ["B"]
+
+
+def test_small_batch_rewrites_few_buckets(spark, work):
+    from pyspark.sql import functions as F
+
+    from verdant.streaming.keyed_state import KeyedState
+
+    newest = lambda rows: rows.groupBy("id", "bucket").agg(F.max("at").alias("at")).select("id", "at", "bucket")
+    state = KeyedState(spark, work, "id bigint, at int", ["id"], newest, buckets=16)
+    state.fold(spark.range(2000).withColumn("at", F.lit(1)))
+    before = state.table._entry(state.table.latest_version())["months"]
+    batch = spark.createDataFrame([(5, 2), (5, 3), (6, 0)], "id bigint, at int")
+    state.fold(batch)
+    once = sorted(state.read().collect())
+    after = state.table._entry(state.table.latest_version())["months"]
+    assert set(before) == set(after) and sum(before[b] != after[b] for b in before) <= 2
+    assert len(once) == 2000 and [r.at for r in once[4:8]] == [1, 3, 1, 1]
+    state.fold(batch)  # as after a stop
+    assert sorted(state.read().collect()) == once
+    # a state opened again goes on where it was
+    assert KeyedState(spark, work, "id bigint, at int", ["id"], newest, buckets=16).read().count() == 2000

@@ -13,7 +13,7 @@ from verdant.session import fresh_folder
 from verdant.sources import catalog
 from verdant.sources.run_log import write_counted
 from verdant.sources.tables import SCHEMAS, read_table
-from verdant.streaming import snapshots
+from verdant.streaming.keyed_state import KeyedState
 
 ITEM_DDL = SCHEMAS["scene_items"]
 STATUS_DDL = "deployment string, run_id string, stage string, status string, seconds double, ts timestamp"
@@ -28,56 +28,35 @@ def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None = No
 
 def keep_manifest_current(spark: SparkSession, items_source: str, state_root: str, checkpoint: str,
                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream catalog items into a per-id latest-version table; return the manifest built from it.
+    """Stream catalog items into a per-id latest-version table; publish and return the manifest built from it.
 
     Each micro-batch folds its items into the state (latest ``published_at``
     wins per id, whatever the arrival order), so the manifest equals a batch
-    build over all items seen. Bad latest versions are quarantined by the
-    manifest build.
+    build over all items seen. Bad latest versions are quarantined beside the
+    manifest.
     """
     stream = (spark.readStream.schema(ITEM_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(items_source))
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        if snapshots.committed(spark, state_root, epoch):
-            return
-        state = snapshots.latest(spark, state_root, ITEM_DDL)
-        merged = catalog.latest_versions(state.unionByName(batch)).select(*[f.name for f in state.schema.fields])
-        merged = merged.persist()
-        snapshots.write(merged, state_root, epoch, {"manifest": catalog.build_manifest(merged),
-                                                    "quarantine": catalog.quarantine(merged)})
-        merged.unpersist()
-
-    _run(stream, fold, checkpoint)
-    current = snapshots.latest_extra(spark, state_root, "manifest")
-    return current if current is not None else catalog.build_manifest(snapshots.latest(spark, state_root, ITEM_DDL))
+    state = KeyedState(spark, f"{state_root}/items", ITEM_DDL, ["id"], catalog.latest_versions)
+    _run(stream, lambda batch, epoch: state.fold(batch), checkpoint)
+    catalog.publish_manifest(state.read(), f"{state_root}/manifest")
+    return catalog.read_manifest(spark, f"{state_root}/manifest")
 
 
 def latest_stage_status(spark: SparkSession, runs_source: str, state_root: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream run-log lines; keep the latest outcome of every (deployment, run, stage).
-
-    The newest line per key is a stateful streaming aggregation (checkpointed
-    state store, no watermark, so late lines still count). Each batch's
-    updated keys replace their rows in a snapshot table.
-    """
+    """Stream run-log lines; keep the latest outcome of every (deployment, run, stage), however late a line arrives."""
     lines = (spark.readStream.schema(SCHEMAS["stage_runs"]).option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(runs_source))
-    newest = lines.groupBy("deployment", "run_id", "stage").agg(
-        F.max(F.struct("ts", "status", "seconds")).alias("s"))
-    updates = newest.select("deployment", "run_id", "stage", "s.status", "s.seconds", "s.ts")
     key = ["deployment", "run_id", "stage"]
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        if snapshots.committed(spark, state_root, epoch):
-            return
-        state = snapshots.latest(spark, state_root, STATUS_DDL)
-        kept = state.join(batch.select(*key), key, "left_anti")
-        snapshots.write(kept.unionByName(batch.select(*state.columns)), state_root, epoch)
+    def newest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*key, "bucket").agg(F.max(F.struct("ts", "status", "seconds")).alias("s"))
+        return last.select(*key, "s.status", "s.seconds", "s.ts", "bucket")
 
-    query = updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    query.trigger(availableNow=True).start().awaitTermination()
-    return snapshots.latest(spark, state_root, STATUS_DDL)
+    state = KeyedState(spark, state_root, STATUS_DDL, key, newest)
+    _run(lines.select("deployment", "run_id", "stage", "status", "seconds", "ts"), lambda batch, epoch: state.fold(batch), checkpoint)
+    return state.read()
 
 
 def catch_up_measurements(spark: SparkSession, scenes_source: str, folder: str, table: SilverTable,
