@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from verdant.session import ensure_checkpoint_dir
 
@@ -24,31 +22,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols], F.lit(True))
 
 
-def _local_counter(group_cols: list[str]):
-    """Per partition: rows arrive sorted by (group, key); emit keys before each row within its group."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_group = object()
-        running = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = list(zip(*[pdf[c] for c in group_cols])) if group_cols else [()] * len(pdf)
-            counts = pdf["_n"].tolist()
-            local = []
-            for grp, n in zip(groups, counts):
-                if grp != last_group:
-                    last_group, running = grp, 0
-                local.append(running)
-                running += n
-            yield pdf.assign(_pid=pid, _local=pd.Series(local, dtype="int64", index=pdf.index))
-
-    return run
-
-
 def sorted_positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                      partitions: int | None = None) -> DataFrame:
     """Distinct (group, key) rows with ``_n`` (rows with that key) and ``_start``.
@@ -63,11 +36,10 @@ def sorted_positions(df: DataFrame, order_cols: list[str], group_cols: list[str]
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + list(order_cols)
     keyed = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = keyed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(keyed.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                  T.StructField("_local", T.LongType())])
+    ranged = keyed.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+    earlier = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     # Range bounds come from a sample; checkpointing fixes one assignment for both uses below.
-    local = ranged.mapInPandas(_local_counter(group_cols), schema).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint(eager=True)
     totals = local.groupBy("_pid", *group_cols).agg(F.sum("_n").alias("_tot"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(c).alias(f"_o{c}") for c in ["_pid"] + group_cols],
@@ -78,34 +50,11 @@ def sorted_positions(df: DataFrame, order_cols: list[str], group_cols: list[str]
     return joined.select(*keys, "_n", (F.col("_off") + F.col("_local")).alias("_start"))
 
 
-def _row_ranker(order_col: str):
-    """Per partition, rows sorted by key: emit the number of earlier rows whose key is smaller."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen, first, last = 0, 0, object()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            local = []
-            for key in pdf[order_col].tolist():
-                same = key == last or (key != key and last != last) or (key is None and last is None)
-                if not same:
-                    first, last = seen, key
-                local.append(first)
-                seen += 1
-            yield pdf.assign(_pid=pid, _local=pd.Series(local, dtype="int64", index=pdf.index))
-
-    return run
-
-
 def rank_by(df: DataFrame, order_col: str, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` with SQL ``rank()`` over the whole table by ascending ``order_col`` (nulls first).
 
     Rows are range-partitioned on the key (equal keys share a partition) and
-    ranked inside their partition in one streaming pass; the row counts of
+    ranked inside their partition; the row counts of
     earlier partitions, one number per partition, turn local ranks into
     global ones. The ranked rows are checkpointed once, so the input is
     computed a single time.
@@ -113,16 +62,14 @@ def rank_by(df: DataFrame, order_col: str, name: str = "rank", partitions: int |
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, F.col(order_col).asc_nulls_first()).sortWithinPartitions(
-        F.col(order_col).asc_nulls_first())
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                              T.StructField("_local", T.LongType())])
-    local = ranged.mapInPandas(_row_ranker(order_col), schema).checkpoint(eager=True)
+    key = F.col(order_col).asc_nulls_first()
+    ranged = df.repartitionByRange(parts, key).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(key))).checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_pid")
-    return out.select(*df.columns, (F.col("_off") + F.col("_local") + 1).cast("int").alias(name))
+    return out.select(*df.columns, (F.col("_off") + F.col("_local")).cast("int").alias(name))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float],

@@ -29,7 +29,7 @@ def scene_dates(scenes: DataFrame) -> DataFrame:
     return scenes.select("scene_id", F.to_date("datetime").alias("date"))
 
 
-def scene_cell_counts(chunks: DataFrame, zones: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
+def scene_cell_counts(chunks: DataFrame, zones: DataFrame) -> DataFrame:
     """Per (scene, cell): pixel counts and index sums over the positions stored in all four bands.
 
     Blocks must be on the shared lines that ``zones`` was built on.
@@ -39,17 +39,21 @@ def scene_cell_counts(chunks: DataFrame, zones: DataFrame, clear_classes=indices
     px = explode_pixels(joined, ["green", "red", "nir", "scl", "cells"], ["scene_id"])
     px = px.where(F.col("cells").isNotNull())
     observed = indices.observed_mask(F.col("green"), F.col("red"), F.col("nir"), F.col("scl"), F.lit(True))
-    valid = indices.valid_mask(observed, F.col("scl"), clear_classes)
+    valid = indices.valid_mask(observed, F.col("scl"))
     ndvi = F.when(valid, indices.ndvi(F.col("red"), F.col("nir")))
     ndwi = F.when(valid, indices.ndwi(F.col("green"), F.col("nir")))
     return px.groupBy("scene_id", F.col("cells").alias("cell_idx")).agg(
         F.avg(ndvi).alias("ndvi_mean"), F.stddev_pop(ndvi).alias("ndvi_std"), F.avg(ndwi).alias("ndwi_mean"),
         F.count(F.lit(1)).alias("pixel_count"), F.count_if(observed).alias("observed_count"),
-        F.count_if(valid).alias("valid_count"))
+        F.count_if(valid).alias("valid_count"),
+        F.avg(F.when(observed, indices.ndvi(F.col("red"), F.col("nir")))).alias("unmasked_ndvi"))
 
 
-def finish_silver(counts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Attach capture dates (dropping unlisted scenes) and derive the coverage and clear shares."""
+def finish_silver(counts: DataFrame, dates: DataFrame, unmasked: bool = False) -> DataFrame:
+    """Attach capture dates (dropping unlisted scenes) and derive the coverage and clear shares.
+
+    With ``unmasked``, the column unmasked_ndvi follows: the mean over all observed pixels, clouds included.
+    """
     out = counts.join(dates, "scene_id")
     cov = F.lit(100.0) * F.col("observed_count") / F.col("pixel_count")
     clear = F.when(F.col("observed_count") > 0, F.lit(100.0) * F.col("valid_count") / F.col("observed_count"))
@@ -61,29 +65,28 @@ def finish_silver(counts: DataFrame, dates: DataFrame) -> DataFrame:
         "pixel_count", "observed_count", "valid_count",
         indices.round_half_away(cov, 2).alias("coverage_pct"),
         indices.round_half_away(clear, 2).alias("clear_pct"),
-        F.date_format("date", "yyyy-MM").alias("year_month"))
+        F.date_format("date", "yyyy-MM").alias("year_month"), *(["unmasked_ndvi"] if unmasked else []))
 
 
-def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES,
-                   like: DataFrame | None = None) -> DataFrame:
+def measure_scenes(chunks: DataFrame, zones: DataFrame, scenes: DataFrame, unmasked: bool = False) -> DataFrame:
     """Silver rows for ``scenes`` (rows with scene_id and datetime, typically ready manifest scenes).
 
-    Blocks of other scenes are dropped before any array moves. ``like`` names the blocks that
-    ``zones`` was built on, if these are not ``chunks``.
+    Blocks of other scenes are dropped before any array moves. ``zones`` must be built on ``chunks``.
+    With ``unmasked``, each row also has the mean NDVI without the class mask, from the same pass.
     """
     dates = scene_dates(scenes)
     wanted = chunks.join(dates.select("scene_id"), "scene_id", "left_semi")
-    return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks if like is None else like), zones, clear_classes), dates)
+    return finish_silver(scene_cell_counts(on_shared_lines(wanted, like=chunks), zones), dates, unmasked)
 
 
-def measure_on_raster(chunks: DataFrame, spans: DataFrame, scenes: DataFrame, clear_classes=indices.CLEAR_CLASSES) -> DataFrame:
+def measure_on_raster(chunks: DataFrame, spans: DataFrame, scenes: DataFrame) -> DataFrame:
     """Silver rows for ``scenes``, with cells from the stored zone raster; only these scenes' blocks are read.
 
     ``spans`` covers whole tiles, so blocks of any place and size find their cells without the other scenes' blocks.
     """
     dates = scene_dates(scenes)
     wanted = on_shared_lines(chunks.join(dates.select("scene_id"), "scene_id", "left_semi"))
-    return finish_silver(scene_cell_counts(wanted, block_zones(spans, wanted), clear_classes), dates)
+    return finish_silver(scene_cell_counts(wanted, block_zones(spans, wanted)), dates)
 
 
 def area_series(chunks: DataFrame, scenes: DataFrame, transforms: DataFrame, outline: list[tuple[float, float]]) -> DataFrame:

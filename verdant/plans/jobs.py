@@ -272,14 +272,20 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table_counts(w.silver, w.fact)
 
 
+def _with_and_without_mask(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The fact table without and with the class mask, from one pass over the archive."""
+    w = Warehouse(spark, folder)
+    measured = _written(zonal.measure_scenes(w.chunks, w.zones, w.ready, unmasked=True), "silver_compute")
+    before = measured.where(F.col("observed_count") > 0).select("scene_id", F.col("date").alias("observed_on"), "cell_idx", F.col("unmasked_ndvi").alias("ndvi_mean"))
+    return before, wh.fact_measurement(measured)
+
+
 def mask_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    w = _built(spark, folder)
-    return wh.mask_comparison(w.unmasked_fact(), w.fact)
+    return wh.mask_comparison(*_with_and_without_mask(spark, folder))
 
 
 def low_readings(spark: SparkSession, folder: str) -> DataFrame:
-    w = _built(spark, folder)
-    return wh.low_readings(w.unmasked_fact(), w.fact)
+    return wh.low_readings(*_with_and_without_mask(spark, folder))
 
 
 # Quality ---------------------------------------------------------------------------

@@ -81,11 +81,6 @@ class Warehouse:
     def silver(self) -> DataFrame:
         return zonal.measure_scenes(self.chunks, self.zones, self.ready)
 
-    def unmasked_fact(self) -> DataFrame:
-        """The fact as it would be without the scene-class mask (every observed pixel is clear)."""
-        silver = zonal.measure_scenes(self.chunks, self.zones, self.ready, clear_classes=None)
-        return wh.fact_measurement(silver)
-
     # Star schema ---------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
