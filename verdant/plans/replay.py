@@ -1,12 +1,11 @@
 """Replay of daily intervals in order, from empty tables.
 
 Measurements of a scene do not depend on other scenes, so the scenes of the whole window are measured in one job and staged
-by day, together with their usable observations. The tables are then refreshed one interval after the other, and each passes
+by day, together with their usable observations of the growing season. The tables are then refreshed one interval after the other, and each passes
 on only what it changed:
 
-* the day's measurements join silver, and its usable observations join those of their tile and year, as the files they
-  were staged in;
-* the change table is made anew for the tiles that got observations of the growing season, if the other year has some too.
+* the day's measurements join silver, and its observations join those of their tile and year, as the files they were staged in;
+* the change table is made anew for the tiles that got observations, if the other year has some too.
 
 So an interval's time grows with the tiles it shows, not with the archive. Replaying an interval changes no table.
 """
@@ -55,6 +54,7 @@ class Replay:
         self.region, self.neighbours = (self.spark.read.parquet(f"{self.root}/{name}") for name in ("region", "neighbours"))
         measured = self.spark.read.schema(f"{SILVER_DDL}, day date").parquet(f"{staged}/silver")
         usable = wh.usable_observations(wh.fact_measurement(measured), self.w.dim_date, self.region).join(place, "cell_idx")
+        usable = usable.where("growing_season")  # no other observation has a part in the change table
         usable = usable.withColumns({"day": F.col("observed_on"), "place": F.concat_ws("-", "tile", "year")}).drop("tile")
         usable.repartition("day", "place").write.partitionBy("day", "place").parquet(f"{staged}/observations")
         self.silver.replace(self.spark.createDataFrame([], SILVER_DDL))
@@ -76,7 +76,7 @@ class Replay:
         places = [name.removeprefix("place=") for name in storage.list_children(self.spark, f"{staged}/observations/day={day}")]
         for place in places:
             self.observed.add_folder(place, f"{staged}/observations/day={day}/place={place}")
-        if not places or not wh.GROWING_MONTHS[0] <= day.month <= wh.GROWING_MONTHS[1]:
+        if not places:
             return
         held = self.observed.parts()
         years = {tile: {p for p in held if p.rsplit("-", 1)[0] == tile} for tile in (p.rsplit("-", 1)[0] for p in places)}

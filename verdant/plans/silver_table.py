@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +42,7 @@ class SilverTable:
         self.root = root.rstrip("/")
         self.key = key or KEY
         self.partition = partition
+        self._latest: int | None = None
 
     # Log -----------------------------------------------------------------
     def _numbers(self) -> list[int]:
@@ -55,8 +57,21 @@ class SilverTable:
         return json.loads(storage.read_text(self.spark, f"{self.root}/_log/v={version}/entry.json"))
 
     def latest_version(self) -> int | None:
-        newest_first = reversed(self._numbers())
-        return next((v for v in newest_first if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS")), None)
+        """The newest finished version. What was found before is kept, so that only later entries are looked up."""
+        if self._latest is None:
+            self._latest = max(self.versions(), default=None)
+        else:
+            for v in self._later_entries():
+                if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS"):
+                    self._latest = v
+        return self._latest
+
+    def _later_entries(self) -> Iterator[int]:
+        """Numbers after the newest known version that have an entry, finished or not; no number is left out."""
+        v = self._latest + 1
+        while storage.exists(self.spark, f"{self.root}/_log/v={v}"):
+            yield v
+            v += 1
 
     def _commit(self, version: int, operation: str, schema: T.StructType, months: dict, metrics: dict) -> None:
         entry = {"version": version, "operation": operation,
@@ -95,7 +110,9 @@ class SilverTable:
     # Writes --------------------------------------------------------------
     def _next(self) -> int:
         """A number that no entry has, finished or not."""
-        return max(self._numbers(), default=-1) + 1
+        if self.latest_version() is None:
+            return max(self._numbers(), default=-1) + 1
+        return max(self._later_entries(), default=self._latest) + 1
 
     def _data_folder(self, version: int) -> str:
         """A new folder, also when an earlier attempt at this version left data behind."""
