@@ -9,7 +9,8 @@
 4. What is left is verified on the full sets.
 5. Members of one bucket may be linked although neither is linked to its representative. Nodes of
    buckets that hold several groups are therefore joined on their rarest shingles. Two sets above the threshold always share one of
-   these, at places that leave room for enough common shingles, so this step misses nothing between those nodes.
+   these, at places that leave room for enough common shingles, so this step misses nothing between those nodes. Places and sizes are
+   part of what is joined on: pages of one template, whose common shingles come too late for the threshold, never meet.
 6. The links' connected components are the groups; links found in the last step join whole groups.
 """
 
@@ -21,7 +22,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.texts import full_text, read_documents, select_rows, stored, text_key
@@ -33,6 +34,8 @@ WORDS, SIMILARITY = 5, 80
 BANDS, ROWS = 24, 5
 #: Signature values compared at a time, and the chance at which a pair is given up.
 BATCH, MISS = 20, 1e-7
+#: Sets meet by size class; the sizes in a class differ by less than this factor.
+SIZE_STEP = 1.05
 
 _random = np.random.default_rng(20)
 _MULTIPLIERS = _random.integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -135,10 +138,11 @@ def _explode_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame({"node": np.repeat(rows["node"].to_numpy()[start:start + 64], list(map(len, part))), "shingle": np.concatenate(part)})
 
 
-def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of nodes (a, b) of different groups that can be similar, found on their rarest shingles.
+def rare_shingles(sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """The rarest shingles of each node, of which it shares one with every similar node.
 
-    ``groups`` (node, group) names the nodes to compare. Shingles are ordered by the number of nodes that hold them.
+    ``groups`` (node, group) names the nodes to compare. Shingles are ordered by the number of nodes that hold them. Returns
+    node, group, n (size of the set), shingle and its place in that order.
     """
     sizes = sets.join(groups, "node").select("node", "group", (F.octet_length("shingles") / 8).cast("long").alias("n"))
     shingles = sets.join(groups, "node", "left_semi").mapInPandas(_explode_shingles, "node long, shingle long")
@@ -146,15 +150,40 @@ def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame, similarity: int) ->
     # shingles of one node alone come first in its order and pair with nothing, so only their number counts
     ordered = shingles.join(held, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held")).join(sizes, "node")
     place = (F.col("n") - F.size("held") + F.col("i")).alias("place")
-    front = stored(ordered.select("node", "group", "n", "held", F.posexplode("held").alias("i", "s")).select("node", "group", "n", F.col("s.shingle").alias("shingle"), place).where(
-        100 * (F.col("n") - F.col("place")) >= similarity * F.col("n")), "rare-shingles")
-    mixed = front.groupBy("shingle").agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest")
-    front = front.join(mixed.drop("highest"), "shingle")
-    left, right = (front.select("shingle", "lowest", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "group", "n", "place"))) for end in "ab")
+    return ordered.select("node", "group", "n", "held", F.posexplode("held").alias("i", "s")).select("node", "group", "n", F.col("s.shingle").alias("shingle"), place).where(
+        100 * (F.col("n") - F.col("place")) >= similarity * F.col("n"))
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP))).cast("int")
+
+
+def shingle_meetings(rare: DataFrame, similarity: int) -> DataFrame:
+    """Rows of ``rare_shingles`` that meet: a larger set (columns ending in _a) and a smaller one (_b) of another group.
+
+    The sets share at most what follows the common shingle in the order of either. With a partner at least as large, that must be
+    2 s / (1 + s) of the smaller set for a similarity s, so few of its shingles take part. The larger set meets only the
+    size classes for which it has enough left.
+    """
+    left = F.col("n") - F.col("place")
+    mixed = rare.groupBy("shingle").agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest")
+    rare = rare.join(mixed.drop("highest"), "shingle").withColumn("in_lowest", F.col("group") == F.col("lowest")).drop("lowest")
+    named = lambda end: [F.col(c).alias(f"{c}_{end}") for c in ("node", "group", "n", "place")]
+    smaller = rare.where((100 + similarity) * left >= 2 * similarity * F.col("n")).select("shingle", "in_lowest", _size_class(F.col("n")).alias("size_class"), *named("b"))
+    most = F.least(F.col("n"), ((100 + similarity) * left - similarity * F.col("n")) / similarity)
+    classes = F.sequence(_size_class(similarity * F.col("n") / 100), _size_class(most))
+    # of two groups one is not the lowest, so the largest group is never paired with itself
+    partners = F.when(F.col("in_lowest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    larger = rare.withColumn("size_class", F.explode(classes)).withColumn("in_lowest", F.explode(partners)).select("shingle", "in_lowest", "size_class", *named("a"))
+    return larger.join(smaller, ["shingle", "in_lowest", "size_class"])
+
+
+def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes (a, b) of different groups that can be similar, found on their rarest shingles."""
     room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     able = (100 + similarity) * room >= similarity * (F.col("n_a") + F.col("n_b"))
-    # of two groups one is not the lowest, so the largest group is never paired with itself
-    pairs = left.where("group_a != lowest").drop("lowest").join(right.drop("lowest"), "shingle").where((F.col("group_a") != F.col("group_b")) & able)
+    ordered = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") > F.col("node_b")))
+    pairs = shingle_meetings(stored(rare_shingles(sets, groups, similarity), "rare-shingles"), similarity).where((F.col("group_a") != F.col("group_b")) & ordered & able)
     return pairs.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()
 
 
