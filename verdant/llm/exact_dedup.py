@@ -1,10 +1,12 @@
-"""Exact deduplication: a tree merge of digest runs.
+"""Exact deduplication: a tree merge of sorted digest runs.
 
-Every partition of the input yields a run: one record per distinct text it
-holds, with the best identifier seen and the number of rows. Runs are then merged ``FAN_IN`` at a
-time, level by level, until one run is left. A record only ever stands for
-rows that were already merged, so a text copied into a third of all rows
-reaches any task as at most one record per run.
+Every partition of the input yields a run: one record per distinct text it holds, with the best identifier seen and the
+number of rows. The runs then exchange records in rounds, as in a binomial tree: with run numbers written to the base
+``FAN_IN``, round k clears the k-th digit, so up to ``FAN_IN`` runs meet in the one whose digit is zero. They are sorted by digest and merged
+in one pass, which keeps the best identifier of each text. The number of rounds follows the number of partitions.
+
+A record only ever stands for rows that were already merged, so a text copied into a third of all rows
+reaches any task as at most ``FAN_IN`` records a round. Each round spreads a run over tasks by digest, so no run has to fit into one.
 
 The way back uses the same runs: the final record of a text is handed to its
 run records, and these to the rows of that run, so no task receives a whole
@@ -18,9 +20,8 @@ from pyspark.sql import functions as F
 
 from verdant.llm.texts import full_text, read_documents, select_rows, stored, text_key
 
-FAN_IN = 8
-LEVELS = 2
-RUNS = FAN_IN ** LEVELS
+#: Runs merged together in a round.
+FAN_IN = 32
 
 #: Rows are equal when all of these are: a 256-bit digest, checked by length and a second, unrelated hash.
 IDENTITY = ["digest", "n_bytes", "check"]
@@ -32,13 +33,28 @@ def _digests(docs: DataFrame) -> DataFrame:
     return stored(docs.select(
         "doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
         F.xxhash64(text).alias("check"), text_key(text).alias("text_key"),
-        F.monotonically_increasing_id().alias("row"), F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run")), "digests")
+        F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("run")), "digests")
 
 
 def _best(record: Column, largest: bool) -> Column:
     return F.max(record) if largest else F.min(record)
 
 
+def _merge(records: DataFrame, largest: bool) -> DataFrame:
+    """Runs sorted by digest and merged: one record for each text of a run."""
+    key = ["run", *IDENTITY]
+    return records.repartition(*key).sortWithinPartitions(*key).groupBy(*key).agg(_best(F.col("best"), largest).alias("best"), F.sum("n").alias("n"))
+
+
+def merge_runs(runs: DataFrame, n_runs: int, largest: bool = False) -> DataFrame:
+    """All of the ``n_runs`` runs merged into run 0, in as many rounds as their numbers have digits."""
+    step = 1
+    while step < n_runs:
+        step *= FAN_IN
+        runs = _merge(runs.withColumn("run", F.col("run") - F.col("run") % step), largest)
+    return runs
+
+
 def group_copies(docs: DataFrame, largest: bool = False) -> DataFrame:
     """Find the groups of equal texts and the row of each that stays.
 
@@ -54,10 +70,8 @@ def group_copies(docs: DataFrame, largest: bool = False) -> DataFrame:
     runs = rows.groupBy(*IDENTITY, "run").agg(
         _best(F.struct(has_id.alias("flag"), "doc_id", "row"), largest).alias("best"), F.count("*").alias("n"))
     runs = stored(runs, "runs")
-    merged = runs
-    for _ in range(LEVELS):
-        merged = merged.withColumn("run", F.floor(F.col("run") / FAN_IN)).groupBy(*IDENTITY, "run").agg(
-            _best(F.col("best"), largest).alias("best"), F.sum("n").alias("n"))
+    n_runs = (runs.agg(F.max("run")).first()[0] or 0) + 1
+    merged = merge_runs(runs, n_runs, largest)
     final = runs.select(*IDENTITY, "run").join(merged.drop("run"), IDENTITY)
     return rows.join(final, [*IDENTITY, "run"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
