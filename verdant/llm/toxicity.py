@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.llm.language_id import held_out
@@ -25,6 +25,8 @@ from verdant.llm.texts import full_text, read_documents, stored
 
 #: Labelled texts used for learning, and terms in the learned lexicon.
 SAMPLE, TERMS = 20_000, 3000
+#: Tenths into which each kind of label is dealt: four for the lexicon, four for the trees, two for the calibration.
+PARTS = 10
 #: A term needs this many toxic texts, and these odds against clean ones.
 SUPPORT, ODDS = 5, 8.0
 #: A predicted text scores at least this.
@@ -93,35 +95,43 @@ def _featured(texts: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 def fit_toxicity(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Learn from (text, toxic) rows; returns a function that adds ``score`` to a table with a ``text`` (and drops the text).
 
+    Both kinds of labels are dealt over the three learning parts, each text with its copies in one part. Of a kind with fewer than
+    ``PARTS`` different texts, every part gets all. A column ``weight``, if there is one, counts rows more than once.
     With labels of one kind only, or none, every text gets that kind's score (1 or 0).
     """
-    # made of hashes, so that a text and its copies are in one part
-    part = F.pmod(F.xxhash64("text"), F.lit(10))
-    labelled = labelled.withColumn("part", part)
-    words, trees, rest = labelled.where("part < 4"), labelled.where("part between 4 and 7"), labelled.where("part > 7")
-    kinds = [{r[0] for r in rows.select("toxic").distinct().collect()} for rows in (words, trees, rest)]
-    if any(len(k) < 2 for k in kinds):
-        always = float(min(set().union(*kinds), default=0))
+    kinds = [r[0] for r in labelled.select("toxic").distinct().collect()]
+    if len(kinds) < 2:
+        always = float(max(kinds, default=0))
         return lambda texts: texts.drop("text").withColumn("score", F.lit(always))
-    lexicon = learn_lexicon(words)
-    train = stored(_featured(labelled.where("part >= 4").select("text", "part", F.col("toxic").cast("double").alias("toxic")), lexicon), "toxicity-features")
-    booster = GBTClassifier(featuresCol="features", labelCol="toxic", maxDepth=3, maxIter=20, stepSize=0.2, seed=5)
-    model = booster.fit(train.where("part < 8").coalesce(4))
+    if "weight" not in labelled.columns:
+        labelled = labelled.withColumn("weight", F.lit(1.0))
+    labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
+    kind = Window.partitionBy("toxic")
+    dealt = labelled.select("toxic", "text_hash").distinct().select(
+        "toxic", "text_hash", (F.row_number().over(kind.orderBy("text_hash")) % PARTS).alias("part"), (F.count("*").over(kind) < PARTS).alias("scarce"))
+    labelled = labelled.join(dealt, ["toxic", "text_hash"])
+    lexicon = learn_lexicon(labelled.where("part < 4 or scarce"))
+    train = stored(_featured(labelled.where("part >= 4 or scarce").select("text", "part", "scarce", "weight", F.col("toxic").cast("double").alias("toxic")), lexicon), "toxicity-features")
+    booster = GBTClassifier(featuresCol="features", labelCol="toxic", weightCol="weight", maxDepth=3, maxIter=20, stepSize=0.2, seed=5)
+    model = booster.fit(train.where("part < 8 or scarce").coalesce(4))
     raw = lambda rows: model.transform(rows).withColumn("raw", vector_to_array("probability")[1])
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw(train.where("part > 7").coalesce(4)).select("raw", "toxic"))
+    isotonic = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score")
+    calibration = isotonic.fit(raw(train.where("part >= 8 or scarce").coalesce(4)).select("raw", "toxic", "weight"))
     return lambda texts: calibration.transform(raw(_featured(texts, lexicon)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """text and toxic of about ``sample`` labelled documents, picked by a hash of their ids.
+    """text, toxic and weight of about ``sample`` labelled documents, half of them of each kind where there are enough.
 
+    They are picked by a hash of their ids, and weighted so that both kinds count as in all labels.
     Labels without an id or a value are passed over; of contradicting labels of one id, the toxic one counts.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = min(1.0, sample / max(known.count(), 1))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, min(1.0, sample / 2 / sizes.get(1, 1))).otherwise(min(1.0, sample / 2 / sizes.get(0, 1)))
     # the hash keeps the list near ``sample`` rows whatever the number of labels, so it can be sent to every task
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    return docs.select("doc_id", full_text().alias("text")).join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).withColumn("weight", 1 / share)
+    return docs.select("doc_id", full_text().alias("text")).join(F.broadcast(picked), "doc_id").select("text", "toxic", "weight")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
