@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from verdant.llm import repeated_passages
+from verdant.llm import exact_dedup, near_dedup, repeated_passages
 from verdant.llm.exact_dedup import drop_copies, group_copies
 from verdant.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicate_groups, shingle_set, signature, split_words
 from verdant.llm.repeated_passages import LENGTH, merged_order, remove_repeated_passages
@@ -24,6 +24,16 @@ def test_exact_groups_name_one_row_each(odd):
         assert sum(r.kept for r in rows) == 1
 
 
+def test_runs_merge_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
+    rows = [(i, prose(i % 7 if i % 3 else 0, 5), "en", "a") for i in range(200)]
+    found = group_copies(table(spark, rows).repartition(11)).collect()
+    ids = defaultdict(list)
+    for i, text, *_ in rows:
+        ids[text].append(i)
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {i: (min(ids[t]), len(ids[t]), i == min(ids[t])) for i, t, *_ in rows}
+
+
 def test_largest_id_stays_when_asked(odd):
     kept = {r.doc_id for r in group_copies(odd, largest=True).where("kept and group_size = 4").collect()}
     assert kept == {2}
@@ -63,6 +73,30 @@ def test_near_groups_match_brute_force(spark):
     assert 12 < len(set(label.values())) < len(rows)
 
 
+def shingle_tables(spark, texts):
+    """Shingle sets of the texts, each a group of its own."""
+    sets = [(i, shingle_set(split_words(t)).tobytes()) for i, t in enumerate(texts)]
+    return spark.createDataFrame(sets, "node long, shingles binary"), spark.createDataFrame([(i, i) for i, _ in sets], "node long, group long")
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    texts = [t for _, t, *_ in near_copies()] + [" ".join(prose(100, 150).split()[i:]) for i in range(1, 30)]
+    sets, groups = shingle_tables(spark, texts)
+    own = {r.node: set(np.frombuffer(r.shingles, np.uint64).tolist()) for r in sets.collect()}
+    similar = {(a, b) for a in own for b in range(a) if 100 * len(own[a] & own[b]) >= 85 * len(own[a] | own[b])}
+    found = {(r.a, r.b) for r in near_dedup._rare_shingle_pairs(sets, groups, 85).collect()}
+    assert len(similar) > 100 and similar <= found
+
+
+def test_pages_of_one_template_do_not_all_meet(spark):
+    # made-up pages: 200 words of template around 24 to 32 words of their own, so about 75 % alike
+    template, met = prose(4, 200), []
+    for n in (100, 200, 400):
+        sets, groups = shingle_tables(spark, [f"{template} {prose(7000 + i, 24 + i % 9)}" for i in range(n)])
+        met.append(near_dedup.shingle_meetings(near_dedup.rare_shingles(sets, groups, 85), 85).count())
+    assert met[2] <= 4 * met[0] + 400 and met[2] < 4000
+
+
 def test_near_duplicates_on_odd_rows(odd, none):
     found = near_duplicate_groups(odd).collect()
     assert len(found) == odd.count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm import language_id
 from verdant.llm.language_id import document_languages, drop_unidentified, fit_language_model, identify_language, letter_features
+from verdant.llm.linear_svm import fit_linear_svm
 from verdant.llm.personal_data import estimate_reliability, find_personal_data, luhn
 from verdant.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -38,9 +39,9 @@ def test_copies_count_once_in_the_language_sample(spark):
     texts = spark.createDataFrame(rows, "text string, lang string")
     seen = []
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(language_id, "letter_features", lambda text: seen.append(text) or letter_features(text))
+        patch.setattr(language_id, "fit_linear_svm", lambda x, own: seen.append(x) or fit_linear_svm(x, own))
         fit_language_model(texts, sample=20)
-    assert sorted(seen) == sorted({t for t, _ in rows})
+    assert all(sorted(map(bytes, x)) == sorted(bytes(letter_features(t)) for t in {t for t, _ in rows}) for x in seen) and seen
 
 
 def test_texts_stay_when_no_language_is_known(odd):
@@ -64,6 +65,17 @@ def test_held_out_toxicity(spark, data_dir):
     assert share[1] > 0.75 and share[0] < 0.02
 
 
+@pytest.mark.parametrize("n_toxic", [3, 25])
+def test_few_toxic_labels_still_teach(spark, n_toxic):
+    # made-up texts: the toxic ones shout
+    toxic = [(f"{prose(i, 12).upper()} you glorbax!!!", 1) for i in range(n_toxic)]
+    clean = [(prose(1000 + i, 30), 0) for i in range(200)]
+    score = fit_toxicity(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    found = score(spark.createDataFrame([(0, prose(5000, 12).upper() + " you glorbax!!!"), (1, prose(5001, 30))], "doc_id long, text string")).collect()
+    by_id = {r.doc_id: r.score for r in found}
+    assert by_id[0] > 0.5 > 0.1 > by_id[1]
+
+
 def test_toxicity_without_both_labels(spark, odd):
     one_kind = spark.createDataFrame([("a text", 0), ("another", 0)], "text string, toxic int")
     assert {r.score for r in fit_toxicity(one_kind)(odd.select("doc_id", "text")).collect()} == {0.0}

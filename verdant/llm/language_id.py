@@ -50,6 +50,12 @@ def letter_features(text: str) -> np.ndarray:
     return counts / max(float(np.sqrt(counts @ counts)), 1e-9)
 
 
+@F.pandas_udf(T.BinaryType())
+def _packed_features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        yield pd.Series([letter_features(t).astype(np.float32).tobytes() for t in texts], dtype=object)
+
+
 def letters_in(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
@@ -85,11 +91,15 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") > 0)).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
-    each = sample / max(len(sizes), 1)
-    share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))]) if sizes else None
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct().collect() if sizes else []
-    picked.sort(key=lambda r: (r["lang"], r["text"]))
-    x = np.array([letter_features(r["text"]) for r in picked], np.float32).reshape(-1, BUCKETS)
+    if not sizes:
+        return LanguageModel({}, np.zeros((0, BUCKETS + 1), np.float32), {})
+    each = sample / len(sizes)
+    share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))])
+    chosen = labelled.withColumn("text_hash", F.xxhash64("text")).where(F.pmod("text_hash", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    # the texts stay where they are; only their features, which are of fixed size, come to the driver
+    picked = chosen.dropDuplicates(["lang", "text_hash"]).select("lang", "text_hash", _packed_features("text").alias("features")).collect()
+    picked.sort(key=lambda r: (r["lang"], r["text_hash"]))
+    x = np.frombuffer(b"".join(r["features"] for r in picked), np.float32).reshape(-1, BUCKETS)
     langs = np.array([r["lang"] for r in picked], object)
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs)):
