@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import change as chg
-from verdant.operators import alerts, grid, lineage, manifest as mf, mosaic, quality as qc, raster, upkeep, warehouse as wh, zonal
+from verdant.operators import alerts, grid, haze, lineage, manifest as mf, mosaic, outlines, quality as qc, raster, significance, upkeep, warehouse as wh, zonal
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
 from verdant.session import checkpoint_root, fresh_folder
@@ -502,6 +502,24 @@ def loss_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.loss_alerts(_built(spark, folder).usable)
 
 
+def haze_scenes(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each scene's readings lie from those of the dates before and after; hazy scenes lie below."""
+    return haze.haze_scenes(_built(spark, folder).usable)
+
+
+def loss_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each cell's fall between the two summers is more than chance, given how many cells are tested."""
+    w = _built(spark, folder)
+    return significance.loss_significance(w.usable, w.yoy)
+
+
+def loss_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the map layer of lost vegetation, one polygon per connected patch, and return it as read back."""
+    w = _built(spark, folder).materialize("change")
+    patches = chg.loss_patches(w.change, w.edges)
+    return _written(outlines.loss_outlines(w.change, patches, w.cells, w.chunks, w.headers), "loss_outlines")
+
+
 def scene_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """How far every catalog scene got towards the yearly composite, and what stopped it."""
     w = Warehouse(spark, folder).materialize("zones", "silver")
