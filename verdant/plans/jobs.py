@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import change as chg
+from verdant.operators import change as chg, land_types as land
 from verdant.operators import alerts, grid, haze, lineage, manifest as mf, mosaic, outlines, quality as qc, raster, significance, upkeep, warehouse as wh, zonal
 from verdant.plans.silver_table import SilverTable
 from verdant.plans.warehouse import Warehouse
@@ -507,6 +507,11 @@ def haze_scenes(spark: SparkSession, folder: str) -> DataFrame:
     return haze.haze_scenes(_built(spark, folder).usable)
 
 
+def land_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Land cells grouped by the shape of their growing season, the greenest type first."""
+    return land.land_types(_built(spark, folder).usable)
+
+
 def loss_significance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each cell's fall between the two summers is more than chance, given how many cells are tested."""
     w = _built(spark, folder)
