@@ -76,6 +76,21 @@ def test_measurements_count_and_average_per_cell(spark):
         assert r.year_month == "2025-07"
 
 
+def test_bands_are_shuffled_once(spark):
+    chunks = chunks_df(spark, [chunk_rows("s", "T", band, 0, 0, [[4] * 4] * 4) for band in ("B03", "B04", "B08", "SCL")])
+    zones = grid.zone_blocks(chunks, _headers(spark, ["s"]), _cells(spark))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a zone raster too large to broadcast
+    try:
+        plan = zonal.scene_cell_counts(chunks, zones)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    aligned = next(i for i, line in enumerate(lines) if "SortAggregate(key=[scene_id" in line and "row0" in line)
+    joined = max(i for i, line in enumerate(lines[:aligned]) if "SortMergeJoin" in line)
+    assert not any("Exchange" in line for line in lines[joined:aligned])
+
+
 @pytest.mark.parametrize("sample", ["sf0.001"])
 def test_silver_matches_reference_sql(spark, data_dir, sample):
     from verdant.plans.warehouse import Warehouse

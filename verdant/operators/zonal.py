@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from verdant.functions import geo, indices
 from verdant.operators.grid import ORIGIN_KEY
 from verdant.operators.zone_raster import block_zones, outline_spans
-from verdant.sources.bronze import aligned_blocks, explode_pixels, on_shared_lines, scene_tiles
+from verdant.sources.bronze import BLOCK_KEY, aligned_blocks, explode_pixels, on_shared_lines, scene_tiles
+from verdant.sources.catalog import NEEDED_BANDS
 
 SILVER_COLUMNS = ["scene_id", "date", "cell_idx", "ndvi_mean", "ndvi_std", "ndwi_mean", "pixel_count",
                   "observed_count", "valid_count", "coverage_pct", "clear_pct", "year_month"]
@@ -34,8 +35,9 @@ def scene_cell_counts(chunks: DataFrame, zones: DataFrame) -> DataFrame:
 
     Blocks must be on the shared lines that ``zones`` was built on.
     """
-    blocks = aligned_blocks(chunks)
-    joined = blocks.join(zones, ORIGIN_KEY)
+    # The zones go to the blocks: one row per scene and place is small beside the four bands, which so move only once.
+    places = chunks.where(F.col("band") == NEEDED_BANDS[0]).select(*BLOCK_KEY).distinct()
+    joined = aligned_blocks(chunks).join(places.join(zones, ORIGIN_KEY), BLOCK_KEY)
     px = explode_pixels(joined, ["green", "red", "nir", "scl", "cells"], ["scene_id"])
     px = px.where(F.col("cells").isNotNull())
     observed = indices.observed_mask(F.col("green"), F.col("red"), F.col("nir"), F.col("scl"), F.lit(True))
