@@ -45,6 +45,23 @@ def test_empty_lines_across_blocks(spark):
     assert (r.zero_cols, r.first_zero_col, r.last_zero_col) == (3, 0, 3)
 
 
+def test_empty_lines_of_large_blocks_and_odd_strips(spark):
+    tall = [[0, 0, int(r in (3, 70))] for r in range(130)]  # more lines than one number has bits
+    rows = [chunk_rows("s", "T", "B04", 5, 0, tall), chunk_rows("s", "T", "B04", 5, 3, [[0]] * 66 + [[9]] + [[0]] * 63),
+            chunk_rows("s", "U", "B04", 0, 0, [[0, 7]] * 7)]  # the same scene on a second tile, with strips of its own
+    r = raster.empty_lines(chunks_df(spark, rows)).collect()[0]
+    assert (r.zero_rows, r.first_zero_row, r.last_zero_row) == (130 - 3 - 2, 7, 134)
+    assert (r.zero_cols, r.first_zero_col, r.last_zero_col) == (1, 0, 0)
+
+
+def test_empty_lines_combines_blocks_before_lines(spark):
+    wide = [chunk_rows("s", "T", "B04", 0, 8 * k, [[0] * 8] * 8) for k in range(40)]
+    df = raster.empty_lines(chunks_df(spark, wide).repartition(1))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # lines are only told apart above the aggregation that joins the blocks of a strip
+    assert plan.count("bit_and") == 2 and df.first().zero_rows == 8 and df.first().zero_cols == 320
+
+
 def test_class_histogram_includes_empty_and_unknown_classes(spark):
     df = chunks_df(spark, [chunk_rows("s", "T", "SCL", 0, 0, [[4, 4], [9, 13]])])
     rows = {r.code: r for r in raster.class_histogram(df).collect()}

@@ -16,6 +16,8 @@ from verdant.functions import indices
 from verdant.sources.bronze import aligned_blocks, explode_pixels, latest_blocks, latest_summaries, on_shared_lines
 
 REFLECTANCE_BANDS = ["B03", "B04", "B08"]
+#: Lines whose marks share one bigint; its sign bit stays free.
+LINES_PER_NUMBER = 63
 
 
 def raster_metadata(headers: DataFrame) -> DataFrame:
@@ -134,27 +136,36 @@ def index_profile(chunks: DataFrame) -> DataFrame:
 def empty_lines(chunks: DataFrame) -> DataFrame:
     """Rows and columns whose stored pixels are all zero, per scene band: count, first and last.
 
-    Each block reports per-line "all zero" flags from its array; lines are then
-    combined across blocks, so a shuffle moves one row per block line.
+    Each block reports one bit per line, set if the line's pixels are all zero. Blocks beside each other are combined
+    bit by bit, so single lines only appear once per strip of blocks.
     """
     w, h = F.col("width"), F.col("height")
     vals = F.col("pixel_values")
-    row_flags = F.transform(F.sequence(F.lit(0), h - 1), lambda r: F.struct(
-        (F.col("row0") + r).alias("line"), F.forall(F.slice(vals, r * w + 1, w), lambda v: v == 0).alias("zero")))
-    col_flags = F.transform(F.sequence(F.lit(0), w - 1), lambda c: F.struct(
-        (F.col("col0") + c).alias("line"),
-        F.forall(F.sequence(F.lit(0), h - 1), lambda r: F.element_at(vals, r * w + c + 1) == 0).alias("zero")))
-    blocks = latest_summaries(on_shared_lines(chunks), F.struct(row_flags.alias("rows"), col_flags.alias("cols")))
-
-    def lines(field, kind):
-        per = blocks.select("scene_id", "band", F.explode(f"summary.{field}").alias("f")).groupBy(
-            "scene_id", "band", F.col("f.line").alias("line")).agg(F.bool_and("f.zero").alias("zero"))
+
+    def marks(size, is_zero):
+        """Bits of the lines that are all zero, ``LINES_PER_NUMBER`` to a number."""
+        def number(first):
+            return F.aggregate(F.sequence(first, F.least(first + LINES_PER_NUMBER, size) - 1), F.lit(0).cast("bigint"), lambda bits, line: bits + F.when(
+                is_zero(line), F.call_function("shiftleft", F.lit(1).cast("bigint"), line - first)).otherwise(0))
+        return F.transform(F.sequence(F.lit(0), size - 1, F.lit(LINES_PER_NUMBER)), number)
+
+    rows = marks(h, lambda r: F.forall(F.slice(vals, r * w + 1, w), lambda v: v == 0))
+    cols = marks(w, lambda c: F.forall(F.sequence(F.lit(0), h - 1), lambda r: F.element_at(vals, r * w + c + 1) == 0))
+    blocks = latest_summaries(on_shared_lines(chunks), F.struct(rows.alias("rows"), cols.alias("cols")))
+
+    def lines(field, start, size, kind):
+        strip = ["scene_id", "band", "tile", start, size, "part"]
+        strips = blocks.select(*strip[:-1], F.posexplode(f"summary.{field}").alias("part", "bits")).groupBy(*strip).agg(F.bit_and("bits").alias("bits"))
+        first = F.col("part") * LINES_PER_NUMBER
+        single = strips.select("*", F.explode(F.sequence(first, F.least(first + LINES_PER_NUMBER, F.col(size)) - 1)).alias("at"))
+        per = single.groupBy("scene_id", "band", (F.col(start) + F.col("at")).alias("line")).agg(
+            F.bool_and(F.getbit("bits", F.col("at") - first) == 1).alias("zero"))
         z = F.when(F.col("zero"), F.col("line"))
         return per.groupBy("scene_id", "band").agg(
             F.count_if("zero").alias(f"zero_{kind}s"), F.min(z).alias(f"first_zero_{kind}"),
             F.max(z).alias(f"last_zero_{kind}"))
 
-    out = lines("rows", "row").join(lines("cols", "col"), ["scene_id", "band"])
+    out = lines("rows", "row0", "height", "row").join(lines("cols", "col0", "width", "col"), ["scene_id", "band"])
     return out.select("scene_id", "band", "zero_rows", "first_zero_row", "last_zero_row",
                       "zero_cols", "first_zero_col", "last_zero_col")
 
