@@ -3,10 +3,10 @@
 Each stage takes (spark, docs, folder) and returns a table that is written as Parquet and read again as the next
 stage's ``docs``. All but the last return the columns of ``documents``:
 
-1. documents whose text has no language are dropped, and missing languages are filled in;
+1. documents whose text has no language are dropped; missing and wrong languages are set right;
 2. of equal texts one document stays;
 3. of near-duplicates one document stays;
-4. sources are mixed to their target weights, in shuffled order;
+4. the languages of each source are mixed to their target weights, in shuffled order;
 5. what is left is encoded.
 """
 
@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdant.llm.chunked_bpe import encode_documents
 from verdant.llm.exact_dedup import drop_copies
 from verdant.llm.language_id import drop_unidentified
 from verdant.llm.mixing import mix_sources
 from verdant.llm.near_dedup import drop_near_duplicates
-from verdant.llm.texts import read_documents, stored
+from verdant.llm.texts import read_documents, stored, unused_name
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mix_sources(docs).select(*docs.columns)
+    """Each language of a source counts as a source of its own, so that small languages are lifted too."""
+    source = unused_name(docs, "_source")
+    by_language = docs.withColumns({source: F.col("source"), "source": F.struct("source", "lang")})
+    return mix_sources(by_language).withColumn("source", F.col(source)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

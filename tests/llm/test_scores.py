@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from verdant.llm import language_id
 from verdant.llm.language_id import document_languages, drop_unidentified, fit_language_model, identify_language, letter_features
 from verdant.llm.linear_svm import fit_linear_svm
@@ -57,6 +58,24 @@ def test_missing_languages_are_filled_in(spark, sample):
     assert kept.where("doc_id % 4 = 0").agg(F.avg((F.col("lang") == F.col("truth")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_language_that_the_text_contradicts_is_replaced(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text", F.col("lang").alias("truth"))
+    wrong = docs.withColumn("lang", F.when(F.col("doc_id") % 20 == 0, F.when(F.col("truth") == "de", "en").otherwise("de")).otherwise(F.col("truth")))
+    kept = drop_unidentified(wrong)
+    right = F.avg((F.col("lang") == F.col("truth")).cast("int"))
+    assert kept.where("doc_id % 20 = 0").agg(right).first()[0] > 0.5
+    assert kept.where("doc_id % 20 != 0").agg(right).first()[0] == 1
+
+
+def test_languages_found_decide_the_mix(spark):
+    # made-up texts: of one source, a tenth is in a small language
+    rows = [(i, prose(i, 40), "en" if i % 10 else "de", "web") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns and {r.source for r in mixed.collect()} == {"web"}
+    assert mixed.where("lang = 'de'").count() > 1.4 * 200 and mixed.where("lang = 'en'").count() < 1800
+
+
 def test_held_out_toxicity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

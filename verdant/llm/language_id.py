@@ -10,23 +10,27 @@ root and scaled to length 1. The machines are fitted on at most ``SAMPLE`` label
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.llm.linear_svm import fit_linear_svm
-from verdant.llm.texts import full_text, read_documents, unused_name
+from verdant.llm.texts import decompress, full_text, read_documents, unused_name
 
 #: Labelled texts used for fitting, over all languages.
 SAMPLE = 4000
 BUCKETS = 4096
 UNDETERMINED = "und"
+#: From this score on, the language found in a text replaces another one given for it.
+CERTAIN = 0.95
 
 #: ISO 639-1 codes of closely related languages. A language not listed is a family of its own.
 FAMILIES = {
@@ -52,8 +56,10 @@ def letter_features(text: str) -> np.ndarray:
 
 @F.pandas_udf(T.BinaryType())
 def _packed_features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Compressed, as most of a text's features are zero."""
+    compress = zstandard.ZstdCompressor().compress
     for texts in batches:
-        yield pd.Series([letter_features(t).astype(np.float32).tobytes() for t in texts], dtype=object)
+        yield pd.Series([compress(letter_features(t).astype(np.float32).tobytes()) for t in texts], dtype=object)
 
 
 def letters_in(text: str | None) -> bool:
@@ -99,7 +105,9 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     # the texts stay where they are; only their features, which are of fixed size, come to the driver
     picked = chosen.dropDuplicates(["lang", "text_hash"]).select("lang", "text_hash", _packed_features("text").alias("features")).collect()
     picked.sort(key=lambda r: (r["lang"], r["text_hash"]))
-    x = np.frombuffer(b"".join(r["features"] for r in picked), np.float32).reshape(-1, BUCKETS)
+    x = np.empty((len(picked), BUCKETS), np.float32)
+    for row, r in zip(x, picked):
+        row[:] = np.frombuffer(decompress(r["features"]), np.float32)
     langs = np.array([r["lang"] for r in picked], object)
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs)):
@@ -113,7 +121,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     return LanguageModel(families, family_weights, pairs)
 
 
-def identify_language(model: LanguageModel, text: Column) -> Column:
+def identify_language(model: LanguageModel | HalvedModel, text: Column) -> Column:
     """Struct of lang_pred and score (0 to 1) for every whole text; texts without a letter are ``und`` with score 0."""
 
     @F.pandas_udf("lang_pred string, score double")
@@ -129,21 +137,41 @@ def held_out(share: int, rest: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % share == rest
 
 
-@F.pandas_udf(T.BooleanType())
-def has_letters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([letters_in(t) for t in texts], dtype=bool)
+@dataclass
+class HalvedModel:
+    """Two models, each fitted without the texts that it judges, so that no text is judged by what was learned from its own label."""
+    models: list[LanguageModel]
+
+    @staticmethod
+    def half(text: Column) -> Column:
+        return F.crc32(text.cast("binary")) % 2
+
+    def predict(self, text: str) -> tuple[str, float]:
+        return self.models[zlib.crc32(text.encode(errors="replace")) % 2].predict(text)
+
+    def known(self) -> list[str]:
+        """Languages that both models can tell."""
+        first, second = ({code for codes in m.families.values() for code in codes} for m in self.models)
+        return sorted(first & second)
+
+
+def fit_halved_model(labelled: DataFrame) -> HalvedModel:
+    first, second = (fit_language_model(labelled.where(HalvedModel.half(full_text()) != k)) for k in (0, 1))
+    return HalvedModel([first if first.families else second, second if second.families else first])  # few texts may all lie in one half
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language (null, empty or without letters).
+    """``docs`` without the rows whose text has no language (null, empty or without letters), with ``lang`` set right.
 
-    This depends on the text alone, so a table without any ``lang`` keeps its texts. A missing ``lang`` is filled with the
-    language found by a model of the other rows, if there are any; all other values stay.
+    What is dropped depends on the text alone, so a table without any ``lang`` keeps its texts. Every text's language is found by
+    a model of the labelled texts, if there are any. It fills a missing ``lang`` and replaces one that the text clearly
+    contradicts; all other values stay.
     """
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    found = identify_language(fit_language_model(docs), unlabelled)["lang_pred"]
-    return docs.where(has_letters(full_text())).withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(UNDETERMINED))))
+    model = fit_halved_model(docs)
+    found = identify_language(model, full_text())
+    language = F.nullif(found["lang_pred"], F.lit(UNDETERMINED))
+    contradicted = F.col("lang").isin(model.known()) & (found["score"] >= CERTAIN)
+    return docs.where(full_text().rlike(r"\p{L}")).withColumn("lang", F.when(contradicted, language).otherwise(F.coalesce("lang", language)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
