@@ -46,3 +46,15 @@ def test_land_cells(spark):
     cells = spark.createDataFrame(rows, "cell_idx bigint, cell_id string, lat double, lon double, area_km2 double, pixels_in_tile bigint, water_pct double")
     assert {r.cell_idx: (r.in_tile, r.is_land, r.water_pct) for r in wh.dim_region(cells).collect()} == {
         1: (True, True, 89.9), 2: (True, False, 90.0), 3: (True, False, None), 4: (False, False, 0.0)}
+
+
+def test_composites_after_steps_equal_those_of_the_observations_so_far(spark):
+    days = [date(2025, 7, 1), date(2025, 9, 5), date(2026, 7, 3)]
+    data = [(cell, f"s{step}-{k}", days[step], days[step].year, (7 * cell + 3 * step + k) % 10 / 10, step != 1, True, "t", step)
+            for cell in (1, 2) for step in range(cell - 1, 3) for k in range(3)]
+    obs = spark.createDataFrame(data, f"{OBSERVED}, tile string, step int")
+    steps = spark.createDataFrame([("t", 0), ("t", 1), ("t", 2), ("u", 1)], "tile string, step int")
+    found = wh.composites_after(obs, steps)
+    for step in range(3):
+        expected = wh.cell_year_composite(obs.where(f"step <= {step}"))
+        assert sorted(found.where(f"step = {step}").select(*expected.columns).collect()) == sorted(expected.collect())

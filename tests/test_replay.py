@@ -37,6 +37,26 @@ def test_days_in_order_give_the_tables_of_a_full_build(spark, data_dir, work):
     assert rows(replay.result(), expected.columns) == changed
 
 
+def test_intervals_derived_together_run_no_jobs_of_their_own(spark, data_dir, work):
+    replay = Replay(Warehouse(spark, os.path.join(data_dir, "sf0.001")), f"{work}/replay", RunLog(spark, f"{work}/log"))
+    replay.prepare()
+    days = [date(year, 6, 15) + timedelta(k) for year in (2025, 2026) for k in range(60)]
+    replay.derive(days)
+    spark.sparkContext.setJobGroup("refresh", "days after another")
+    sizes = []
+    for day in days:
+        replay.refresh(day)
+        sizes.append(len(replay.change.folders()))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("refresh")
+    spark.sparkContext.setJobGroup("checks", "")
+    assert sizes[59] == 0 < sizes[-1]  # cells enter the table in the second summer
+
+    together = replay.result()
+    before = rows(together, together.columns)
+    replay.refresh(days[-1])  # derives this day anew, from all that is held
+    assert before and rows(replay.result(), together.columns) == before
+
+
 def test_window_without_scenes(spark, data_dir, work):
     w, log = Warehouse(spark, os.path.join(data_dir, "sf0.001")), RunLog(spark, f"{work}/log")
     assert Replay(w, f"{work}/replay", log, "2030-01-01", "2030-01-03").run().count() == 0

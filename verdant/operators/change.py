@@ -31,25 +31,28 @@ class ChangeRules:
     rotation_late_peak: float = 0.5
 
 
-def year_over_year(composite: DataFrame, earlier: int = 2025, later: int = 2026, min_obs: int = 4) -> DataFrame:
-    """Cells with at least ``min_obs`` summer observations in both years, with the deltas."""
+def year_over_year(composite: DataFrame, earlier: int = 2025, later: int = 2026, min_obs: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
+    """Cells with at least ``min_obs`` summer observations in both years, with the deltas.
+
+    ``by`` names columns that tell apart several composites in one table, here and in the functions below.
+    """
     def year(y, tag):
         return composite.where((F.col("year") == y) & (F.col("n_summer_obs") >= min_obs)).select(
-            "cell_idx", F.col("ndvi_summer_median").alias(f"summer_{tag}"),
+            "cell_idx", *by, F.col("ndvi_summer_median").alias(f"summer_{tag}"),
             F.col("ndvi_season_p90").alias(f"peak_{tag}"), F.col("n_summer_obs").alias(f"n_obs_{tag}"))
     e, l = str(earlier), str(later)
-    j = year(earlier, e).join(year(later, l), "cell_idx")
+    j = year(earlier, e).join(year(later, l), ["cell_idx", *by])
     return j.select(
-        "cell_idx", f"summer_{e}", f"summer_{l}", (F.col(f"summer_{l}") - F.col(f"summer_{e}")).alias("delta_summer"),
+        "cell_idx", *by, f"summer_{e}", f"summer_{l}", (F.col(f"summer_{l}") - F.col(f"summer_{e}")).alias("delta_summer"),
         f"peak_{e}", f"peak_{l}", (F.col(f"peak_{l}") - F.col(f"peak_{e}")).alias("delta_peak"),
         f"n_obs_{e}", f"n_obs_{l}")
 
 
-def neighbour_context(yoy: DataFrame, edges: DataFrame) -> DataFrame:
+def neighbour_context(yoy: DataFrame, edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Median summer change and count of each changed cell's neighbours that are themselves changed."""
-    deltas = yoy.select(F.col("cell_idx").alias("neighbour_idx"), F.col("delta_summer").alias("_nd"))
-    linked = edges.join(yoy.select("cell_idx"), "cell_idx", "left_semi").join(deltas, "neighbour_idx")
-    return linked.groupBy("cell_idx").agg(F.median("_nd").alias("neighbour_delta_summer"),
+    deltas = yoy.select(F.col("cell_idx").alias("neighbour_idx"), *by, F.col("delta_summer").alias("_nd"))
+    linked = edges.join(deltas, "neighbour_idx").join(yoy.select("cell_idx", *by), ["cell_idx", *by], "left_semi")
+    return linked.groupBy("cell_idx", *by).agg(F.median("_nd").alias("neighbour_delta_summer"),
                                           F.count(F.lit(1)).alias("n_neighbours"))
 
 
@@ -65,10 +68,10 @@ def change_label(rules: ChangeRules = ChangeRules(), later: int = 2026):
 
 
 def labelled_change(yoy: DataFrame, region: DataFrame, context: DataFrame,
-                    rules: ChangeRules = ChangeRules(), later: int = 2026) -> DataFrame:
+                    rules: ChangeRules = ChangeRules(), later: int = 2026, by: tuple[str, ...] = ()) -> DataFrame:
     """Deltas, location, neighbour context and label of each cell, which depend on its surroundings only."""
     located = yoy.join(region.select("cell_idx", "cell_id", "lat", "lon"), "cell_idx")
-    j = located.join(context, "cell_idx", "left")
+    j = located.join(context, ["cell_idx", *by], "left")
     j = j.withColumn("local_excess", F.col("delta_summer") - F.col("neighbour_delta_summer"))
     return j.withColumn("label", change_label(rules, later))
 

@@ -7,7 +7,7 @@ incrementally with a lookback window, like a daily warehouse load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.manifest import day_spine
@@ -114,17 +114,35 @@ def usable_observations(fact: DataFrame, dates: DataFrame, region: DataFrame,
                       F.col("month").between(*GROWING_MONTHS).alias("growing_season"))
 
 
+def _composite_columns() -> dict[str, Column]:
+    """The exact summer median and growing-season 90th percentile of a cell-year's observations, with counts."""
+    summer = F.when(F.col("in_summer_window"), F.col("ndvi_mean"))
+    season = F.when(F.col("growing_season"), F.col("ndvi_mean"))
+    return {"ndvi_summer_median": F.percentile(summer, 0.5), "n_summer_obs": F.count_if(F.col("in_summer_window")),
+            "ndvi_season_p90": F.percentile(season, 0.9), "n_season_obs": F.count_if(F.col("growing_season"))}
+
+
 def cell_year_composite(obs: DataFrame) -> DataFrame:
     """Per (cell, year): exact summer median and growing-season 90th percentile with counts.
 
     A cell-year holds at most a few hundred observations, so exact
     per-group quantiles are cheap.
     """
-    summer = F.when(F.col("in_summer_window"), F.col("ndvi_mean"))
-    season = F.when(F.col("growing_season"), F.col("ndvi_mean"))
-    return obs.groupBy("cell_idx", "year").agg(
-        F.median(summer).alias("ndvi_summer_median"), F.count_if(F.col("in_summer_window")).alias("n_summer_obs"),
-        F.percentile(season, 0.9).alias("ndvi_season_p90"), F.count_if(F.col("growing_season")).alias("n_season_obs"))
+    return obs.groupBy("cell_idx", "year").agg(*[c.alias(name) for name, c in _composite_columns().items()])
+
+
+def composites_after(obs: DataFrame, steps: DataFrame) -> DataFrame:
+    """The yearly composite as it stood after each of several steps, in one pass over the observations.
+
+    ``obs`` has usable observations with their tile and the ``step`` that added them. ``steps`` lists the steps to report
+    per tile (tile, step, and any columns to keep). A cell-year has no row for steps before its first observation.
+    """
+    years = obs.groupBy("tile", "cell_idx", "year").agg(F.min("step").alias("_first"))
+    asked = years.join(F.broadcast(steps), "tile").where(F.col("step") >= F.col("_first")).drop("_first").withColumn("_asked", F.lit(True))
+    so_far = Window.partitionBy("cell_idx", "year").orderBy("step").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = obs.select("cell_idx", "year", "step", "ndvi_mean", "in_summer_window", "growing_season").unionByName(asked, allowMissingColumns=True)
+    return rows.withColumns({name: c.over(so_far) for name, c in _composite_columns().items()}).where("_asked").select(
+        "cell_idx", "year", *[c for c in steps.columns], *_composite_columns())
 
 
 def approx_cell_year_composite(obs: DataFrame, accuracy: int = 10000) -> DataFrame:

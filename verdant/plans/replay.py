@@ -1,17 +1,19 @@
 """Replay of daily intervals in order, from empty tables.
 
 Measurements of a scene do not depend on other scenes, so the scenes of the whole window are measured in one job and staged
-by day, together with their usable observations of the growing season. The tables are then refreshed one interval after the other, and each passes
-on only what it changed:
+by day, together with their usable observations of the growing season. The change table after a day depends on the
+observations up to that day only. So one more job derives it for all days, reading each observation once. The tables are then
+refreshed one interval after the other, and each passes on only what it changed:
 
 * the day's measurements join silver, and its observations join those of their tile and year, as the files they were staged in;
-* the change table is made anew for the tiles that got observations, if the other year has some too.
+* the change table gets new rows for the tiles that got observations, if the other year has some too.
 
-So an interval's time grows with the tiles it shows, not with the archive. Replaying an interval changes no table.
+So the number of jobs does not grow with the number of intervals. Replaying an interval changes no table.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,6 +42,7 @@ class Replay:
         self.silver = SilverTable(self.spark, f"{self.root}/silver")
         self.observed = SilverTable(self.spark, f"{self.root}/observations", key=["cell_idx", "scene_id"], partition="place")  # tile and year
         self.change = SilverTable(self.spark, f"{self.root}/change", key=["cell_idx"], partition="tile")
+        self.derived: dict[date, str] = {}  # where the change table's rows after a day are staged
 
     def prepare(self) -> None:
         """Stage the window's measurements by day and tile, publish what all intervals share, and start from empty tables."""
@@ -57,39 +60,70 @@ class Replay:
         usable = usable.where("growing_season")  # no other observation has a part in the change table
         usable = usable.withColumns({"day": F.col("observed_on"), "place": F.concat_ws("-", "tile", "year")}).drop("tile")
         usable.repartition("day", "place").write.partitionBy("day", "place").parquet(f"{staged}/observations")
+        self.staged = self.spark.read.schema(f"{OBSERVED_DDL}, day date").parquet(f"{staged}/observations")
         self.silver.replace(self.spark.createDataFrame([], SILVER_DDL))
         self.observed.replace(self.spark.createDataFrame([], OBSERVED_DDL))
-        self.change.replace(self._changed(wh.cell_year_composite(self.observed.read()), []).limit(0))
-
-    def _changed(self, composite: DataFrame, tiles: list[str]) -> DataFrame:
-        """Unranked rows of the change table for whole tiles, from their yearly composite."""
-        region = self.region.where(F.col("tile").isin(tiles))
-        yoy = chg.year_over_year(composite)
-        context = chg.neighbour_context(yoy, self.neighbours.where(F.col("tile").isin(tiles)))
-        return chg.labelled_change(yoy, region, context, self.w.rules).join(region.select("cell_idx", F.col("tile").cast("string")), "cell_idx")
+        none = wh.cell_year_composite(self.observed.read()).withColumn("day", F.current_date())
+        self.change.replace(self._changed(none).drop("day").limit(0))
+
+    def _changed(self, composites: DataFrame) -> DataFrame:
+        """Unranked rows of the change table after each ``day``, from the yearly composites as they stood then."""
+        yoy = chg.year_over_year(composites, by=("day",))
+        context = chg.neighbour_context(yoy, self.neighbours, by=("day",))
+        located = chg.labelled_change(yoy, self.region, context, self.w.rules, by=("day",))
+        return located.join(self.region.select("cell_idx", F.col("tile").cast("string")), "cell_idx")
+
+    def _places(self, day: date) -> dict[str, str]:
+        """The staged observations of a day: tile and year, and the folder."""
+        folder = f"{self.root}/staged/observations/day={day}"
+        return {name.removeprefix("place="): f"{folder}/{name}" for name in storage.list_children(self.spark, folder)}
+
+    def derive(self, days: list[date]) -> None:
+        """Stage the rows that the change table gets on each of ``days``, if they are refreshed next and in this order."""
+        held = self.observed.folders()
+        seen, fresh, steps = set(held), [], []
+        for step, day in enumerate(days, 1):
+            places = self._places(day)
+            seen.update(places)
+            fresh += [(place, day, step) for place, folder in places.items() if folder not in held.get(place, [])]
+            for tile in {place.rsplit("-", 1)[0] for place in places}:
+                if sum(place.rsplit("-", 1)[0] == tile for place in seen) > 1:
+                    steps.append((tile, step, day))
+        if not steps:
+            return
+        tiles = {tile for tile, *_ in steps}
+        earlier = self.observed.read(months=[place for place in held if place.rsplit("-", 1)[0] in tiles]).withColumn("step", F.lit(0))
+        later = self.staged.join(
+            F.broadcast(self.spark.createDataFrame(fresh, "place string, day date, step int")), ["place", "day"]).drop("day")
+        observed = earlier.unionByName(later).withColumn("tile", F.regexp_replace("place", "-[^-]*$", ""))
+        composites = wh.composites_after(observed, self.spark.createDataFrame(steps, "tile string, step int, day date")).drop("tile", "step").persist()
+        folder = f"{self.root}/staged/change-{uuid.uuid4().hex[:12]}"
+        self._changed(composites).repartition("day", "tile").write.partitionBy("day", "tile").parquet(folder)
+        composites.unpersist()
+        self.derived |= {day: f"{folder}/day={day}" for *_, day in steps}
 
     def refresh(self, day: date) -> None:
         """Refresh all tables with the scenes captured on one day."""
-        month, staged = f"{day:%Y-%m}", f"{self.root}/staged"
-        if storage.exists(self.spark, f"{staged}/silver/day={day}"):
-            self.silver.add_folder(month, f"{staged}/silver/day={day}/year_month={month}")
-        places = [name.removeprefix("place=") for name in storage.list_children(self.spark, f"{staged}/observations/day={day}")]
-        for place in places:
-            self.observed.add_folder(place, f"{staged}/observations/day={day}/place={place}")
-        if not places:
-            return
-        held = self.observed.parts()
-        years = {tile: {p for p in held if p.rsplit("-", 1)[0] == tile} for tile in (p.rsplit("-", 1)[0] for p in places)}
-        tiles = [tile for tile, own in years.items() if len(own) > 1]
-        if tiles:
-            composite = wh.cell_year_composite(self.observed.read(months=[p for tile in tiles for p in years[tile]])).persist()
-            self.change.replace_parts(self._changed(composite, tiles).coalesce(len(tiles)), tiles)
-            composite.unpersist()
+        if day not in self.derived:
+            self.derive([day])
+        month, staged = f"{day:%Y-%m}", f"{self.root}/staged/silver/day={day}"
+        if storage.exists(self.spark, staged):
+            self.silver.add_folders({month: f"{staged}/year_month={month}"})
+        self.observed.add_folders(self._places(day))
+        # a cell once in the change table stays there, so a tile without rows had none before
+        changed = self.derived.pop(day, None)
+        if changed:
+            self.change.add_folders({name.removeprefix("tile="): f"{changed}/{name}" for name in storage.list_children(self.spark, changed)}, instead=True)
 
     def run(self) -> DataFrame:
         """Refresh interval after interval; returns the change table with its global loss rank."""
         self.prepare()
-        for gate in interval_gate(self.w.manifest, self.first_day, self.last_day).orderBy("interval_start").collect():
+        gates = interval_gate(self.w.manifest, self.first_day, self.last_day).orderBy("interval_start").collect()
+        days = [gate["interval_start"].date() for gate in gates if gate["scenes"]]
+        if days:
+            with self.log.timed("change", intervals=len(days)):
+                self.derive(days)
+        for gate in gates:
             start = gate["interval_start"]
             with self.log.timed("refresh", interval_start=start.isoformat(), scenes=gate["scenes"], status=gate["status"]):
                 if gate["scenes"]:

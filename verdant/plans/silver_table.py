@@ -43,6 +43,7 @@ class SilverTable:
         self.key = key or KEY
         self.partition = partition
         self._latest: int | None = None
+        self._last_entry: dict = {}
 
     # Log -----------------------------------------------------------------
     def _numbers(self) -> list[int]:
@@ -54,7 +55,10 @@ class SilverTable:
         return [v for v in self._numbers() if storage.exists(self.spark, f"{self.root}/_log/v={v}/_SUCCESS")]
 
     def _entry(self, version: int) -> dict:
-        return json.loads(storage.read_text(self.spark, f"{self.root}/_log/v={version}/entry.json"))
+        """The log entry of a finished version. It never changes, so the last one used is kept."""
+        if self._last_entry.get("version") != version:
+            self._last_entry = json.loads(storage.read_text(self.spark, f"{self.root}/_log/v={version}/entry.json"))
+        return self._last_entry
 
     def latest_version(self) -> int | None:
         """The newest finished version. What was found before is kept, so that only later entries are looked up."""
@@ -79,6 +83,7 @@ class SilverTable:
                  "months": months, "metrics": metrics}
         storage.write_text(self.spark, f"{self.root}/_log/v={version}/entry.json", json.dumps(entry))
         storage.touch(self.spark, f"{self.root}/_log/v={version}/_SUCCESS")
+        self._last_entry = entry
 
     def history(self) -> DataFrame:
         """Version, operation, time and metrics of every write, newest first."""
@@ -140,16 +145,21 @@ class SilverTable:
         self._commit(version, "REPLACE PARTS", df.schema, months, {})
         return version
 
-    def add_folder(self, part: str, folder: str) -> None:
-        """Add a folder of rows written in the table's layout to a partition; does nothing if it is there already."""
-        entry = self._entry(self.latest_version())
-        held = entry["months"].get(part, [])
-        if folder not in held:
-            self._commit(self._next(), "WRITE", T.StructType.fromJson(json.loads(entry["schema"])), entry["months"] | {part: [*held, folder]}, {})
+    def add_folders(self, folders: dict[str, str], instead: bool = False) -> None:
+        """Add one folder of rows, written in the table's layout, to each of some partitions, in one version.
 
-    def parts(self) -> set[str]:
-        """Values of the partitions that hold rows."""
-        return set(self._entry(self.latest_version())["months"])
+        With ``instead`` it takes the place of the partition's earlier rows. Does nothing if all folders are there already.
+        """
+        entry = self._entry(self.latest_version())
+        held = entry["months"]
+        new = {part: [folder] if instead else [*held.get(part, []), folder] for part, folder in folders.items()
+               if (held.get(part) != [folder] if instead else folder not in held.get(part, []))}
+        if new:
+            self._commit(self._next(), "WRITE", T.StructType.fromJson(json.loads(entry["schema"])), held | new, {})
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders of every partition that holds rows."""
+        return self._entry(self.latest_version())["months"]
 
     def _check_schema(self, batch: DataFrame, evolve: bool) -> T.StructType:
         current = self.schema()
