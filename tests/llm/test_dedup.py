@@ -1,13 +1,17 @@
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
+import zstandard
 from pyspark.sql import functions as F
 
 from verdant.llm import exact_dedup, near_dedup, repeated_passages
 from verdant.llm.exact_dedup import drop_copies, group_copies
 from verdant.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicate_groups, shingle_set, signature, split_words
 from verdant.llm.repeated_passages import LENGTH, merged_order, remove_repeated_passages
+from verdant.llm.texts import SHUFFLE_CLEANUP, stored
 
 from tests.llm.conftest import prose, table
 
@@ -165,6 +169,32 @@ def test_common_passages_never_meet_in_one_task(spark, monkeypatch):
     assert {r.doc_id: (texts[r.doc_id] if r.kept is None else bytes(r.kept), r.n_removed, r.n_spans) for r in found} == passages_by_hand(rows)
 
 
+def test_stretches_are_cut_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "AT_ONCE", 50)
+    texts = [prose(i, 120).encode() for i in range(30)]
+    starts = [np.arange(0, len(t) - LENGTH - 9, 10) for t in texts]
+    rows = pd.DataFrame({"doc_id": range(30), "tag": 0, "packed": [zstandard.compress(t) for t in texts], "name": starts, "parts": starts, "first": starts, "last": [s + 9 for s in starts]})
+    found = list(repeated_passages._cut(iter([rows])))
+    assert max(map(len, found)) == 50
+    cut = [(r.doc_id, r.first, r.bytes) for part in found for r in part.itertuples()]
+    assert cut == [(i, s, t[s:s + 9 + LENGTH]) for i, t in enumerate(texts) for s in starts[i].tolist()]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(",")
+        return {f for f in files.split(",") if "shuffle_" in f}
+
+    cleanup, before = spark.conf.get(SHUFFLE_CLEANUP, "false"), shuffled()
+    assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.count("*").alias("n")), "counts").schema.names == ["k", "n"]
+    for _ in range(50):  # the files go in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert spark.conf.get(SHUFFLE_CLEANUP, "false") == cleanup
+
+
 def test_repeated_passages_on_odd_rows(odd, none):
     found = remove_repeated_passages(odd).collect()
     assert len(found) == odd.count()

@@ -28,6 +28,8 @@ LENGTH, GRAM, STEP = 100, 32, 2
 BIN = 500_000
 #: Places of one name that a bin takes.
 COMMON = 2000
+#: Stretches cut out of their texts at a time.
+AT_ONCE = 10_000
 #: Stands for a missing id, which comes after all others.
 NO_ID = 2 ** 63 - 1
 
@@ -102,12 +104,18 @@ def _name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The shared stretches of each text, ``AT_ONCE`` at a time, since they overlap and take much more memory than the texts."""
     for rows in batches:
-        out = []
-        for doc_id, tag, packed, shared in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["shared"]):
-            data = decompress(packed)
-            out += [(doc_id, tag, s["name"], s["parts"], s["first"], data[s["first"]:s["last"] + LENGTH]) for s in shared]
-        yield pd.DataFrame(out, columns=["doc_id", "tag", "name", "parts", "first", "bytes"])
+        row = np.repeat(np.arange(len(rows)), [len(f) for f in rows["first"]])
+        stretches = pd.DataFrame({c: rows[c].to_numpy()[row] for c in ("doc_id", "tag")} | {c: np.concatenate(rows[c].tolist()) for c in ("name", "parts", "first", "last")})
+        opened, data = -1, b""
+        for at in range(0, len(row), AT_ONCE):
+            part, cut = stretches[at:at + AT_ONCE], []
+            for i, first, last in zip(row[at:at + AT_ONCE].tolist(), part["first"].tolist(), part["last"].tolist()):
+                if i != opened:
+                    opened, data = i, decompress(rows["packed"].iat[i])
+                cut.append(data[first:last + LENGTH])
+            yield part.drop(columns="last").assign(bytes=cut)
 
 
 def _merge_bin(rows: pd.DataFrame) -> pd.DataFrame:
@@ -142,11 +150,11 @@ def _repeats_between_bins(strings: DataFrame) -> DataFrame:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = []
-        for doc_id, tag, packed, ranges in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["ranges"]):
+        for doc_id, tag, packed, starts, ends in zip(rows["doc_id"], rows["tag"], rows["packed"], rows["starts"], rows["ends"]):
             data = np.frombuffer(decompress(packed), np.uint8)
             gone = np.zeros(len(data), bool)
-            for r in ranges:
-                gone[r["start"]:r["end"]] = True
+            for start, end in zip(starts, ends):
+                gone[start:end] = True
             out.append((doc_id, tag, int(gone.sum()), len(_ranges(gone)[0]), data[~gone].tobytes()))
         yield pd.DataFrame(out, columns=["doc_id", "tag", "n_removed", "n_spans", "kept"])
 
@@ -178,10 +186,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     total = keys.agg(F.sum("n_bytes")).first()[0] or 0
     part = F.pmod(F.xxhash64("doc_id", "tag", "first"), F.col("parts"))
     bins = F.pmod(F.xxhash64("name", part), F.lit(int(total // BIN) + 1))
-    cut = suspects.mapInPandas(_cut, "doc_id long, tag long, name long, parts int, first int, bytes binary")
+    # arrays of numbers reach Python as they are, while each struct would become a dict
+    cut = suspects.select("doc_id", "tag", "packed", *[F.col("shared")[c].alias(c) for c in ("name", "parts", "first", "last")]).mapInPandas(_cut, "doc_id long, tag long, name long, parts int, first int, bytes binary")
     merged = stored(cut.groupBy(bins.alias("bin")).applyInPandas(_merge_bin, "doc_id long, tag long, start long, end long, digest binary"), "merged")
     ranges = merged.where("digest is null").drop("digest").union(_repeats_between_bins(merged.where("digest is not null")))
     ranges = ranges.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = ranges.select("doc_id", "tag", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
     changed = suspects.drop("shared").join(ranges, ["doc_id", "tag"]).mapInPandas(_remove, "doc_id long, tag long, n_removed long, n_spans long, kept binary")
 
     copied = (F.struct("doc_id", "tag") != F.col("owner")) & (F.col("n_bytes") >= LENGTH)
